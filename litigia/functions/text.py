@@ -90,3 +90,13 @@ def case_key(numero: Column | str) -> Column:
 def cnpj_root(cnpj: Column | str) -> Column:
     """Company root of a CNPJ: its digits, first 8, left-padded to 8; null stays null."""
     return F.lpad(F.substring(digits(cnpj), 1, 8), 8, "0")
+
+
+def with_columns_once(df, columns: dict[str, Column]):
+    """Add columns that are evaluated exactly once per row.
+
+    The values are produced by a one-row generator, so the optimizer cannot
+    substitute their expressions into a later filter (which would evaluate
+    an expensive parse once in the filter and again in the projection).
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

@@ -20,6 +20,7 @@ from litigia.functions.text import (
     first_match,
     nullif_empty,
     strip,
+    with_columns_once,
     zfill,
 )
 
@@ -128,4 +129,5 @@ def drop_undated(cases: DataFrame) -> DataFrame:
 
 def filter_region(cases: DataFrame, states: Sequence[str] = rules.LEGAL_AMAZON_STATES) -> DataFrame:
     """Add `estado` from the jurisdiction and keep the listed states."""
-    return cases.withColumn("estado", extract_state("jurisdicao")).where(F.col("estado").isin(list(states)))
+    with_state = with_columns_once(cases, {"estado": extract_state("jurisdicao")})
+    return with_state.where(F.col("estado").isin(list(states)))

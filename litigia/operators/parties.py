@@ -15,22 +15,31 @@ from pyspark.sql import functions as F
 from litigia import rules
 from litigia.functions.text import col, first_match, nullif_empty, strip
 
-# "NAME - CNPJ: id": the name is everything before the hyphen; the id keeps
-# its punctuation. "CNPJ:" is case-sensitive.
-COMPANY_PATTERN = r"(?Ud)(.*?)\s*-\s*CNPJ:\s*([\d./-]+)"
+# "NAME - CNPJ: id": the leftmost hyphen followed by optional spaces,
+# "CNPJ:" (case-sensitive), optional spaces and the id; the name is all
+# that precedes that hyphen, the id keeps its punctuation. Matching from
+# the hyphen rather than with a lazy "(.*?)" prefix gives the same split
+# without quadratic backtracking on long segments.
+COMPANY_PATTERN = r"(?Ud)-\s*CNPJ:\s*([\d./-]+)"
 # "NAME - OAB id", case-insensitive; the id is one run of word characters.
-LAWYER_PATTERN = r"(?iUd)(.*?)\s*-\s*(OAB\s+\w+)"
+LAWYER_PATTERN = r"(?iUd)-\s*(OAB\s+\w+)"
 LEADING_PUNCTUATION = r"(?U)^[,\-\s]+"
 
 
+def _before_match(s: Column, pattern: str) -> Column:
+    """The text before the first match of `pattern` (the whole text's start when it matches at 1)."""
+    return s.substr(F.lit(1), F.regexp_instr(s, F.lit(pattern)) - 1)
+
+
 def party_segments(text: Column | str) -> Column:
     """Split a side into stripped segments: newlines become spaces, then split on commas."""
     return F.transform(F.split(F.translate(col(text), "\n", " "), ","), lambda s: strip(s))
 
 
-def _company_segment(segments: Column) -> Column:
+def company_segment(segments: Column | str) -> Column:
+    """The first segment shaped 'name - CNPJ: id', or null."""
     return F.get(
-        F.filter(segments, lambda s: s.contains("CNPJ") & s.rlike(COMPANY_PATTERN)),
+        F.filter(col(segments), lambda s: s.contains("CNPJ") & s.rlike(COMPANY_PATTERN)),
         0,
     )
 
@@ -43,45 +52,69 @@ def strip_role_noise(name: Column | str, patterns: Sequence[str] = rules.PARTY_N
     return F.upper(F.regexp_replace(out, LEADING_PUNCTUATION, ""))
 
 
+def clean_entity_name(name: Column | str) -> Column:
+    """Upper-cased and stripped name, the text the alias rule looks at."""
+    return strip(F.upper(col(name)))
+
+
+def canonical_from_clean(clean: Column | str, aliases: Sequence[tuple[str, str]] = rules.ENTITY_ALIASES) -> Column:
+    """The first alias contained in an already cleaned name replaces it."""
+    c = col(clean)
+    return first_match([(c.contains(alias), canonical) for alias, canonical in aliases], c)
+
+
 def canonicalize_entity(name: Column | str, aliases: Sequence[tuple[str, str]] = rules.ENTITY_ALIASES) -> Column:
     """Upper-case and strip; the first alias contained in the name replaces it."""
-    clean = strip(F.upper(col(name)))
-    return first_match([(clean.contains(alias), canonical) for alias, canonical in aliases], clean)
+    return canonical_from_clean(clean_entity_name(name), aliases)
+
+
+def company_name_from(text: Column | str, segments: Column | str, matched: Column | str) -> Column:
+    """Party name before canonicalization: the cleaned matched name, else the fallback first segment."""
+    t, seg, m = col(text), col(segments), col(matched)
+    matched_name = strip_role_noise(_before_match(m, COMPANY_PATTERN))
+    fallback = F.upper(strip(F.substring_index(F.get(seg, 0), "-", 1)))
+    return F.when(t.isNull(), F.lit(None).cast("string")).when(m.isNotNull(), matched_name).otherwise(fallback)
+
+
+def company_cnpj_from(matched: Column | str) -> Column:
+    """The id of a matched company segment, punctuation kept; null when nothing matched."""
+    m = col(matched)
+    return F.when(m.isNotNull(), strip(F.regexp_extract(m, COMPANY_PATTERN, 1)))
 
 
 def extract_company(text: Column | str) -> tuple[Column, Column]:
-    """(name, cnpj) of a side.
+    """(name, cnpj) of a side, as plain expressions.
 
     The first segment shaped 'name - CNPJ: id' gives a cleaned name and the
     id; otherwise the first segment up to its first hyphen, upper-cased,
     is the name and the id is null. The name is canonicalized either way.
+    The silver build evaluates the same steps in stages (see
+    `litigia.plans.medallion.parse_silver`).
     """
-    t = col(text)
-    segments = party_segments(t)
-    matched = _company_segment(segments)
-    matched_name = strip_role_noise(F.regexp_extract(matched, COMPANY_PATTERN, 1))
-    matched_id = strip(F.regexp_extract(matched, COMPANY_PATTERN, 2))
-    fallback = F.upper(strip(F.substring_index(F.get(segments, 0), "-", 1)))
-    name = F.when(t.isNull(), F.lit(None).cast("string")).when(matched.isNotNull(), matched_name).otherwise(fallback)
-    cnpj = F.when(matched.isNotNull(), matched_id)
-    return canonicalize_entity(name), cnpj
+    segments = party_segments(text)
+    matched = company_segment(segments)
+    return canonicalize_entity(company_name_from(text, segments, matched)), company_cnpj_from(matched)
 
 
-def extract_lawyers(text: Column | str) -> Column:
+def lawyers_from(segments: Column | str) -> Column:
     """Every 'NAME - OAB id' segment marked ADVOGADO, as 'NAME - OAB ID' joined by ', '; null if none."""
-    segments = party_segments(col(text))
-    found = F.filter(segments, lambda s: F.upper(s).contains("ADVOGADO") & s.rlike(LAWYER_PATTERN))
+    found = F.filter(col(segments), lambda s: F.upper(s).contains("ADVOGADO") & s.rlike(LAWYER_PATTERN))
     formatted = F.transform(
         found,
         lambda s: F.concat(
-            F.upper(strip(F.regexp_extract(s, LAWYER_PATTERN, 1))),
+            F.upper(strip(_before_match(s, LAWYER_PATTERN))),
             F.lit(" - "),
-            F.upper(strip(F.regexp_extract(s, LAWYER_PATTERN, 2))),
+            F.upper(strip(F.regexp_extract(s, LAWYER_PATTERN, 1))),
         ),
     )
     return nullif_empty(F.array_join(formatted, ", "))
 
 
+def extract_lawyers(text: Column | str) -> Column:
+    """Lawyers of a side's text (see `lawyers_from`)."""
+    return lawyers_from(party_segments(col(text)))
+
+
 def classify_party_type(text: Column | str) -> Column:
     """empresa if the upper-cased side mentions CNPJ, else pessoa_fisica if CPF, else outro; null stays null."""
     upper = F.upper(col(text))

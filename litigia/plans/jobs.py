@@ -3,9 +3,13 @@
 The folder holds `raw_cases.parquet`, `company_registry.parquet` and
 `establishment_registry.parquet`. Jobs that store tables write under a
 fresh run folder inside the session's shared folder (see
-`litigia.session.shared_dir`) unless an output folder is given. Report
-jobs build gold from the raw tables in one plan; in production the
-reports read the stored gold layer instead (`LayerStore.read("gold")`).
+`litigia.session.shared_dir`) unless an output folder is given.
+
+Report jobs read a stored gold layer, as a dashboard or an API would: the
+first report over a given version of the input builds gold and publishes
+it under the shared folder, keyed by a fingerprint of the input files;
+later reports over the same input read it. The pipeline jobs
+(`build_*`, `run_medallion`) always rebuild.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litigia.operators import reports as Q
 from litigia.plans import medallion as M
-from litigia.session import ensure_checkpoint_dir, new_run_dir
-from litigia.sources.layers import LayerStore
+from litigia.session import ensure_checkpoint_dir, new_run_dir, shared_dir
+from litigia.sources.layers import LayerStore, input_fingerprint
 from litigia.sources.tables import (
     read_company_registry,
     read_establishment_registry,
@@ -43,13 +47,38 @@ def silver_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (
     return M.build_silver(bronze_frame(spark, tables_dir), keep=keep)
 
 
-def gold_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def gold_plan(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Gold built from the raw tables; silver is checkpointed once because gold reads it twice."""
     ensure_checkpoint_dir(spark)
     companies, establishments = registries(spark, tables_dir)
     return M.gold_from_raw(raw_cases(spark, tables_dir), companies, establishments, keep=keep)
 
 
+# Version of the layer rules; part of the key of stored derived layers.
+RULES_VERSION = "1"
+INPUT_TABLES = ("raw_cases", "company_registry", "establishment_registry")
+
+
+def stored_layer(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """The layer `name` derived from the tables in `tables_dir`, built once and then read back.
+
+    The layer is published atomically under the shared folder, keyed by the
+    input files' fingerprint, so concurrent or later jobs over the same
+    input reuse it and a change of input builds a new one.
+    """
+    key = input_fingerprint([table_path(tables_dir, t) for t in INPUT_TABLES], salt=f"{RULES_VERSION}|{name}")
+    store = LayerStore(spark, f"{shared_dir(spark)}/litigia/derived/{key}")
+    if not store.exists(name):
+        store.write(name, build())
+    return store.read(name)
+
+
+def gold_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The stored gold layer of the input (see `stored_layer`); `keep` adds lineage columns."""
+    name = "gold" if not keep else "gold+" + "+".join(keep)
+    return stored_layer(spark, tables_dir, name, lambda: gold_plan(spark, tables_dir, keep))
+
+
 # Pipeline stages -------------------------------------------------------------
 
 
@@ -90,13 +119,10 @@ def run_medallion(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def layer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of bronze, silver and gold and the silver filing-year range."""
-    ensure_checkpoint_dir(spark)
-    bronze = bronze_frame(spark, tables_dir)
-    silver = M.build_silver(bronze).checkpoint()
-    companies, establishments = registries(spark, tables_dir)
-    gold = M.build_gold(silver, companies, establishments)
-    return M.layer_summary(bronze, silver, gold)
+    """Row counts of the stored bronze, silver and gold layers and the silver filing-year range."""
+    bronze = stored_layer(spark, tables_dir, "bronze", lambda: bronze_frame(spark, tables_dir))
+    silver = stored_layer(spark, tables_dir, "silver", lambda: M.build_silver(bronze))
+    return M.layer_summary(bronze, silver, gold_frame(spark, tables_dir))
 
 
 # Reports over gold -------------------------------------------------------------

@@ -16,7 +16,7 @@ from litigia import rules
 from litigia.operators import cases as C
 from litigia.operators import parties as P
 from litigia.operators import registry as R
-from litigia.schemas import GOLD, SILVER, SILVER_COLUMNS, enrichment_columns
+from litigia.schemas import SILVER, SILVER_COLUMNS, enrichment_columns
 from litigia.sources.layers import LayerStore
 from litigia.sources.tables import read_company_registry, read_establishment_registry, read_raw_cases
 
@@ -37,28 +37,37 @@ def parse_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All silver columns of every bronze row, before the defendant filter.
 
     `keep` names extra bronze columns to carry along (lineage, for example).
-    The party segment arrays and the matched company segments get their own
-    projection so that the regex work is done once per row.
+    Party parsing runs in projection stages whose intermediate values
+    (segment arrays, matched company segments, cleaned names) are named
+    columns referenced several times, so the optimizer keeps each one
+    computed once per row instead of inlining it into every use.
     """
     b = C.drop_undated(bronze)
-    staged = b.select(
-        *[F.col(k) for k in keep],
-        "numero_processo",
-        "assunto_raw",
-        "jurisdicao",
-        "orgao_raw",
-        "classe_raw",
-        "estado",
-        "status_raw",
-        "data_distribuicao_raw",
-        "polo_ativo",
-        "polo_passivo",
-        C.parse_filing_date("data_distribuicao_raw").alias("_filed"),
-        C.extract_last_movement("status_raw").alias("_last"),
+    stage1 = b.withColumns(
+        {
+            "_seg_a": P.party_segments("polo_ativo"),
+            "_seg_p": P.party_segments("polo_passivo"),
+            "_filed": C.parse_filing_date("data_distribuicao_raw"),
+            "_last": C.extract_last_movement("status_raw"),
+        },
+    )
+    stage2 = stage1.withColumns(
+        {
+            "_m_a": P.company_segment("_seg_a"),
+            "_m_p": P.company_segment("_seg_p"),
+            "adv_ativo": P.lawyers_from("_seg_a"),
+            "adv_passivo": P.lawyers_from("_seg_p"),
+        },
+    )
+    stage3 = stage2.withColumns(
+        {
+            "_clean_a": P.clean_entity_name(P.company_name_from("polo_ativo", "_seg_a", "_m_a")),
+            "empresa_polo_ativo_cnpj": P.company_cnpj_from("_m_a"),
+            "_clean_p": P.clean_entity_name(P.company_name_from("polo_passivo", "_seg_p", "_m_p")),
+            "empresa_polo_passivo_cnpj": P.company_cnpj_from("_m_p"),
+        },
     )
-    a_name, a_cnpj = P.extract_company("polo_ativo")
-    p_name, p_cnpj = P.extract_company("polo_passivo")
-    return staged.select(
+    return stage3.select(
         *[F.col(k) for k in keep],
         F.col("numero_processo"),
         C.extract_subject_code("assunto_raw").alias("assunto_codigo"),
@@ -69,12 +78,12 @@ def parse_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         C.extract_case_class("classe_raw").alias("classe_judicial"),
         F.upper("estado").alias("estado"),
         F.upper("status_raw").alias("status"),
-        a_name.alias("empresa_polo_ativo_nome"),
-        a_cnpj.alias("empresa_polo_ativo_cnpj"),
-        P.extract_lawyers("polo_ativo").alias("adv_ativo"),
-        p_name.alias("empresa_polo_passivo_nome"),
-        p_cnpj.alias("empresa_polo_passivo_cnpj"),
-        P.extract_lawyers("polo_passivo").alias("adv_passivo"),
+        P.canonical_from_clean("_clean_a").alias("empresa_polo_ativo_nome"),
+        F.col("empresa_polo_ativo_cnpj"),
+        F.col("adv_ativo"),
+        P.canonical_from_clean("_clean_p").alias("empresa_polo_passivo_nome"),
+        F.col("empresa_polo_passivo_cnpj"),
+        F.col("adv_passivo"),
         C.year_of("_filed").alias("ano_distribuicao"),
         C.year_of("_last").alias("ano_ultima_movimentacao"),
         C.case_duration("_filed", "_last").alias("tempo_processo_dias"),

@@ -83,3 +83,25 @@ class LayerStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
+
+
+def input_fingerprint(paths: list[str], salt: str = "") -> str:
+    """A short digest of the files under `paths` (names, sizes, modification times).
+
+    Changes whenever an input table is rewritten, so a stored derivation
+    keyed by it is never read for other input.
+    """
+    import hashlib
+
+    digest = hashlib.sha256(salt.encode("utf-8"))
+    for root in paths:
+        filesystem, path = _filesystem(root)
+        info = filesystem.get_file_info(path)
+        if info.type == pafs.FileType.Directory:
+            infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=True))
+        else:
+            infos = [info]
+        for item in sorted(infos, key=lambda i: i.path):
+            if item.type == pafs.FileType.File:
+                digest.update(f"{item.path}|{item.size}|{item.mtime_ns}\n".encode("utf-8"))
+    return digest.hexdigest()[:20]

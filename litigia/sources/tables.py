@@ -17,10 +17,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_raw_cases(spark: SparkSession, path: str) -> DataFrame:
-    """Scraped case rows with the fixed all-text schema (plus lineage columns)."""
+def read_raw_cases(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Scraped case rows with the fixed all-text schema (plus lineage columns).
+
+    Parsing the case text is CPU-bound, so the scan is spread over at least
+    `min_partitions` tasks (default: the cluster's parallelism). A large
+    input already scans as many more splits and is left as it is.
+    """
     df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_CASES.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_CASES.fields])
+    return at_least_partitions(df, min_partitions or spark.sparkContext.defaultParallelism)
+
+
+def at_least_partitions(df: DataFrame, n: int) -> DataFrame:
+    """Round-robin `df` over `n` partitions when it has fewer; otherwise keep its partitioning."""
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
 def read_company_registry(spark: SparkSession, path: str) -> DataFrame:
