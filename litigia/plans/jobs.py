@@ -16,6 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litigia.operators import analytics as A
+from litigia.operators import cases as C
+from litigia.operators import history as H
+from litigia.operators import parties as P
+from litigia.operators import quality as Qa
+from litigia.operators import registry as R
 from litigia.operators import reports as Q
 from litigia.plans import medallion as M
 from litigia.session import ensure_checkpoint_dir, new_run_dir, shared_dir
@@ -202,3 +208,165 @@ def severity_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.ranked_states(gold_frame(spark, tables_dir))
+
+
+# Further analyses over gold -------------------------------------------------------
+
+
+def case_risk_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.case_risk_labels(gold_frame(spark, tables_dir))
+
+
+def court_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.court_workload(gold_frame(spark, tables_dir))
+
+
+def cases_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.cases_by_class(gold_frame(spark, tables_dir))
+
+
+def closure_rate_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.closure_rate_by_size(gold_frame(spark, tables_dir))
+
+
+def cases_by_state_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.cases_by_state_and_year(gold_frame(spark, tables_dir))
+
+
+def subject_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.subject_trend_by_year(gold_frame(spark, tables_dir))
+
+
+def sector_severity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sector_severity_matrix(gold_frame(spark, tables_dir))
+
+
+def duration_percentiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.duration_percentiles_by_state(gold_frame(spark, tables_dir))
+
+
+def agency_plaintiff_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.agency_plaintiff_share(gold_frame(spark, tables_dir))
+
+
+def public_vs_private_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.public_vs_private_by_state(gold_frame(spark, tables_dir))
+
+
+def risk_exposure_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.risk_exposure_by_sector(gold_frame(spark, tables_dir))
+
+
+def multi_state_defendants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.multi_state_defendants(gold_frame(spark, tables_dir))
+
+
+def top_high_severity_defendants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_high_severity_defendants(gold_frame(spark, tables_dir))
+
+
+def company_litigation_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.company_litigation_profile(gold_frame(spark, tables_dir))
+
+
+def plaintiff_defendant_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.plaintiff_defendant_pairs(gold_frame(spark, tables_dir))
+
+
+def lawyer_caseload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.lawyer_caseload(gold_frame(spark, tables_dir))
+
+
+def defense_counsel_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.defense_counsel_by_company(gold_frame(spark, tables_dir))
+
+
+def yoy_filings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.yoy_filings_by_state(gold_frame(spark, tables_dir))
+
+
+def silver_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored silver layer of the input (see `stored_layer`)."""
+    return stored_layer(spark, tables_dir, "silver", lambda: silver_frame(spark, tables_dir))
+
+
+def company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One registry profile per litigating company root."""
+    companies, establishments = registries(spark, tables_dir)
+    return R.company_profiles(R.litigant_roots(silver_stored(spark, tables_dir)), companies, establishments)
+
+
+def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.enrichment_coverage(gold_frame(spark, tables_dir), company_profiles(spark, tables_dir))
+
+
+def monthly_filings_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly filings per state over the silver rows, with the filing date parsed as in the case timeline."""
+    silver = M.build_silver(bronze_frame(spark, tables_dir), keep=("data_distribuicao_raw",))
+    filings = silver.select("estado", C.parse_filing_date("data_distribuicao_raw").alias("data_distribuicao"))
+    return A.monthly_filings_rolling(filings)
+
+
+# Raw history and data quality ---------------------------------------------------
+
+
+def classify_party_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Party type of each side of every distinct scraped row."""
+    raw = raw_cases(spark, tables_dir)
+    return raw.select(
+        "arquivo_origem",
+        "linha_planilha",
+        P.classify_party_type("polo_ativo").alias("tipo_parte_ativa"),
+        P.classify_party_type("polo_passivo").alias("tipo_parte_passiva"),
+    ).distinct()
+
+
+def case_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.case_timeline(bronze_frame(spark, tables_dir))
+
+
+def duplicate_case_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.duplicate_case_numbers(raw_cases(spark, tables_dir))
+
+
+def latest_case_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.latest_case_snapshot(raw_cases(spark, tables_dir))
+
+
+def case_status_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status history of every case, stored; later scrapes are merged with `merge_status_history`."""
+    store = LayerStore(spark, out_dir or new_run_dir(spark, "history"))
+    raw = raw_cases(spark, tables_dir)
+    history = (
+        H.number_versions(
+            H.with_case_key(raw).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw").distinct()
+        )
+    )
+    store.write("status_history", history)
+    return store.read("status_history").select(*H.HISTORY_COLUMNS)
+
+
+def stale_open_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open cases idle for more than a year before 2025-01-01, judged on each case's latest scrape."""
+    latest = H.latest_rows(raw_cases(spark, tables_dir)).drop("_key", "versoes")
+    silver = M.build_silver(M.build_bronze(latest), keep=("status_raw",))
+    return H.stale_open_cases(silver)
+
+
+def unmatched_litigant_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    companies, _ = registries(spark, tables_dir)
+    return Qa.unmatched_litigant_roots(silver_stored(spark, tables_dir), companies)
+
+
+def ingest_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Qa.ingest_batch_audit(raw_cases(spark, tables_dir))
+
+
+def validate_contract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check silver against the case record contract; store valid rows and a quarantine; return the check."""
+    ensure_checkpoint_dir(spark)
+    store = LayerStore(spark, out_dir or new_run_dir(spark, "contract"))
+    checked = Qa.validate_contract(silver_stored(spark, tables_dir)).checkpoint()
+    store.write("silver_valid", Qa.apply_contract_defaults(checked))
+    store.write("silver_quarantine", Qa.quarantine(checked))
+    return checked.select("numero_processo", "estado", "violacoes", "valido")

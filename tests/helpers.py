@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 
 import duckdb
 
@@ -61,7 +62,8 @@ def assert_same(spark_df, duck_rows, ordered: bool = False, places: int = 6):
 def assert_columns(df, expected):
     """Column names and types equal `expected` (a StructType or a 'name type, ...' string)."""
     if isinstance(expected, str):
-        want = [tuple(part.strip().split(" ", 1)) for part in expected.split(",")]
+        parts = re.split(r",(?![^<(]*[>)])", expected)
+        want = [tuple(part.strip().split(" ", 1)) for part in parts]
         got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     else:
         want = [(f.name, f.dataType) for f in expected.fields]
