@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from litigia.operators import analytics as A
+from litigia.operators import approx as X
+from litigia.operators import graph as G
 from litigia.operators import cases as C
 from litigia.operators import history as H
 from litigia.operators import parties as P
@@ -370,3 +372,34 @@ def validate_contract(spark: SparkSession, tables_dir: str, out_dir: str | None
     store.write("silver_valid", Qa.apply_contract_defaults(checked))
     store.write("silver_quarantine", Qa.quarantine(checked))
     return checked.select("numero_processo", "estado", "violacoes", "valido")
+
+
+# Graphs, sketches and samples -------------------------------------------------------
+
+
+def litigant_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return G.litigant_network_components(gold_frame(spark, tables_dir))
+
+
+def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return G.company_name_variants(gold_frame(spark, tables_dir))
+
+
+def approx_distinct_defendants_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_distinct_defendants_by_state(gold_frame(spark, tables_dir))
+
+
+def approx_duration_quantiles_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_duration_quantiles_by_subject(gold_frame(spark, tables_dir))
+
+
+def approx_top_defendants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return X.approx_top_defendants(gold_frame(spark, tables_dir))
+
+
+def stratified_case_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    gold = gold_frame(spark, tables_dir, keep=("arquivo_origem", "linha_planilha"))
+    return X.stratified_case_sample(gold, fraction, seed)
