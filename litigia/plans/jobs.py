@@ -26,6 +26,7 @@ from litigia.operators import quality as Qa
 from litigia.operators import registry as R
 from litigia.operators import reports as Q
 from litigia.plans import medallion as M
+from litigia.streaming import cases as S
 from litigia.session import ensure_checkpoint_dir, new_run_dir, shared_dir
 from litigia.sources.layers import LayerStore, input_fingerprint
 from litigia.sources.tables import (
@@ -403,3 +404,56 @@ def approx_top_defendants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_case_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     gold = gold_frame(spark, tables_dir, keep=("arquivo_origem", "linha_planilha"))
     return X.stratified_case_sample(gold, fraction, seed)
+
+
+# Streaming over the scraped rows ------------------------------------------------------
+# Each job reads raw_cases.parquet of the folder as a file stream, runs until
+# everything available is processed, and returns the sink's current content.
+
+
+def _stream_paths(spark: SparkSession, job: str) -> S.StreamPaths:
+    root = new_run_dir(spark, job)
+    return S.StreamPaths(output=f"{root}/out", checkpoint=f"{root}/checkpoint")
+
+
+def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.raw_case_stream(spark, tables_dir, pattern="raw_cases.parquet")
+
+
+def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream_bronze")
+    S.start_bronze_ingest(_raw_stream(spark, tables_dir), paths)
+    return S.read_bronze_ingest(spark, paths)
+
+
+def stream_cases_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream_cases_by_state")
+    S.start_cases_by_state(_raw_stream(spark, tables_dir), paths)
+    return S.read_cases_by_state(spark, paths)
+
+
+def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream_latest_status")
+    S.start_latest_status(_raw_stream(spark, tables_dir), paths)
+    return S.read_latest_status(spark, paths)
+
+
+def stream_scrape_volume_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream_scrape_volume")
+    S.start_scrape_volume(_raw_stream(spark, tables_dir), paths)
+    return S.read_scrape_volume(spark, paths)
+
+
+def stream_new_defendant_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream_defendant_alerts")
+    S.start_new_defendant_alerts(_raw_stream(spark, tables_dir), paths)
+    return S.read_new_defendant_alerts(spark, paths)
+
+
+def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    paths = _stream_paths(spark, "stream_medallion")
+    companies, establishments = registries(spark, tables_dir)
+    profiles = S.registry_profiles(companies, establishments).checkpoint()
+    S.start_medallion(_raw_stream(spark, tables_dir), profiles, paths)
+    return S.read_medallion_gold(spark, paths)
