@@ -96,3 +96,12 @@ VALIDATE_CONTRACT_SQL = with_layers(
     "(numero_processo IS NOT NULL AND numero_processo <> '') AND (estado IS NULL OR length(estado) = 2) AS valido "
     "FROM silver"
 )
+
+MERGE_CASE_UPDATES_SQL = with_layers(
+    "SELECT numero_processo, assunto_codigo, assunto, assunto_especifico, jurisdicao, orgao_nome, classe_judicial, "
+    "estado, status, empresa_polo_ativo_nome, empresa_polo_ativo_cnpj, adv_ativo, empresa_polo_passivo_nome, "
+    "empresa_polo_passivo_cnpj, adv_passivo, ano_distribuicao, ano_ultima_movimentacao, tempo_processo_dias, "
+    "finalizado, extraido_em FROM silver_parsed WHERE empresa_polo_passivo_cnpj IS NOT NULL",
+    source="latest_raw",
+    prelude=f"latest_raw AS (SELECT * EXCLUDE (_key, versoes) FROM ({_LATEST}))",
+)

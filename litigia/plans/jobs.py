@@ -25,7 +25,10 @@ from litigia.operators import parties as P
 from litigia.operators import quality as Qa
 from litigia.operators import registry as R
 from litigia.operators import reports as Q
+from litigia.plans import dashboard as D
 from litigia.plans import medallion as M
+from litigia.plans import upserts as U
+from litigia.sources import export as E
 from litigia.streaming import cases as S
 from litigia.session import ensure_checkpoint_dir, new_run_dir, shared_dir
 from litigia.sources.layers import LayerStore, input_fingerprint
@@ -457,3 +460,26 @@ def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = S.registry_profiles(companies, establishments).checkpoint()
     S.start_medallion(_raw_stream(spark, tables_dir), profiles, paths)
     return S.read_medallion_gold(spark, paths)
+
+
+# Exports, dashboard and upserts ----------------------------------------------------------
+
+
+def export_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The duration statistics written as JSON Lines and read back."""
+    store = LayerStore(spark, out_dir or new_run_dir(spark, "export"))
+    return E.export_records(Q.duration_stats(gold_frame(spark, tables_dir)), store, "duration_stats")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every dashboard report over one shared gold table, each published atomically; row counts per report."""
+    store = LayerStore(spark, out_dir or new_run_dir(spark, "dashboard"))
+    return D.refresh_dashboard(spark, gold_frame(spark, tables_dir), store)
+
+
+def merge_case_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw cases merged month by month into the current case table; returns its silver view."""
+    upserts = U.CaseUpsertStore(spark, out_dir or new_run_dir(spark, "upserts"))
+    for batch_id, rows in U.monthly_batches(raw_cases(spark, tables_dir)):
+        upserts.merge(rows, batch_id)
+    return upserts.current_silver()

@@ -59,14 +59,21 @@ class LayerStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
+    ) -> str:
         """Write `df` as a new version of layer `name` and publish it; returns the version folder."""
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/{version}")
+        writer.save(f"{self.root}/{name}/{version}")
         self._publish(name, version)
         return version
 
@@ -78,11 +85,11 @@ class LayerStore:
             f.write(version.encode("utf-8"))
         self._fs.move(staging, self._pointer_path(name))
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read
+    def read(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame:
+        reader = self.spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.load(self.path(name))
 
 
 def input_fingerprint(paths: list[str], salt: str = "") -> str:
