@@ -21,6 +21,7 @@ from litigia.operators import approx as X
 from litigia.operators import graph as G
 from litigia.operators import cases as C
 from litigia.operators import history as H
+from litigia.operators import model as ML
 from litigia.operators import parties as P
 from litigia.operators import quality as Qa
 from litigia.operators import registry as R
@@ -483,3 +484,8 @@ def merge_case_updates(spark: SparkSession, tables_dir: str, out_dir: str | None
     for batch_id, rows in U.monthly_batches(raw_cases(spark, tables_dir)):
         upserts.merge(rows, batch_id)
     return upserts.current_silver()
+
+
+def duration_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated duration in days of every open case, learnt from the closed ones."""
+    return ML.duration_estimate_model(gold_frame(spark, tables_dir))
