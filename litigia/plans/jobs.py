@@ -89,7 +89,10 @@ def stored_layer(spark: SparkSession, tables_dir: str, name: str, build) -> Data
 def gold_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The stored gold layer of the input (see `stored_layer`); `keep` adds lineage columns."""
     name = "gold" if not keep else "gold+" + "+".join(keep)
-    return stored_layer(spark, tables_dir, name, lambda: gold_plan(spark, tables_dir, keep))
+    # ordered by defendant root inside each file, so root lookups skip row groups
+    return stored_layer(
+        spark, tables_dir, name, lambda: gold_plan(spark, tables_dir, keep).sortWithinPartitions("cnpj_base_passivo")
+    )
 
 
 # Pipeline stages -------------------------------------------------------------
@@ -459,6 +462,7 @@ def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _stream_paths(spark, "stream_medallion")
     companies, establishments = registries(spark, tables_dir)
     profiles = S.registry_profiles(companies, establishments).checkpoint()
+    profiles = M.broadcast_if_bounded(profiles, M.PROFILE_BROADCAST_MAX_ROWS)
     S.start_medallion(_raw_stream(spark, tables_dir), profiles, paths)
     return S.read_medallion_gold(spark, paths)
 

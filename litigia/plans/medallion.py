@@ -17,6 +17,7 @@ from litigia.operators import cases as C
 from litigia.operators import parties as P
 from litigia.operators import registry as R
 from litigia.schemas import SILVER, SILVER_COLUMNS, enrichment_columns
+from litigia.session import ensure_checkpoint_dir
 from litigia.sources.layers import LayerStore
 from litigia.sources.tables import read_company_registry, read_establishment_registry, read_raw_cases
 
@@ -99,16 +100,40 @@ def build_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+# Largest number of profiles (one small row per litigating root, about 100
+# bytes) that is broadcast to every task instead of shuffling the cases.
+PROFILE_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    The count is bounded (it stops after max_rows + 1 rows), so `df` should
+    be materialized (checkpointed or stored) before the check.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def build_gold(
     silver: DataFrame,
     companies: DataFrame,
     establishments: DataFrame,
     keep: tuple[str, ...] = (),
     profiles: DataFrame | None = None,
+    broadcast_max_rows: int = PROFILE_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Silver plus each side's root, activity code, size class and sector; exactly silver's rows."""
+    """Silver plus each side's root, activity code, size class and sector; exactly silver's rows.
+
+    The profiles (one per litigating root) are computed once and
+    checkpointed; when their counted size is within `broadcast_max_rows`
+    they are broadcast, so the cases are enriched on both sides without a
+    shuffle. Beyond it both enrichments are shuffle joins, with null roots
+    spread and hot roots split by adaptive execution.
+    """
     if profiles is None:
-        profiles = R.company_profiles(R.litigant_roots(silver), companies, establishments)
+        ensure_checkpoint_dir(silver.sparkSession)
+        profiles = R.company_profiles(R.litigant_roots(silver), companies, establishments).checkpoint()
+        profiles = broadcast_if_bounded(profiles, broadcast_max_rows)
     out = silver
     for side in ("ativo", "passivo"):
         out = R.enrich_side(out, profiles, side)
@@ -144,7 +169,8 @@ def run_medallion(
     silver = store.read("silver")
     companies = read_company_registry(spark, company_path)
     establishments = read_establishment_registry(spark, establishment_path)
-    store.write("gold", build_gold(silver, companies, establishments))
+    # ordered by defendant root inside each file, so root lookups skip row groups
+    store.write("gold", build_gold(silver, companies, establishments).sortWithinPartitions("cnpj_base_passivo"))
     counts = [(name, store.read(name).count()) for name in ("bronze", "silver", "gold")]
     return spark.createDataFrame(counts, "camada string, linhas bigint")
 

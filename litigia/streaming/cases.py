@@ -268,8 +268,9 @@ def start_medallion(
 ) -> StreamingQuery:
     """Bronze, silver and gold written per micro-batch, each scrape once, joined to static registry profiles.
 
-    `profiles` should be materialized (checkpointed or stored) by the caller;
-    each batch joins its new silver rows to it.
+    `profiles` should be materialized (checkpointed or stored) by the caller
+    and broadcast when bounded (see `medallion.broadcast_if_bounded`); each
+    batch joins its new silver rows to it.
     """
     lineage = ("arquivo_origem", "linha_planilha")
     bronze = bronze_stream(stream)
