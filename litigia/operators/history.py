@@ -51,7 +51,7 @@ def _latest_struct(columns: list[str]):
     )
 
 
-def latest_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def latest_rows(raw: DataFrame, columns: list[str] | None = None, count_versions: bool = True) -> DataFrame:
     """The latest raw row of every case key (greatest extraido_em, arquivo_origem, linha_planilha).
 
     Returns the key as `_key`, the chosen row's `columns` (all raw columns by
@@ -62,10 +62,10 @@ def latest_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """
     columns = columns or [f.name for f in RAW_CASES.fields]
     keyed = with_case_key(raw)
-    agg = keyed.groupBy("_key").agg(
-        F.max(_latest_struct(columns)).alias("_r"),
-        F.count_distinct("arquivo_origem", "linha_planilha").alias("versoes"),
+    versions = (
+        F.count_distinct("arquivo_origem", "linha_planilha") if count_versions else F.lit(None).cast("long")
     )
+    agg = keyed.groupBy("_key").agg(F.max(_latest_struct(columns)).alias("_r"), versions.alias("versoes"))
     picked = [F.col(f"_r.{c}").alias(c) for c in columns if c not in ("extraido_em", "arquivo_origem", "linha_planilha")]
     return agg.select(
         "_key",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,24 @@ DASHBOARD_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def refresh_dashboard(spark: SparkSession, gold: DataFrame, store: LayerStore) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, gold: DataFrame, store: LayerStore, parallel_jobs: int = 4) -> DataFrame:
     """Compute every dashboard report from one gold table and publish each one atomically.
 
     Gold is persisted for the duration of the refresh so the reports share
-    one read of it. Returns one row per report with its stored row count.
+    one read of it, and the reports are submitted as concurrent Spark jobs
+    (each is small next to the cluster) from a few driver threads. Returns
+    one row per report with its stored row count.
     """
     shared = gold.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def refresh(item):
+        name, report = item
+        store.write(name, report(shared))
+        return name, store.read(name).count()
+
     try:
-        counts = []
-        for name, report in DASHBOARD_REPORTS.items():
-            store.write(name, report(shared))
-            counts.append((name, store.read(name).count()))
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            counts = list(pool.map(refresh, DASHBOARD_REPORTS.items()))
     finally:
         shared.unpersist()
     return spark.createDataFrame(counts, "relatorio string, linhas bigint")

@@ -30,6 +30,7 @@ from litigia.plans import dashboard as D
 from litigia.plans import medallion as M
 from litigia.plans import upserts as U
 from litigia.sources import export as E
+from litigia.schemas import GOLD
 from litigia.streaming import cases as S
 from litigia.session import ensure_checkpoint_dir, new_run_dir, shared_dir
 from litigia.sources.layers import LayerStore, input_fingerprint
@@ -60,13 +61,6 @@ def silver_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (
     return M.build_silver(bronze_frame(spark, tables_dir), keep=keep)
 
 
-def gold_plan(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Gold built from the raw tables; silver is checkpointed once because gold reads it twice."""
-    ensure_checkpoint_dir(spark)
-    companies, establishments = registries(spark, tables_dir)
-    return M.gold_from_raw(raw_cases(spark, tables_dir), companies, establishments, keep=keep)
-
-
 # Version of the layer rules; part of the key of stored derived layers.
 RULES_VERSION = "1"
 INPUT_TABLES = ("raw_cases", "company_registry", "establishment_registry")
@@ -86,15 +80,43 @@ def stored_layer(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     return store.read(name)
 
 
-def gold_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The stored gold layer of the input (see `stored_layer`); `keep` adds lineage columns."""
-    name = "gold" if not keep else "gold+" + "+".join(keep)
-    # ordered by defendant root inside each file, so root lookups skip row groups
+# Extra bronze columns kept in the stored silver layer, for lineage and for
+# the jobs that need the raw filing text or status.
+SILVER_EXTRAS = ("arquivo_origem", "linha_planilha", "extraido_em", "data_distribuicao_raw", "status_raw")
+LINEAGE = ("arquivo_origem", "linha_planilha")
+
+
+def silver_with_extras(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored silver layer of the input with the SILVER_EXTRAS columns in front."""
     return stored_layer(
-        spark, tables_dir, name, lambda: gold_plan(spark, tables_dir, keep).sortWithinPartitions("cnpj_base_passivo")
+        spark, tables_dir, "silver+extras", lambda: M.build_silver(bronze_frame(spark, tables_dir), keep=SILVER_EXTRAS)
     )
 
 
+def gold_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored gold layer, built from the stored silver, with the scrape identity in front.
+
+    Rows are ordered by defendant root inside each file, so root lookups
+    skip row groups.
+    """
+
+    def build() -> DataFrame:
+        silver = silver_with_extras(spark, tables_dir).select(*LINEAGE, *[n for n, _ in M.SILVER_COLUMNS])
+        companies, establishments = registries(spark, tables_dir)
+        gold = M.build_gold(silver, companies, establishments, keep=LINEAGE)
+        return gold.sortWithinPartitions("cnpj_base_passivo")
+
+    return stored_layer(spark, tables_dir, "gold+lineage", build)
+
+
+def gold_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The stored gold layer of the input (see `stored_layer`); `keep` may add lineage columns."""
+    unknown = set(keep) - set(LINEAGE)
+    if unknown:
+        raise ValueError(f"gold keeps only {LINEAGE}, not {sorted(unknown)}")
+    return gold_with_lineage(spark, tables_dir).select(*keep, *[f.name for f in GOLD.fields])
+
+
 # Pipeline stages -------------------------------------------------------------
 
 
@@ -137,8 +159,7 @@ def run_medallion(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def layer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the stored bronze, silver and gold layers and the silver filing-year range."""
     bronze = stored_layer(spark, tables_dir, "bronze", lambda: bronze_frame(spark, tables_dir))
-    silver = stored_layer(spark, tables_dir, "silver", lambda: M.build_silver(bronze))
-    return M.layer_summary(bronze, silver, gold_frame(spark, tables_dir))
+    return M.layer_summary(bronze, silver_stored(spark, tables_dir), gold_frame(spark, tables_dir))
 
 
 # Reports over gold -------------------------------------------------------------
@@ -297,7 +318,7 @@ def yoy_filings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver layer of the input (see `stored_layer`)."""
-    return stored_layer(spark, tables_dir, "silver", lambda: silver_frame(spark, tables_dir))
+    return silver_with_extras(spark, tables_dir).select(*[n for n, _ in M.SILVER_COLUMNS])
 
 
 def company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,7 +333,7 @@ def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_filings_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly filings per state over the silver rows, with the filing date parsed as in the case timeline."""
-    silver = M.build_silver(bronze_frame(spark, tables_dir), keep=("data_distribuicao_raw",))
+    silver = silver_with_extras(spark, tables_dir)
     filings = silver.select("estado", C.parse_filing_date("data_distribuicao_raw").alias("data_distribuicao"))
     return A.monthly_filings_rolling(filings)
 
@@ -485,7 +506,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
 def merge_case_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw cases merged month by month into the current case table; returns its silver view."""
     upserts = U.CaseUpsertStore(spark, out_dir or new_run_dir(spark, "upserts"))
-    for batch_id, rows in U.monthly_batches(raw_cases(spark, tables_dir)):
+    raw = read_raw_cases(spark, table_path(tables_dir, "raw_cases"), min_partitions=1)
+    for batch_id, rows in U.monthly_batches(raw):
         upserts.merge(rows, batch_id)
     return upserts.current_silver()
 

@@ -27,12 +27,14 @@ class CaseUpsertStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = LayerStore(spark, root)
+        self._applied: set[str] | None = None
 
     def applied_batches(self) -> set[str]:
-        """Ids of the batches already merged (one small row per batch)."""
-        if not self.store.exists(BATCHES):
-            return set()
-        return {r.batch for r in self.store.read(BATCHES).collect()}
+        """Ids of the batches already merged (one small row per batch), read once per store object."""
+        if self._applied is None:
+            stored = self.store.read(BATCHES).collect() if self.store.exists(BATCHES) else []
+            self._applied = {r.batch for r in stored}
+        return set(self._applied)
 
     def merge(self, batch_rows: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw scrapes; returns False when the batch was already applied."""
@@ -43,10 +45,11 @@ class CaseUpsertStore:
         incoming = batch_rows.select(*columns)
         if self.store.exists(CURRENT):
             incoming = self.store.read(CURRENT).select(*columns).unionByName(incoming)
-        latest = H.latest_rows(incoming).select(*columns)
+        latest = H.latest_rows(incoming, count_versions=False).select(*columns)
         self.store.write(CURRENT, latest)
         ids = sorted(applied | {batch_id})
         self.store.write(BATCHES, self.spark.createDataFrame([(i,) for i in ids], "batch string").coalesce(1))
+        self._applied = set(ids)
         return True
 
     def current_silver(self) -> DataFrame:
