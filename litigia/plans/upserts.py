@@ -5,8 +5,9 @@ extraido_em, then arquivo_origem, then linha_planilha) — including scrapes
 that the bronze or silver rules reject, so an older scrape can never come
 back once a newer one was seen. Merging is a max per key, hence
 idempotent and order-insensitive: applying a batch twice, or in pieces,
-changes nothing. Each merge publishes a new version atomically and records
-the batch id, so a restart skips the batches already committed.
+changes nothing. Each merge publishes the new table and the list of
+applied batch ids in one atomic swap, so a restart skips exactly the
+batches already committed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from litigia.schemas import RAW_CASES, SILVER_COLUMNS
 from litigia.sources.layers import LayerStore
 
 CURRENT = "current_raw"
-BATCHES = "applied_batches"
 
 
 class CaseUpsertStore:
@@ -30,10 +30,9 @@ class CaseUpsertStore:
         self._applied: set[str] | None = None
 
     def applied_batches(self) -> set[str]:
-        """Ids of the batches already merged (one small row per batch), read once per store object."""
+        """Ids of the batches already merged, as committed with the current table."""
         if self._applied is None:
-            stored = self.store.read(BATCHES).collect() if self.store.exists(BATCHES) else []
-            self._applied = {r.batch for r in stored}
+            self._applied = set(self.store.metadata(CURRENT).get("batches", []))
         return set(self._applied)
 
     def merge(self, batch_rows: DataFrame, batch_id: str) -> bool:
@@ -44,11 +43,10 @@ class CaseUpsertStore:
         columns = [f.name for f in RAW_CASES.fields]
         incoming = batch_rows.select(*columns)
         if self.store.exists(CURRENT):
-            incoming = self.store.read(CURRENT).select(*columns).unionByName(incoming)
+            incoming = self.store.read(CURRENT, schema=RAW_CASES).select(*columns).unionByName(incoming)
         latest = H.latest_rows(incoming, count_versions=False).select(*columns)
-        self.store.write(CURRENT, latest)
         ids = sorted(applied | {batch_id})
-        self.store.write(BATCHES, self.spark.createDataFrame([(i,) for i in ids], "batch string").coalesce(1))
+        self.store.write(CURRENT, latest, metadata={"batches": ids})
         self._applied = set(ids)
         return True
 

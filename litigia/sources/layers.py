@@ -14,6 +14,7 @@ storage retention policy.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from urllib.parse import urlparse
 
@@ -42,13 +43,26 @@ class LayerStore:
     def _pointer_path(self, name: str) -> str:
         return f"{self._fs_root}/{name}/{POINTER}"
 
-    def current_version(self, name: str) -> str | None:
-        """Folder name of the published version of a layer, or None."""
+    def _pointer(self, name: str) -> dict | None:
         try:
             with self._fs.open_input_stream(self._pointer_path(name)) as f:
-                return f.read().decode("utf-8").strip() or None
+                text = f.read().decode("utf-8").strip()
         except (FileNotFoundError, OSError):
             return None
+        if not text:
+            return None
+        # pointers written before metadata existed hold the bare version name
+        return json.loads(text) if text.startswith("{") else {"version": text}
+
+    def current_version(self, name: str) -> str | None:
+        """Folder name of the published version of a layer, or None."""
+        pointer = self._pointer(name)
+        return pointer["version"] if pointer else None
+
+    def metadata(self, name: str) -> dict:
+        """The metadata published together with the current version (empty when none)."""
+        pointer = self._pointer(name)
+        return pointer.get("metadata", {}) if pointer else {}
 
     def path(self, name: str) -> str:
         version = self.current_version(name)
@@ -66,23 +80,28 @@ class LayerStore:
         partition_by: tuple[str, ...] = (),
         fmt: str = "parquet",
         options: dict[str, str] | None = None,
+        metadata: dict | None = None,
     ) -> str:
-        """Write `df` as a new version of layer `name` and publish it; returns the version folder."""
+        """Write `df` as a new version of layer `name` and publish it; returns the version folder.
+
+        `metadata` (JSON-serializable) is published in the same atomic swap
+        as the version, so readers see both or neither.
+        """
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.root}/{name}/{version}")
-        self._publish(name, version)
+        self._publish(name, version, metadata or {})
         return version
 
-    def _publish(self, name: str, version: str) -> None:
+    def _publish(self, name: str, version: str, metadata: dict) -> None:
         folder = f"{self._fs_root}/{name}"
         self._fs.create_dir(folder, recursive=True)
         staging = f"{folder}/_pointer-{uuid.uuid4().hex}"
         with self._fs.open_output_stream(staging) as f:
-            f.write(version.encode("utf-8"))
+            f.write(json.dumps({"version": version, "metadata": metadata}).encode("utf-8"))
         self._fs.move(staging, self._pointer_path(name))
 
     def read(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame:
