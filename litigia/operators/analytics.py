@@ -356,3 +356,33 @@ def enrichment_coverage(gold: DataFrame, profiles: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("found"), F.col("n")).otherwise(0)).cast("long").alias("encontrados"),
     )
     return agg.withColumn("percentual_encontrados", pct("encontrados", "com_cnpj"))
+
+
+def defendant_concentration_by_state(gold: DataFrame, top: int = 10) -> DataFrame:
+    """Per state, the share of rows with a defendant root held by its `top` most-sued roots.
+
+    Rows are counted per (state, root) first; the ranking keeps at most
+    `top` roots per state before its shuffle, and the state totals come
+    from the same counts.
+    """
+    per_root = (
+        gold.where(F.col("cnpj_base_passivo").isNotNull())
+        .groupBy("estado", "cnpj_base_passivo")
+        .agg(_count("n"))
+        .checkpoint()
+    )
+    totals = per_root.groupBy("estado").agg(F.sum("n").cast("long").alias("total"), F.count(F.lit(1)).alias("raizes"))
+    w = Window.partitionBy("estado").orderBy(F.desc("n"), F.asc("cnpj_base_passivo"))
+    leaders = (
+        per_root.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= top)
+        .groupBy("estado")
+        .agg(F.sum("n").cast("long").alias("principais"))
+    )
+    return totals.join(leaders, "estado").select(
+        "estado",
+        "total",
+        "raizes",
+        "principais",
+        pct("principais", "total").alias("percentual_principais"),
+    )

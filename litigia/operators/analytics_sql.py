@@ -159,3 +159,12 @@ ENRICHMENT_COVERAGE_SQL = with_layers(
 
 COMPANY_PROFILES_SQL = with_layers("SELECT * FROM company_profiles")
 
+
+DEFENDANT_CONCENTRATION_BY_STATE_SQL = with_layers(
+    ", c AS (SELECT estado, cnpj_base_passivo, count(*) AS n FROM gold WHERE cnpj_base_passivo IS NOT NULL GROUP BY ALL), "
+    "t AS (SELECT estado, sum(n)::BIGINT AS total, count(*) AS raizes FROM c GROUP BY estado), "
+    "p AS (SELECT estado, sum(n)::BIGINT AS principais FROM (SELECT *, row_number() OVER (PARTITION BY estado "
+    "ORDER BY n DESC, cnpj_base_passivo) AS r FROM c) WHERE r <= 10 GROUP BY estado) "
+    f"SELECT estado, total, raizes, principais, {pct_sql('principais', 'total')} AS percentual_principais "
+    "FROM t JOIN p USING (estado)"
+)

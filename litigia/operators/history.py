@@ -186,3 +186,33 @@ def stale_open_cases(latest_silver: DataFrame, reference_date: _dt.date = _dt.da
         .where(F.col("dias_parado") > days)
         .select("numero_processo", "estado", "assunto_especifico", "ultima_movimentacao", "dias_parado")
     )
+
+
+def status_transitions(raw: DataFrame) -> DataFrame:
+    """Closures seen between scrapes: per state and month, cases whose status went from open to closed.
+
+    Each distinct scrape of a case is compared with the case's previous
+    scrape (by extraido_em, then arquivo_origem, linha_planilha); a
+    transition counts in the month (UTC) and state of the later scrape.
+    The state is read from that scrape's jurisdiction; scrapes without a
+    state code are left out of the counts but still serve as the previous
+    scrape.
+    """
+    scrapes = (
+        with_case_key(raw)
+        .select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw", "jurisdicao")
+        .distinct()
+    )
+    order = Window.partitionBy("_key").orderBy("extraido_em", "arquivo_origem", "linha_planilha")
+    closed = C.flag_closed("status_raw")
+    flagged = scrapes.select(
+        C.extract_state("jurisdicao").alias("estado"),
+        F.trunc(F.to_date("extraido_em"), "month").alias("mes"),
+        closed.alias("_closed"),
+        F.lag(closed).over(order).alias("_before"),
+    )
+    return (
+        flagged.where(F.col("estado").isNotNull() & F.col("_closed") & ~F.col("_before"))
+        .groupBy("estado", "mes")
+        .agg(F.count(F.lit(1)).alias("fechamentos"))
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from litigia import rules
-from litigia.plans.medallion_sql import with_layers
+from litigia.plans.medallion_sql import STATE_SQL_EXPR, with_layers
 
 _KEY = (
     "(CASE WHEN regexp_replace(numero_processo, '[^0-9]', '', 'g') = '' THEN NULL "
@@ -105,3 +105,14 @@ MERGE_CASE_UPDATES_SQL = with_layers(
     source="latest_raw",
     prelude=f"latest_raw AS (SELECT * EXCLUDE (_key, versoes) FROM ({_LATEST}))",
 )
+
+STATUS_TRANSITIONS_SQL = (
+    f"WITH s AS (SELECT DISTINCT {_KEY} AS _key, arquivo_origem, linha_planilha, extraido_em, status_raw, jurisdicao "
+    f"FROM raw_cases WHERE {_KEY} IS NOT NULL), "
+    "f AS (SELECT *, coalesce(contains(upper(status_raw), 'BAIXADO') OR contains(upper(status_raw), 'ARQUIVADO'), false) "
+    f"AS closed, {STATE_SQL_EXPR} AS estado FROM s), "
+    "g AS (SELECT *, lag(closed) OVER (PARTITION BY _key ORDER BY extraido_em, arquivo_origem, linha_planilha) AS before "
+    "FROM f) "
+    "SELECT estado, date_trunc('month', extraido_em)::DATE AS mes, count(*) AS fechamentos FROM g "
+    "WHERE estado IS NOT NULL AND closed AND NOT before GROUP BY ALL"
+)

@@ -316,6 +316,15 @@ def yoy_filings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.yoy_filings_by_state(gold_frame(spark, tables_dir))
 
 
+def defendant_concentration_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return A.defendant_concentration_by_state(gold_frame(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.status_transitions(raw_cases(spark, tables_dir))
+
+
 def silver_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver layer of the input (see `stored_layer`)."""
     return silver_with_extras(spark, tables_dir).select(*[n for n, _ in M.SILVER_COLUMNS])

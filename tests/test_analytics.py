@@ -47,6 +47,8 @@ GOLD_ANALYSES = [
      "cnpj_base_passivo string, advogado string, casos bigint, ranking bigint"),
     ("yoy_filings_by_state", A.yoy_filings_by_state, S.YOY_FILINGS_BY_STATE_SQL, False,
      "estado string, ano_distribuicao bigint, total bigint, anterior bigint, variacao_percentual double"),
+    ("defendant_concentration_by_state", A.defendant_concentration_by_state, S.DEFENDANT_CONCENTRATION_BY_STATE_SQL,
+     False, "estado string, total bigint, raizes bigint, principais bigint, percentual_principais double"),
 ]
 
 JOBS = [
@@ -79,6 +81,8 @@ JOBS = [
      "sem_cnpj_reu bigint, aceitas bigint, primeira_extracao timestamp, ultima_extracao timestamp"),
     ("validate_contract", jobs.validate_contract, HS.VALIDATE_CONTRACT_SQL, False,
      "numero_processo string, estado string, violacoes array<string>, valido boolean"),
+    ("status_transitions", jobs.status_transitions, HS.STATUS_TRANSITIONS_SQL, False,
+     "estado string, mes date, fechamentos bigint"),
 ]
 
 
