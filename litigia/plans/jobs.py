@@ -66,6 +66,12 @@ RULES_VERSION = "1"
 INPUT_TABLES = ("raw_cases", "company_registry", "establishment_registry")
 
 
+def derived_store(spark: SparkSession, tables_dir: str, name: str) -> LayerStore:
+    """The store holding layer `name` derived from the current version of the input tables."""
+    key = input_fingerprint([table_path(tables_dir, t) for t in INPUT_TABLES], salt=f"{RULES_VERSION}|{name}")
+    return LayerStore(spark, f"{shared_dir(spark)}/litigia/derived/{key}")
+
+
 def stored_layer(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     """The layer `name` derived from the tables in `tables_dir`, built once and then read back.
 
@@ -73,8 +79,7 @@ def stored_layer(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     input files' fingerprint, so concurrent or later jobs over the same
     input reuse it and a change of input builds a new one.
     """
-    key = input_fingerprint([table_path(tables_dir, t) for t in INPUT_TABLES], salt=f"{RULES_VERSION}|{name}")
-    store = LayerStore(spark, f"{shared_dir(spark)}/litigia/derived/{key}")
+    store = derived_store(spark, tables_dir, name)
     if not store.exists(name):
         store.write(name, build())
     return store.read(name)
