@@ -52,8 +52,8 @@ def pct(numerator: Column | str, denominator: Column | str) -> Column:
     d = col(denominator).cast("long")
     an, ad = F.abs(n), F.abs(d)
     num, den = an * 20000 + ad, ad * 2
-    # exact integer division: num - num mod den is a multiple of den
-    hundredths = ((num - F.pmod(num, den)) / den).cast("long")
+    # exact integer division: num - num mod den is a multiple of den, divided as decimals
+    hundredths = ((num - F.pmod(num, den)).cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long")
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(
         (sign * hundredths) / F.lit(100.0)

@@ -61,8 +61,21 @@ def silver_frame(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (
     return M.build_silver(bronze_frame(spark, tables_dir), keep=keep)
 
 
-# Version of the layer rules; part of the key of stored derived layers.
-RULES_VERSION = "1"
+def _code_version() -> str:
+    """Digest of the library's source: stored derived layers are rebuilt whenever the code changes."""
+    import hashlib
+    from pathlib import Path
+
+    digest = hashlib.sha256()
+    root = Path(__file__).resolve().parent.parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+# Part of the key of stored derived layers.
+RULES_VERSION = _code_version()
 INPUT_TABLES = ("raw_cases", "company_registry", "establishment_registry")
 
 
