@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from litigia.operators import reports as Q
@@ -35,21 +34,18 @@ DASHBOARD_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def refresh_dashboard(spark: SparkSession, gold: DataFrame, store: LayerStore, parallel_jobs: int = 4) -> DataFrame:
     """Compute every dashboard report from one gold table and publish each one atomically.
 
-    Gold is persisted for the duration of the refresh so the reports share
-    one read of it, and the reports are submitted as concurrent Spark jobs
-    (each is small next to the cluster) from a few driver threads. Returns
+    `gold` should be the stored gold layer: each report then scans only the
+    columns it needs from Parquet (caching the whole table would not fit at
+    scale). The reports are submitted as concurrent Spark jobs from a few
+    driver threads, so small reports do not wait for each other. Returns
     one row per report with its stored row count.
     """
-    shared = gold.persist(StorageLevel.MEMORY_AND_DISK)
 
     def refresh(item):
         name, report = item
-        store.write(name, report(shared))
+        store.write(name, report(gold))
         return name, store.read(name).count()
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-            counts = list(pool.map(refresh, DASHBOARD_REPORTS.items()))
-    finally:
-        shared.unpersist()
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(refresh, DASHBOARD_REPORTS.items()))
     return spark.createDataFrame(counts, "relatorio string, linhas bigint")

@@ -509,7 +509,9 @@ def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     paths = _stream_paths(spark, "stream_medallion")
     companies, establishments = registries(spark, tables_dir)
-    profiles = S.registry_profiles(companies, establishments).checkpoint()
+    # hash-partitioned by root once, so micro-batches only shuffle their own rows
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    profiles = S.registry_profiles(companies, establishments).repartition(partitions, "cnpj_base").checkpoint()
     profiles = M.broadcast_if_bounded(profiles, M.PROFILE_BROADCAST_MAX_ROWS)
     S.start_medallion(_raw_stream(spark, tables_dir), profiles, paths)
     return S.read_medallion_gold(spark, paths)
