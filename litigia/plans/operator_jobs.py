@@ -107,27 +107,35 @@ def _sides(df: DataFrame) -> DataFrame:
     return df.select(*SCRAPE, sides.alias("s")).select(*SCRAPE, "s.polo", "s.texto").distinct()
 
 
+def _parsed_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each side's text with its segments, matched company segment and cleaned name, each computed once."""
+    sides = _sides(_bronze(spark, tables_dir)).withColumn("_seg", P.party_segments("texto"))
+    sides = sides.withColumn("_m", P.company_segment("_seg"))
+    return sides.withColumn("_nome", P.company_name_from("texto", "_seg", "_m")).withColumn(
+        "_clean", P.clean_entity_name("_nome")
+    )
+
+
 def extract_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sides = _sides(_bronze(spark, tables_dir))
-    name, cnpj = P.extract_company("texto")
-    return sides.select(*SCRAPE, "polo", name.alias("empresa_nome"), cnpj.alias("empresa_cnpj"))
+    sides = _parsed_sides(spark, tables_dir)
+    return sides.select(
+        *SCRAPE,
+        "polo",
+        P.canonical_from_clean("_clean").alias("empresa_nome"),
+        P.company_cnpj_from("_m").alias("empresa_cnpj"),
+    )
 
 
 def strip_role_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned name of every matched company segment, before the alias rule."""
-    sides = _sides(_bronze(spark, tables_dir))
-    matched = P.company_segment(P.party_segments("texto"))
-    staged = sides.withColumn("_m", matched).where(F.col("_m").isNotNull())
-    return staged.select(*SCRAPE, "polo", P.company_name_from("texto", P.party_segments("texto"), "_m").alias("nome_limpo"))
+    sides = _parsed_sides(spark, tables_dir)
+    return sides.where(F.col("_m").isNotNull()).select(*SCRAPE, "polo", F.col("_nome").alias("nome_limpo"))
 
 
 def canonicalize_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each side's company name before and after the alias rule."""
-    sides = _sides(_bronze(spark, tables_dir))
-    seg = P.party_segments("texto")
-    raw_name = P.company_name_from("texto", seg, P.company_segment(seg))
-    staged = sides.withColumn("nome", raw_name)
-    return staged.select(*SCRAPE, "polo", "nome", P.canonicalize_entity("nome").alias("nome_canonico"))
+    sides = _parsed_sides(spark, tables_dir)
+    return sides.select(*SCRAPE, "polo", F.col("_nome").alias("nome"), P.canonical_from_clean("_clean").alias("nome_canonico"))
 
 
 def extract_lawyers(spark: SparkSession, tables_dir: str) -> DataFrame:
