@@ -145,13 +145,21 @@ def company_profiles(roots: DataFrame, companies: DataFrame, establishments: Dat
     )
 
 
-def enrich_side(cases: DataFrame, profiles: DataFrame, side: str, null_spread: int = 4096) -> DataFrame:
+def enrich_side(
+    cases: DataFrame,
+    profiles: DataFrame,
+    side: str,
+    null_spread: int = 4096,
+    keep_details: bool = False,
+) -> DataFrame:
     """Add one side's root, activity code, size class and sector to the cases.
 
     A many-to-one left join on the root, so the row count never changes.
     Rows without a root can never match, but a null key would send all of
     them to one reducer; they join on a spread key instead, which no
-    profile root (always 8 digits) can equal.
+    profile root (always 8 digits) can equal. With `keep_details` the
+    profile's legal form, share capital and size code are kept too, named
+    with the side as suffix so both sides can keep them.
     """
     root_col, cnae_col, cat_col, sector_col = enrichment_columns(side)
     name_col = f"empresa_polo_{side}_nome"
@@ -171,9 +179,15 @@ def enrich_side(cases: DataFrame, profiles: DataFrame, side: str, null_spread: i
         "_join_root", F.coalesce(F.col(root_col), spread)
     )
     joined = with_root.join(p, "_join_root", "left").drop("_join_root")
-    return joined.withColumns(
+    enriched = joined.withColumns(
         {
             cat_col: classify_company_size("_nj", "_cap", "_porte", name_col),
             sector_col: map_sector(cnae_col),
         }
-    ).drop("_nj", "_cap", "_porte")
+    )
+    if keep_details:
+        enriched = enriched.withColumnsRenamed(
+            {"_nj": f"natureza_juridica_{side}", "_cap": f"capital_social_{side}", "_porte": f"porte_{side}"}
+        )
+        return enriched
+    return enriched.drop("_nj", "_cap", "_porte")

@@ -25,9 +25,12 @@ POINTER = "_CURRENT"
 
 
 def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
+    """The filesystem and path of a Spark path URI (local, HDFS or object store)."""
     parsed = urlparse(root)
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), parsed.path if parsed.scheme else root
+    if parsed.scheme in ("s3a", "s3n"):
+        root = "s3" + root[len(parsed.scheme):]
     filesystem, path = pafs.FileSystem.from_uri(root)
     return filesystem, path
 

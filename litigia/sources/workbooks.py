@@ -10,9 +10,9 @@ Arrow batch is produced per workbook.
 The decoder reads the first sheet of the workbook (zip of XML parts) with
 a streaming XML parser: shared strings, inline strings, formula strings,
 numbers, booleans and date-formatted numbers (written as dd/MM/yyyy text).
-Empty cells are null. The first row is the header; only the nine known
-headers are kept and renamed. Rows whose nine values are all empty are
-skipped.
+Absent cells are null; a text cell keeps its text exactly, even when it is
+empty. The first row is the header; only the nine known headers are kept
+and renamed. Rows without any of the nine cells are skipped.
 """
 
 from __future__ import annotations
@@ -152,7 +152,6 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, dict[str, str | None]
                     }
                     continue
                 record = {name: values.get(i) for i, name in header.items()}
-                record = {k: (v if v != "" else None) for k, v in record.items()}
                 if any(v is not None for v in record.values()):
                     yield row_number, record
 

@@ -183,3 +183,13 @@ def test_profiles_are_unique_per_root(spark, data_root):
     assert profiles.count() == profiles.select("cnpj_base").distinct().count()
     assert profiles.where(F.length("cnpj_base") != 8).count() == 0
     assert R.litigant_roots(jobs.silver_stored(spark, f"{data_root}/odd")).where("cnpj_base IS NULL").count() == 0
+
+
+def test_enrichment_can_keep_profile_details(spark):
+    silver = silver_rows(spark, [{"empresa_polo_passivo_cnpj": "00.000.006/0001-00"}])
+    comp, est = registries(spark, [("6", "206-2", "5,00", "03")], [])
+    profiles = R.company_profiles(R.litigant_roots(silver), comp, est)
+    out = R.enrich_side(R.enrich_side(silver, profiles, "ativo", keep_details=True), profiles, "passivo", keep_details=True)
+    (row,) = out.collect()
+    assert (row.natureza_juridica_passivo, row.capital_social_passivo, row.porte_passivo) == ("206-2", "5,00", "03")
+    assert row.natureza_juridica_ativo is None and row.categoria_passivo == PRIVATE
