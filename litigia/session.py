@@ -15,12 +15,16 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "litigia.work.dir"
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed partitions; the
-# session time zone is pinned so dates and day windows are UTC everywhere.
+# partition counts from runtime sizes and splits skewed partitions; input
+# splits are kept small because parsing case text is CPU-bound, so more,
+# shorter tasks spread it better; the session time zone is pinned so dates
+# and day windows are UTC everywhere.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":

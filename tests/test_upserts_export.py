@@ -102,3 +102,22 @@ def test_run_medallion_counts_and_rerun(spark, data_root):
     assert again == counts
     store = LayerStore(spark, out)
     assert store.read("silver").where(F.col("empresa_polo_passivo_cnpj").isNull()).count() == 0
+
+
+def test_interrupted_write_is_invisible(spark):
+    store = LayerStore(spark, fresh(spark))
+    store.write("gold", spark.range(4))
+    # a run that stopped after writing part of a new version, before publishing it
+    spark.range(100).write.parquet(f"{store.root}/gold/v-unpublished")
+    assert store.read("gold").count() == 4
+    store.write("gold", spark.range(6))
+    assert store.read("gold").count() == 6
+
+
+def test_session_settings_apply(spark):
+    from litigia import session
+
+    own = session.configure(spark.newSession())
+    assert own.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+    assert session.shared_dir(own)
