@@ -121,3 +121,17 @@ def test_session_settings_apply(spark):
     assert own.conf.get("spark.sql.session.timeZone") == "UTC"
     assert own.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
     assert session.shared_dir(own)
+
+
+def test_status_history_merge_equals_rebuild(spark, data_root):
+    raw = jobs.raw_cases(spark, f"{data_root}/odd")
+    first = raw.where(F.col("extraido_em") < F.lit("2024-01-01"))
+    rest = raw.where(F.col("extraido_em") >= F.lit("2024-01-01"))
+    scrapes = H.with_case_key(first).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw")
+    stored = H.number_versions(scrapes.distinct())
+    merged = H.merge_status_history(stored, rest)
+    # merging the same rows again changes nothing
+    again = H.merge_status_history(merged, rest)
+    want = rows(H.case_status_history(raw))
+    assert_same(merged.select(*H.HISTORY_COLUMNS), want)
+    assert_same(again.select(*H.HISTORY_COLUMNS), want)
