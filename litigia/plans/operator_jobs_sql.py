@@ -8,9 +8,9 @@ from litigia.plans.medallion_sql import (
     GOLD_COLUMN_LIST,
     SILVER_COLUMN_LIST,
     STATE_SQL_EXPR,
-    _capital,
-    _category,
-    _sector,
+    capital_sql,
+    category_sql,
+    sector_sql,
     with_layers,
 )
 
@@ -90,16 +90,16 @@ DERIVE_CNPJ_ROOT_SQL = with_layers(
 )
 
 PARSE_CAPITAL_SQL = (
-    f"SELECT cnpj_base, capital_social, CAST({_capital('capital_social', 2)} AS DECIMAL(20,2)) FROM company_registry"
+    f"SELECT cnpj_base, capital_social, CAST({capital_sql('capital_social', 2)} AS DECIMAL(20,2)) FROM company_registry"
 )
 
 CLASSIFY_COMPANY_SIZE_SQL = (
     "SELECT cnpj_base, razao_social, natureza_juridica, capital_social, porte, "
-    f"{_category('natureza_juridica', 'capital_social', 'porte', 'razao_social')} FROM company_registry"
+    f"{category_sql('natureza_juridica', 'capital_social', 'porte', 'razao_social')} FROM company_registry"
 )
 
 MAP_SECTOR_SQL = (
-    f"SELECT cnpj_basico, cnpj_ordem, cnae_fiscal_principal, {_sector('cnae_fiscal_principal')} FROM establishment_registry"
+    f"SELECT cnpj_basico, cnpj_ordem, cnae_fiscal_principal, {sector_sql('cnae_fiscal_principal')} FROM establishment_registry"
 )
 
 _PAD8 = "(CASE WHEN length(CAST({c} AS VARCHAR)) >= 8 THEN CAST({c} AS VARCHAR) ELSE lpad(CAST({c} AS VARCHAR), 8, '0') END)"
