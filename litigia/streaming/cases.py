@@ -80,15 +80,31 @@ def _batch_writer(path: str):
 # Bronze ------------------------------------------------------------------------------
 
 
-def bronze_stream(stream: DataFrame) -> DataFrame:
-    """Bronze rules applied row by row, each scrape kept once however often it arrives."""
-    return M.build_bronze(stream).dropDuplicates(SCRAPE_KEY)
+def bronze_stream(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Bronze rules applied row by row, each scrape kept once however often it arrives.
+
+    By default every scrape key stays in state, so a repeat is dropped however
+    late it comes. With `dedup_horizon` (for example "90 days") keys expire
+    once the event-time watermark has moved that far past them, which bounds
+    the state when repeats are known to arrive within that horizon; rows
+    older than the watermark are then dropped as late.
+    """
+    bronze = M.build_bronze(stream)
+    if dedup_horizon is None:
+        return bronze.dropDuplicates(SCRAPE_KEY)
+    return bronze.withWatermark("extraido_em", dedup_horizon).dropDuplicatesWithinWatermark(SCRAPE_KEY)
 
 
-def start_bronze_ingest(stream: DataFrame, paths: StreamPaths, available_now: bool = True, wait: bool = True) -> StreamingQuery:
+def start_bronze_ingest(
+    stream: DataFrame,
+    paths: StreamPaths,
+    available_now: bool = True,
+    wait: bool = True,
+    dedup_horizon: str | None = None,
+) -> StreamingQuery:
     """Append new bronze rows to a Parquet table exactly once per scrape."""
     writer = (
-        bronze_stream(stream)
+        bronze_stream(stream, dedup_horizon)
         .writeStream.format("parquet")
         .option("path", paths.output)
         .option("checkpointLocation", paths.checkpoint)

@@ -116,3 +116,12 @@ def test_medallion_stream_equals_batch_gold(spark, landing, raw, data_root):
     silver = M.build_silver(M.build_bronze(raw.dropDuplicates(S.SCRAPE_KEY)), keep=lineage)
     want = M.build_gold(silver, companies, establishments, keep=lineage)
     assert_same(S.read_medallion_gold(spark, paths), [tuple(r) for r in want.collect()])
+
+
+def test_bronze_ingest_with_bounded_dedup_state(spark, landing_in_time_order, data_root):
+    raw = spark.read.schema(S.RAW_CASES).parquet(f"{data_root}/sf0.01/raw_cases.parquet")
+    paths = run_in_two_halves(
+        spark, landing_in_time_order, lambda s, p: S.start_bronze_ingest(s, p, dedup_horizon="30 days")
+    )
+    want = M.build_bronze(raw).dropDuplicates(S.SCRAPE_KEY)
+    assert_same(S.read_bronze_ingest(spark, paths), [tuple(r) for r in want.collect()])
