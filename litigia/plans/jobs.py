@@ -392,14 +392,21 @@ def latest_case_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_status_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Status history of every case, stored; later scrapes are merged with `merge_status_history`."""
+    """Status history of every case, stored in `out_dir`.
+
+    When the folder already holds a history, the scrapes are merged into it:
+    only the cases they touch are renumbered, their previous current version
+    being closed by the next scrape; merging scrapes already in the history
+    changes nothing. Otherwise the history is built from all scrapes.
+    """
     store = LayerStore(spark, out_dir or new_run_dir(spark, "history"))
     raw = raw_cases(spark, tables_dir)
-    history = (
-        H.number_versions(
-            H.with_case_key(raw).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw").distinct()
-        )
-    )
+    if store.exists("status_history"):
+        history = H.merge_status_history(store.read("status_history"), raw)
+    else:
+        scrapes = H.with_case_key(raw).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw")
+        history = H.number_versions(scrapes.distinct())
+    # the new version is written next to the one it was merged from
     store.write("status_history", history)
     return store.read("status_history").select(*H.HISTORY_COLUMNS)
 

@@ -135,3 +135,12 @@ def test_status_history_merge_equals_rebuild(spark, data_root):
     want = rows(H.case_status_history(raw))
     assert_same(merged.select(*H.HISTORY_COLUMNS), want)
     assert_same(again.select(*H.HISTORY_COLUMNS), want)
+
+
+def test_status_history_job_merges_into_stored_history(spark, data_root):
+    tables = f"{data_root}/odd"
+    out = fresh(spark)
+    first = rows(jobs.case_status_history(spark, tables, out))
+    second = jobs.case_status_history(spark, tables, out)
+    assert_same(second, first)
+    assert_same(second, rows(H.case_status_history(jobs.raw_cases(spark, tables))))
