@@ -46,7 +46,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
 
     `size` counts the words of the whole text. Every document of a source
     is expected target / source_size times; these expectations are summed
-    along the source, from short to long documents, one random offset is
+    along the source, from long to short documents, one random offset is
     added, and a document is taken once for every integer that its part of
     the sum crosses. Because neighbours in that order are about equally
     long, the words taken differ from the target by at most one of the
@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     """
     sizes = with_position(
         docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        F.col("source").asc_nulls_last(), "size", F.xxhash64("doc_id"), "doc_id",
+        F.col("source").asc_nulls_last(), F.desc("size"), F.xxhash64("doc_id"), "doc_id",
     )
     sources = source_targets(sizes, weights, most)
     unit = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)

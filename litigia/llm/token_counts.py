@@ -9,15 +9,19 @@ and only the others go through them.
 
 from __future__ import annotations
 
-from collections import Counter
+import json
+import re
 from pathlib import Path
 
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from litigia.llm.batches import map_texts
 
 WORD_END = "</w>"
+#: Words of Latin letters and common signs: composed already, so lower-casing is all that normalising does to them.
+LATIN = re.compile("[!-~\u00a1-\u024f]*")
 #: Words whose counts a task remembers before it starts afresh; bounds memory, not results.
 REMEMBERED_WORDS = 300_000
 
@@ -29,28 +33,49 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(word for word in words if word and len(model.tokenize(word)) == 1)
 
 
+def byte_alphabet() -> dict[int, int]:
+    """The sign that stands for each byte in a byte-level vocabulary: visible Latin-1 signs for themselves, others from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: 256 + place for place, byte in enumerate(hidden)}
+
+
 def text_counter(definition: str, whole: frozenset[str]):
     """A function from text to its number of tokens, for a tokenizer given as JSON and its whole tokens."""
     tokenizer = Tokenizer.from_str(definition)
     model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[str, int] = {}
+    latin_split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    alphabet = byte_alphabet()
+    words: dict[str, int] = {}
+    pieces: dict[str, int] = {}
+
+    def merged(piece: str) -> int:
+        return 1 if piece in whole else len(model.tokenize(piece))
 
     def count_word(word: str) -> int:
-        if any(token in word for token in special):
+        if "|" in word and any(token in word for token in special):
             return len(tokenizer.encode(word, add_special_tokens=False))
-        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(word))
-        return sum(1 if piece in whole else len(model.tokenize(piece)) for piece, _ in pieces)
+        if not LATIN.fullmatch(word):
+            return sum(merged(piece) for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word)))
+        total = 0
+        for piece in latin_split.findall(word.lower()):
+            tokens = pieces.get(piece)
+            if tokens is None:
+                tokens = pieces[piece] = merged(piece.encode().decode("latin-1").translate(alphabet))
+            total += tokens
+        return total
 
     def count(text: str) -> int:
         total = 0
-        for word, times in Counter(text.replace("\n", " ").split(" ")).items():
-            tokens = known.get(word)
+        for word in text.replace("\n", " ").split(" "):
+            tokens = words.get(word)
             if tokens is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                tokens = known[word] = count_word(word)
-            total += tokens * times
+                if len(words) >= REMEMBERED_WORDS:
+                    words.clear()
+                    pieces.clear()
+                tokens = words[word] = count_word(word)
+            total += tokens
         return total
 
     return count

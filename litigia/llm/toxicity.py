@@ -10,6 +10,7 @@ the words around it: a quoted insult is weaker evidence than a direct one.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,8 +23,8 @@ from litigia.llm.batches import map_texts
 
 #: Labelled documents of either class that the classifier is fitted on, at most, and terms that it keeps.
 SAMPLE_ROWS, MOST_TERMS = 6000, 2000
-#: A term marks toxic documents if it is in this many of them, and this many times as often as in others.
-LEAST_DOCUMENTS, LEAST_RATIO = 6, 20.0
+#: A term marks toxic texts if it is this many times as common there, and chance would hardly bring forth one such term.
+LEAST_RATIO, CHANCE = 20.0, 1e-8
 STEM_LENGTHS = (4, 5, 6, 7)
 #: Shorter terms must be spelled right: one edit turns them into too many other words.
 FUZZY_LENGTH = 5
@@ -31,7 +32,8 @@ FUZZY_LENGTH = 5
 WINDOW, QUOTED_SHARE = 80, 0.3
 #: What an unseen misspelling of a term is taken to say, worth one document.
 UNSEEN_MISSPELLING = 0.85
-REMEMBERED = 200_000
+#: Beginnings of words, this long, that a task remembers as harmless, and how many of them.
+DEAD_LENGTH, REMEMBERED = 6, 200_000
 
 WORD = re.compile(r"[^\W_]+")
 QUOTE_BEFORE = re.compile(r"[\"“„«][^\"“”„«»]*$")
@@ -66,8 +68,9 @@ class TermFinder:
             else:
                 node.word = term
         self.number = {id(node): i for i, node in enumerate(self.nodes)}
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
-        self.known: dict[str, tuple[str, int] | None] = {}
+        self.steps: dict[frozenset, dict[str, frozenset]] = {}
+        #: First letters after which no term can match.
+        self.dead: set[str] = set()
 
     def _step(self, state: frozenset, char: str) -> frozenset:
         """The (node, edits) reached by one more letter: as written, replaced, added or after a missing one."""
@@ -86,17 +89,12 @@ class TermFinder:
 
     def find(self, word: str) -> tuple[str, int] | None:
         """(term, edits) for a lower-case word: right spelling before misspelling, then by name; or None."""
-        if word in self.known:
-            return self.known[word]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-            self.steps.clear()
         hits, state = set(), frozenset([(0, 0)])
         for char in word:
-            key = (state, char)
-            if key not in self.steps:
-                self.steps[key] = self._step(state, char)
-            state = self.steps[key]
+            steps = self.steps.setdefault(state, {})
+            if char not in steps:
+                steps[char] = self._step(state, char)
+            state = steps[char]
             if not state:
                 break
             hits.update((0, self.nodes[n].stem) for n, edits in state if edits == 0 and self.nodes[n].stem)
@@ -104,14 +102,18 @@ class TermFinder:
             node = self.nodes[number]
             ends = [(edits, node.word)] + [(1, child.word) for child in node.children.values() if edits == 0]
             hits.update((e, term) for e, term in ends if term and (e == 0 or len(term) >= FUZZY_LENGTH))
-        best = min(hits, default=None)
-        self.known[word] = (best[1], best[0]) if best else None
-        return self.known[word]
+        if not hits and (not state or len(word) <= DEAD_LENGTH):
+            if len(self.dead) >= REMEMBERED:
+                self.dead.clear()
+                self.steps.clear()
+            self.dead.add(word[:DEAD_LENGTH])
+        return min(hits)[::-1] if hits else None
 
     def hits(self, text: str) -> dict[tuple[str, int], float]:
         """Each (term, edits) in a text with the weight of its most direct use: 1, or less if only quoted."""
         text = text.lower()
-        words = {word for word in set(WORD.findall(text)) if self.find(word)}
+        dead = self.dead
+        words = {word for word in set(WORD.findall(text)) if word[:DEAD_LENGTH] not in dead and self.find(word)}
         found: dict[tuple[str, int], float] = {}
         if words:
             for match in WORD.finditer(text):
@@ -124,19 +126,29 @@ class TermFinder:
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
-    """Words and word beginnings (ending in `*`) that mark the toxic texts of a labelled sample."""
-    sizes = sample.groupBy("toxic").count().collect()
-    toxic, clean = (next((r["count"] for r in sizes if r["toxic"] == label), 0) for label in (1, 0))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
+    """Words and word beginnings (ending in `*`) that mark the toxic texts of a labelled sample.
+
+    Uses count once for each different word before them: copies of a text
+    repeat its words in the same places and so add nothing.
+    """
+    sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return []
+    toxic, clean = sizes[1], sizes[0]
+    least = math.ceil(math.log(CHANCE) / math.log(toxic / (toxic + clean)))
+    words = sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
+    uses = F.transform("words", lambda word, at: F.struct(word.alias("word"), F.when(at > 0, F.get("words", at - 1)).otherwise("").alias("before")))
     counts = (
-        sample.select("toxic", F.explode(words).alias("word")).where(F.length("word") >= min(STEM_LENGTHS))
-        .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
+        words.select("toxic", F.explode(F.array_distinct(uses)).alias("use")).select("toxic", "use.*")
+        .where(F.length("word") >= min(STEM_LENGTHS))
+        .groupBy("word", "before").agg(F.max("toxic").alias("bad"), F.max(1 - F.col("toxic")).alias("good"))
+        .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     )
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
     terms = counts.select(F.explode(F.array("word", *stems)).alias("term"), "bad", "good").where("term IS NOT NULL")
     terms = terms.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     ratio = (F.col("bad") / (toxic + 1)) / ((F.col("good") + 0.5) / (clean + 1))
-    kept = terms.where((F.col("bad") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc("bad"), "term").limit(MOST_TERMS)
+    kept = terms.where((F.col("bad") >= least) & (ratio >= LEAST_RATIO)).orderBy(F.desc("bad"), "term").limit(MOST_TERMS)
     found = {row["term"]: row["bad"] for row in kept.collect()}
 
     def extends(longer: str, stem: str) -> bool:
