@@ -40,7 +40,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """(doc_id, source, ids, n_tokens, text): packed token ids, and the text that decoding them gives back."""
     encoded = byte_pairs.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), ("doc_id", "source"))
     n_tokens = (F.octet_length("ids") / 4).cast("long")
-    return encoded.select("doc_id", "source", "ids", n_tokens.alias("n_tokens"), F.decode("decoded", F.lit("UTF-8")).alias("text"))
+    return encoded.select("doc_id", "source", "ids", n_tokens.alias("n_tokens"), F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
