@@ -52,6 +52,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     groups = (
         hashed.where("digest IS NOT NULL").groupBy("digest")
         .agg(F.min(order)["id"].alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
+        .checkpoint()  # a stored side lets adaptive execution split the copies of a very common text in the join
     )
     # texts without a copy meet the join under keys of their own, not under one null
     key = F.coalesce("digest", F.col("doc_id").cast("string"))

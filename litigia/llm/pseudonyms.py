@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-#: The dates that are permuted, 1900-01-01 to 2099-12-31, are 319 x 229 days.
-FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1900-01-01", 319, 229
+#: The dates that are permuted, 1900-01-01 to 2099-12-31, are 17 x 4297 days.
+FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1900-01-01", 17, 4297
 
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
