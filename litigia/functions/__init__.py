@@ -1,25 +1 @@
-"""Column-level helpers: text cleaning, dates and exact percentages."""
-
-from litigia.functions.text import (
-    case_key,
-    cnpj_root,
-    contains_any,
-    digits,
-    first_match,
-    nullif_empty,
-    pct,
-    strip,
-    zfill,
-)
-
-__all__ = [
-    "case_key",
-    "cnpj_root",
-    "contains_any",
-    "digits",
-    "first_match",
-    "nullif_empty",
-    "pct",
-    "strip",
-    "zfill",
-]
+"""Column-level helpers: text cleaning, codes, dates and exact percentages."""

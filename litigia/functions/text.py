@@ -36,6 +36,20 @@ def zfill(c: Column | str, width: int) -> Column:
     return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, "0"))
 
 
+def code_text(c: Column | str) -> Column:
+    """An id or code as text; a number column gives its whole digits (111301.0 as 111301)."""
+    c = col(c)
+    whole = c.try_cast("decimal(38,0)").cast("string")
+    return F.when(F.typeof(c) == "string", c.cast("string")).otherwise(whole)
+
+
+def capital_text(capital: Column | str) -> Column:
+    """Share capital as registry text; a number column is written with a decimal comma."""
+    c = col(capital)
+    number = F.translate(c.try_cast("decimal(38,2)").cast("string"), ".", ",")
+    return F.when(F.typeof(c) == "string", c.cast("string")).otherwise(number)
+
+
 def nullif_empty(c: Column | str) -> Column:
     c = col(c)
     return F.when(c != "", c)

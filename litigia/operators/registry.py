@@ -1,9 +1,10 @@
 """Company registry enrichment: roots, profiles, size class and sector.
 
 The registry tables are large dimensions that grow with the country, not
-with the case table, so nothing here is broadcast by hand: adaptive query
-execution turns a join into a broadcast only when the runtime size of a
-side is below its threshold, and splits skewed partitions otherwise.
+with the case table, so the joins here leave the strategy to adaptive query
+execution, which broadcasts a side only below its size threshold and splits
+skewed partitions otherwise. The gold build broadcasts the finished profiles
+only after counting them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litigia import rules
-from litigia.functions.text import cnpj_root, col, digits, first_match, zfill
+from litigia.functions.text import capital_text, cnpj_root, code_text, col, digits, first_match, zfill
 from litigia.schemas import enrichment_columns
 
 
@@ -27,7 +28,8 @@ def parse_capital(capital: Column | str, scale: int = 2) -> Column:
     Invalid, empty, 'nan' or null text gives 0. Numeric input is cast directly.
     """
     c = col(capital)
-    text = F.regexp_replace(F.regexp_replace(c.cast("string"), r"\.", ""), ",", ".")
+    plain = c.cast("string")
+    text = F.when(F.typeof(c) == "string", F.translate(plain, ",.", ".")).otherwise(plain)
     return F.coalesce(text.try_cast(f"decimal(38,{scale})"), F.lit(0).cast(f"decimal(38,{scale})"))
 
 
@@ -72,14 +74,14 @@ def classify_company_size(
 
 def map_sector(cnae: Column | str) -> Column:
     """Activity sector of a CNAE code by its division; unmapped or null gives the unknown sector."""
-    division = F.substring(zfill(digits(col(cnae).cast("string")), 7), 1, 2)
+    division = F.substring(zfill(digits(code_text(cnae)), 7), 1, 2)
     lookup = F.create_map(*[F.lit(x) for kv in rules.sector_by_division().items() for x in kv])
     return F.coalesce(F.try_element_at(lookup, division), F.lit(rules.SECTOR_UNKNOWN))
 
 
 def registry_root(c: Column | str) -> Column:
     """Registry roots are compared after left-padding to 8 digits."""
-    return zfill(col(c).cast("string"), 8)
+    return zfill(code_text(c), 8)
 
 
 def litigant_roots(silver: DataFrame) -> DataFrame:
@@ -108,14 +110,14 @@ def company_profiles(roots: DataFrame, companies: DataFrame, establishments: Dat
     """
     comp = companies.select(
         registry_root("cnpj_base").alias("cnpj_base"),
-        F.col("natureza_juridica").cast("string").alias("natureza_juridica"),
-        F.col("capital_social").cast("string").alias("capital_social"),
-        F.col("porte").cast("string").alias("porte"),
+        code_text("natureza_juridica").alias("natureza_juridica"),
+        capital_text("capital_social").alias("capital_social"),
+        code_text("porte").alias("porte"),
     ).join(roots, "cnpj_base", "left_semi")
     est = (
         establishments.select(
             registry_root("cnpj_basico").alias("cnpj_base"),
-            F.col("cnae_fiscal_principal").cast("string").alias("cnae_fiscal_principal"),
+            code_text("cnae_fiscal_principal").alias("cnae_fiscal_principal"),
         )
         .join(roots, "cnpj_base", "left_semi")
         .distinct()

@@ -33,7 +33,7 @@ from litigia.sources import export as E
 from litigia.schemas import GOLD
 from litigia.streaming import cases as S
 from litigia.session import ensure_checkpoint_dir, new_run_dir, shared_dir
-from litigia.sources.layers import LayerStore, input_fingerprint
+from litigia.sources.layers import LayerStore, VersionConflict, input_fingerprint
 from litigia.sources.tables import (
     read_company_registry,
     read_establishment_registry,
@@ -81,7 +81,7 @@ INPUT_TABLES = ("raw_cases", "company_registry", "establishment_registry")
 
 def derived_store(spark: SparkSession, tables_dir: str, name: str) -> LayerStore:
     """The store holding layer `name` derived from the current version of the input tables."""
-    key = input_fingerprint([table_path(tables_dir, t) for t in INPUT_TABLES], salt=f"{RULES_VERSION}|{name}")
+    key = input_fingerprint(spark, [table_path(tables_dir, t) for t in INPUT_TABLES], salt=f"{RULES_VERSION}|{name}")
     return LayerStore(spark, f"{shared_dir(spark)}/litigia/derived/{key}")
 
 
@@ -94,7 +94,10 @@ def stored_layer(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     """
     store = derived_store(spark, tables_dir, name)
     if not store.exists(name):
-        store.write(name, build())
+        try:
+            store.write(name, build())
+        except VersionConflict:
+            pass  # another job over the same input stored the same layer first
     return store.read(name)
 
 

@@ -261,11 +261,11 @@ def scan_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     companies, establishments = jobs.registries(spark, tables_dir)
     none = F.lit(None).cast("string")
     return companies.select(
-        F.lit("empresa").alias("tabela"), F.col("cnpj_base").alias("raiz"), "natureza_juridica", "capital_social", "porte",
+        F.lit("empresa").alias("tabela"), R.registry_root("cnpj_base").alias("raiz"), "natureza_juridica", "capital_social", "porte",
         none.alias("cnae_fiscal_principal"),
     ).unionByName(
         establishments.select(
-            F.lit("estabelecimento").alias("tabela"), F.col("cnpj_basico").alias("raiz"), none.alias("natureza_juridica"),
+            F.lit("estabelecimento").alias("tabela"), R.registry_root("cnpj_basico").alias("raiz"), none.alias("natureza_juridica"),
             none.alias("capital_social"), none.alias("porte"), "cnae_fiscal_principal",
         )
     )

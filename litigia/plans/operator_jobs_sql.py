@@ -134,8 +134,8 @@ ENRICH_DEFENDANT_SQL = _enriched("passivo")
 SCAN_LAYER_SQL = with_layers(f"SELECT {GOLD_COLUMN_LIST} FROM gold")
 
 SCAN_REGISTRY_SQL = (
-    "SELECT 'empresa', cnpj_base, natureza_juridica, capital_social, porte, NULL FROM company_registry UNION ALL "
-    "SELECT 'estabelecimento', cnpj_basico, NULL, NULL, NULL, cnae_fiscal_principal FROM establishment_registry"
+    "SELECT 'empresa', right('00000000' || cnpj_base, greatest(8, length(cnpj_base))), natureza_juridica, capital_social, porte, NULL FROM company_registry UNION ALL "
+    "SELECT 'estabelecimento', right('00000000' || cnpj_basico, greatest(8, length(cnpj_basico))), NULL, NULL, NULL, cnae_fiscal_principal FROM establishment_registry"
 )
 
 WRITE_BRONZE_SQL = BUILD_BRONZE_SQL

@@ -12,7 +12,9 @@ batches already committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litigia.operators import history as H
@@ -37,16 +39,17 @@ class CaseUpsertStore:
 
     def merge(self, batch_rows: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw scrapes; returns False when the batch was already applied."""
+        after = self.store.number(CURRENT)
         applied = self.applied_batches()
         if batch_id in applied:
             return False
         columns = [f.name for f in RAW_CASES.fields]
         incoming = batch_rows.select(*columns)
-        if self.store.exists(CURRENT):
+        if after:
             incoming = self.store.read(CURRENT, schema=RAW_CASES).select(*columns).unionByName(incoming)
         latest = H.latest_rows(incoming, count_versions=False).select(*columns)
         ids = sorted(applied | {batch_id})
-        self.store.write(CURRENT, latest, metadata={"batches": ids})
+        self.store.write(CURRENT, latest, metadata={"batches": ids}, after=after, replace_own=True)
         self._applied = set(ids)
         return True
 
@@ -60,7 +63,16 @@ class CaseUpsertStore:
 
 
 def monthly_batches(raw: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Raw rows split by UTC calendar month of extraido_em, in time order."""
-    month = F.date_format("extraido_em", "yyyy-MM")
-    months = sorted(r.m for r in raw.select(month.alias("m")).distinct().collect() if r.m is not None)
-    return [(m, raw.where(month == F.lit(m))) for m in months]
+    """Raw rows split by UTC calendar month of extraido_em, in time order; rows without one come first, together."""
+    seconds = F.unix_micros("extraido_em")
+    day = F.date_from_unix_date(F.floor(seconds / 86_400_000_000).cast("int"))  # whatever the session's time zone
+    months = sorted(r.m for r in raw.select(F.trunc(day, "month").alias("m")).distinct().collect() if r.m is not None)
+    batches = [(m.strftime("%Y-%m"), raw.where(_within(m, (m + dt.timedelta(days=32)).replace(day=1)))) for m in months]
+    undated = raw.where("extraido_em IS NULL")
+    return [("undated", undated), *batches] if undated.limit(1).count() else batches
+
+
+def _within(first: dt.date, end: dt.date) -> Column:
+    """Rows scraped in [first, end) UTC, as a range of timestamps that the Parquet scan can skip row groups by."""
+    start, stop = (F.lit(dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc)) for d in (first, end))
+    return (F.col("extraido_em") >= start) & (F.col("extraido_em") < stop)

@@ -8,6 +8,8 @@ contract of the silver and gold layers and of every report.
 
 from __future__ import annotations
 
+import re
+
 # The nine states of the Legal Amazon; bronze keeps only these.
 LEGAL_AMAZON_STATES = ("AC", "AM", "AP", "MA", "MT", "PA", "RO", "RR", "TO")
 
@@ -100,30 +102,24 @@ FINANCIAL_RISK = (
 CLOSED_STATUS_WORDS = ("BAIXADO", "ARQUIVADO")
 
 # Role and job-title noise removed, in this order, from a matched company
-# name (Java regex syntax, case-insensitive); the name is stripped after
-# each removal.
+# name, whatever the case; the name is stripped after each removal. First go
+# the marks of a side or role; then titles: a bare one with its hyphen, or one
+# with the office that follows it, up to and with the next hyphen.
+ROLE_MARKS = ("(IMPETRADO)", "[ATIVO]", "[PASSIVO]", "(REU)")
+BARE_TITLE, OFFICE_TITLES = "CHEFE", ("SUPERINTENDENTE", "DIRETOR", "COORDENADOR")
 PARTY_NOISE_PATTERNS = (
-    r"\(IMPETRADO\)",
-    r"\[ATIVO\]",
-    r"\[PASSIVO\]",
-    r"\(REU\)",
-    r"CHEFE\s*-\s*",
-    r"SUPERINTENDENTE\s*.*?\s*-\s*",
-    r"DIRETOR\s*.*?\s*-\s*",
-    r"COORDENADOR\s*.*?\s*-\s*",
+    *(re.escape(mark) for mark in ROLE_MARKS),
+    BARE_TITLE + r"\s*-\s*",
+    *(title + r"[^-]*-\s*" for title in OFFICE_TITLES),
 )
 
 # Canonical names of the federal bodies: the first entry contained in the
 # upper-cased party name replaces the whole name.
 ENTITY_ALIASES = (
     ("INSTITUTO BRASILEIRO DO MEIO AMBIENTE E DOS RECURSOS NATURAIS RENOVAVEIS", "IBAMA"),
-    ("INSTITUTO BRASILEIRO DO MEIO AMBIENTE E DOS RECURSOS NATURAIS RENOVAVEIS - IBAMA", "IBAMA"),
     ("INSTITUTO BRASILEIRO DO MEIO AMBIENTE E DOS RECURSOS NATURAIS RENOVÁVEIS", "IBAMA"),
-    ("INSTITUTO BRASILEIRO DO MEIO AMBIENTE E DOS RECURSOS NATURAIS RENOVÁVEIS - IBAMA", "IBAMA"),
     ("INSTITUTO BRASILEIRO DO MEIO AMBIENTE E DE RECURSOS NATURAIS RENOVÁVEIS", "IBAMA"),
-    ("INSTITUTO BRASILEIRO DO MEIO AMBIENTE E DE RECURSOS NATURAIS RENOVÁVEIS - IBAMA", "IBAMA"),
     ("INSTITUTO BRASILEIRO DE MEIO AMBIENTE E DOS RECURSOS NATURAIS RENOVAVEIS", "IBAMA"),
-    ("INSTITUTO BRASILEIRO DE MEIO AMBIENTE E DOS RECURSOS NATURAIS RENOVAVEIS - IBAMA", "IBAMA"),
     ("IBAMA", "IBAMA"),
     ("INSTITUTO NACIONAL DE COLONIZAÇÃO E REFORMA AGRÁRIA", "INCRA"),
     ("INSTITUTO NACIONAL DE COLONIZACAO E REFORMA AGRARIA", "INCRA"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litigia.functions.text import capital_text, code_text
 from litigia.schemas import COMPANY_REGISTRY_COLUMNS, ESTABLISHMENT_COLUMNS, RAW_CASES
 
 
@@ -35,15 +36,15 @@ def at_least_partitions(df: DataFrame, n: int) -> DataFrame:
 
 
 def read_company_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The company registry columns the enrichment uses, as text (numeric dumps are cast)."""
+    """The company registry columns the enrichment uses, as text (numbers of numeric dumps included)."""
     df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in COMPANY_REGISTRY_COLUMNS])
+    return df.select(*[(capital_text if c == "capital_social" else code_text)(c).alias(c) for c in COMPANY_REGISTRY_COLUMNS])
 
 
 def read_establishment_registry(spark: SparkSession, path: str) -> DataFrame:
     """The establishment registry columns the enrichment uses, as text."""
     df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in ESTABLISHMENT_COLUMNS])
+    return df.select(*[code_text(c).alias(c) for c in ESTABLISHMENT_COLUMNS])
 
 
 def scan_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -180,12 +180,12 @@ def start_scrape_volume(
     """Rows and distinct cases per UTC day of extraction, accepting rows up to `lateness` late.
 
     Two queries share the source: one counts distinct scrapes per day, one
-    distinct case keys per day. Each deduplicates on keys that include the
-    event time, so the watermark lets its state expire; a day's counts are
+    distinct case keys per day. Both keep a day (UTC, whatever the session's
+    time zone) open until the watermark has passed its end, and let its state
+    expire then; a day's counts are
     revised while it is within `lateness` of the newest event and final
     afterwards.
     """
-    day = F.date_trunc("day", "extraido_em")
     rows = (
         stream.withWatermark("extraido_em", lateness)
         .dropDuplicates(SCRAPE_KEY + ["extraido_em"])
@@ -194,11 +194,11 @@ def start_scrape_volume(
         .select(F.col("window.start").alias("inicio"), F.col("window.end").alias("fim"), "linhas")
     )
     keyed = (
-        stream.select(day.alias("dia"), case_key("numero_processo").alias("k"))
+        stream.withWatermark("extraido_em", lateness)
+        .select(F.window("extraido_em", "1 day").alias("window"), case_key("numero_processo").alias("k"))
         .where(F.col("k").isNotNull())
-        .withWatermark("dia", lateness)
-        .dropDuplicates(["dia", "k"])
-        .groupBy(F.window("dia", "1 day"))
+        .dropDuplicates(["window", "k"])
+        .groupBy("window")
         .agg(F.count(F.lit(1)).alias("casos"))
         .select(F.col("window.start").alias("inicio"), "casos")
     )
