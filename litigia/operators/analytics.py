@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litigia import rules
-from litigia.functions.text import pct
+from litigia.functions.text import cnpj_root, pct
 from litigia.operators.parties import split_lawyers
 from litigia.operators.reports import classify_financial_risk, classify_severity
 
@@ -386,3 +386,19 @@ def defendant_concentration_by_state(gold: DataFrame, top: int = 10) -> DataFram
         "principais",
         pct("principais", "total").alias("percentual_principais"),
     )
+
+
+def repeat_plaintiff_defendant_pairs(silver: DataFrame, min_cases: int = 3) -> DataFrame:
+    """Company roots that meet as plaintiff and defendant in at least `min_cases` cases, with their filing years."""
+    pairs = silver.select(
+        cnpj_root("empresa_polo_ativo_cnpj").alias("cnpj_base_ativo"),
+        cnpj_root("empresa_polo_passivo_cnpj").alias("cnpj_base_passivo"),
+        "numero_processo", "ano_distribuicao",
+    ).where("numero_processo IS NOT NULL AND cnpj_base_ativo <> cnpj_base_passivo")
+    return (
+        pairs.groupBy("cnpj_base_ativo", "cnpj_base_passivo", "numero_processo")
+        .agg(F.min("ano_distribuicao").alias("primeiro"), F.max("ano_distribuicao").alias("ultimo"))
+        .groupBy("cnpj_base_ativo", "cnpj_base_passivo")
+        .agg(F.count(F.lit(1)).alias("casos"), F.min("primeiro").alias("primeiro_ano"), F.max("ultimo").alias("ultimo_ano"))
+        .where(F.col("casos") >= min_cases)
+    )

@@ -168,3 +168,11 @@ DEFENDANT_CONCENTRATION_BY_STATE_SQL = with_layers(
     f"SELECT estado, total, raizes, principais, {pct_sql('principais', 'total')} AS percentual_principais "
     "FROM t JOIN p USING (estado)"
 )
+
+_ROOT = "lpad(substr(regexp_replace(empresa_polo_{side}_cnpj, '[^0-9]', '', 'g'), 1, 8), 8, '0')"
+
+REPEAT_PLAINTIFF_DEFENDANT_PAIRS_SQL = with_layers(
+    f"SELECT {_ROOT.format(side='ativo')} AS a, {_ROOT.format(side='passivo')} AS p, count(DISTINCT numero_processo) AS casos, "
+    "min(ano_distribuicao), max(ano_distribuicao) FROM silver WHERE numero_processo IS NOT NULL GROUP BY a, p "
+    "HAVING a <> p AND casos >= 3"
+)

@@ -216,3 +216,31 @@ def status_transitions(raw: DataFrame) -> DataFrame:
         .groupBy("estado", "mes")
         .agg(F.count(F.lit(1)).alias("fechamentos"))
     )
+
+
+def filing_lag_by_state(bronze: DataFrame) -> DataFrame:
+    """Per state, how many days after its filing a case was first scraped: exact median and 90th percentile.
+
+    A case counts once, in the state of its earliest scrape; its filing date
+    is the earliest one that any of its rows gives. Cases without a filing
+    date are in `casos` but not in `n`. Days are UTC.
+    """
+    scrape = F.struct("extraido_em", "arquivo_origem", "linha_planilha", "estado")
+    cases = (
+        bronze.withColumn("caso", case_key("numero_processo"))
+        .where(F.col("caso").isNotNull())
+        .groupBy("caso")
+        .agg(F.min(scrape).alias("primeira"), F.min(C.parse_filing_date("data_distribuicao_raw")).alias("distribuida"))
+    )
+    scraped = F.date_from_unix_date(F.floor(F.unix_micros("primeira.extraido_em") / 86_400_000_000).cast("int"))
+    lag = F.datediff(scraped, F.col("distribuida")).cast("double")
+    return (
+        cases.select(F.col("primeira.estado").alias("estado"), lag.alias("dias"))
+        .groupBy("estado")
+        .agg(
+            F.count(F.lit(1)).alias("casos"),
+            F.count("dias").alias("n"),
+            F.percentile("dias", F.lit(0.5)).alias("mediana_dias"),
+            F.percentile("dias", F.lit(0.9)).alias("p90_dias"),
+        )
+    )

@@ -116,3 +116,10 @@ STATUS_TRANSITIONS_SQL = (
     "SELECT estado, date_trunc('month', extraido_em)::DATE AS mes, count(*) AS fechamentos FROM g "
     "WHERE estado IS NOT NULL AND closed AND NOT before GROUP BY ALL"
 )
+
+FILING_LAG_BY_STATE_SQL = with_layers(
+    "SELECT estado, count(*) AS casos, count(dias) AS n, quantile_cont(dias, 0.5) AS mediana_dias, "
+    "quantile_cont(dias, 0.9) AS p90_dias FROM (SELECT first(estado ORDER BY extraido_em, arquivo_origem, linha_planilha) "
+    "AS estado, date_diff('day', min(_filed), CAST(min(extraido_em) AS DATE)) AS dias "
+    f"FROM (SELECT *, {_KEY} AS _key FROM silver_parsed) WHERE _key IS NOT NULL GROUP BY _key) GROUP BY estado"
+)

@@ -390,6 +390,14 @@ def duplicate_case_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.duplicate_case_numbers(raw_cases(spark, tables_dir))
 
 
+def filing_lag_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.filing_lag_by_state(bronze_frame(spark, tables_dir))
+
+
+def repeat_plaintiff_defendant_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.repeat_plaintiff_defendant_pairs(silver_frame(spark, tables_dir))
+
+
 def latest_case_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.latest_case_snapshot(raw_cases(spark, tables_dir))
 
