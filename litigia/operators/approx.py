@@ -7,10 +7,9 @@ values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,48 +50,21 @@ def approx_duration_quantiles_by_subject(gold: DataFrame, accuracy: int = 10000)
     )
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra–Gries summary of one partition's `key` column, plus its row count (key null).
-
-    Exact counts of each batch are added to at most `counters` tracked keys;
-    when more are tracked, the (counters+1)-th largest count is subtracted
-    from all and non-positive keys are dropped. Every estimate is below the
-    true count by at most rows / (counters + 1).
-    """
-    tracked = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        counts = batch["key"].dropna().value_counts()
-        tracked = tracked.add(counts, fill_value=0).astype("int64")
-        if len(tracked) > counters:
-            cut = tracked.nlargest(counters + 1).iloc[-1]
-            tracked = tracked - cut
-            tracked = tracked[tracked > 0]
-    out = pd.DataFrame({"key": tracked.index.astype("object"), "n": tracked.values.astype("int64")})
-    total = pd.DataFrame({"key": [None], "n": [rows]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
 def approx_top_defendants(gold: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Defendant roots holding at least `share` of all gold rows, with counts within `error` * N.
+    """Defendant roots holding at least `share` of all gold rows, with counts at most `error` * N too high.
 
-    Each task summarises its rows with Misra–Gries (1/error counters), the
-    summaries are summed per root, and roots whose estimate reaches
-    (share - error) * N are reported: every root at or above `share` is
-    found, none below `share - error` is, and estimates are at most
-    error * N low. Only the total row count N comes back to the driver.
+    One frequent-items sketch: every task sends at most a few thousand
+    counters. A sketch with room for m counters overstates a count by at most
+    3.5 * N / m, so m follows from `error`; since no count is understated,
+    every root at or above `share` is found and none below `share - error`.
     """
-    counters = int(1 / error)
-    summary = gold.select(F.col("cnpj_base_passivo").alias("key")).mapInPandas(
-        lambda it: misra_gries(it, counters), "key string, n long"
-    )
-    merged = summary.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
-    total = merged.where(F.col("key").isNull()).select("n").first()
-    n_rows = int(total["n"]) if total and total["n"] is not None else 0
-    threshold = (share - error) * n_rows
-    return merged.where(F.col("key").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
-        F.col("key").alias("cnpj_base_passivo"), F.col("n").cast("double").alias("casos_aprox")
+    room = 1 << math.ceil(math.log2(3.5 / error))
+    most = int(1 / (share - error)) + 1
+    # the sketch fills three quarters of its room
+    top = F.expr(f"approx_top_k(cnpj_base_passivo, {most + 1}, {room * 3 // 4})")
+    found = gold.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).select(F.explode("top").alias("t"), "rows")
+    return found.where(F.col("t.item").isNotNull() & (F.col("t.count") >= share * F.col("rows"))).select(
+        F.col("t.item").alias("cnpj_base_passivo"), F.col("t.count").cast("double").alias("casos_aprox")
     )
 
 
@@ -104,11 +76,15 @@ def stratified_case_sample(
 ) -> DataFrame:
     """A reproducible Bernoulli sample: each row kept with probability `fraction`, the same in every state.
 
-    The draw is a seeded 64-bit hash of the row's scrape identity, so it
-    does not depend on partitioning, task order or retries; the same seed
-    and input always give the same sample. Copies of one scrape share
-    their draw.
+    The draw is a seeded 64-bit hash of the row's scrape identity and of its
+    number among the copies of that scrape, so rows are drawn independently
+    and the result does not depend on partitioning, task order or retries.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id])
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-    return gold.where(u < F.lit(fraction)).select("numero_processo", "estado", "assunto_especifico", "finalizado")
+    columns = ("numero_processo", "estado", "assunto_especifico", "finalizado")
+    copies = gold.groupBy(*row_id, *columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    def drawn(number: Column) -> Column:
+        h = F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id], number)
+        return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53) < fraction
+
+    return copies.select(*columns, F.explode(F.filter(F.sequence(F.lit(1), "copies"), drawn)).alias("copy")).drop("copy")

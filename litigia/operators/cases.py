@@ -127,7 +127,11 @@ def drop_undated(cases: DataFrame) -> DataFrame:
     return cases.where(F.col("data_distribuicao_raw").isNotNull())
 
 
+def with_state(cases: DataFrame) -> DataFrame:
+    """Add `estado` from the jurisdiction."""
+    return with_columns_once(cases, {"estado": extract_state("jurisdicao")})
+
+
 def filter_region(cases: DataFrame, states: Sequence[str] = rules.LEGAL_AMAZON_STATES) -> DataFrame:
     """Add `estado` from the jurisdiction and keep the listed states."""
-    with_state = with_columns_once(cases, {"estado": extract_state("jurisdicao")})
-    return with_state.where(F.col("estado").isin(list(states)))
+    return with_state(cases).where(F.col("estado").isin(list(states)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litigia.functions.text import case_key
+from litigia.functions.times import utc_day
 from litigia.operators import cases as C
 from litigia.schemas import RAW_CASES
 
@@ -96,8 +97,13 @@ def case_status_history(raw: DataFrame) -> DataFrame:
     Versions are numbered by extraido_em, then arquivo_origem, then
     linha_planilha, so a late row takes its place by event time.
     """
-    scrapes = with_case_key(raw).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw").distinct()
-    return number_versions(scrapes).select(*HISTORY_COLUMNS)
+    return case_versions(raw).select(*HISTORY_COLUMNS)
+
+
+def case_versions(raw: DataFrame) -> DataFrame:
+    """The status history of raw rows with the lineage of every version."""
+    scrapes = with_case_key(raw).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw")
+    return number_versions(scrapes.distinct())
 
 
 def number_versions(scrapes: DataFrame) -> DataFrame:
@@ -207,7 +213,7 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     closed = C.flag_closed("status_raw")
     flagged = scrapes.select(
         C.extract_state("jurisdicao").alias("estado"),
-        F.trunc(F.to_date("extraido_em"), "month").alias("mes"),
+        F.trunc(utc_day("extraido_em"), "month").alias("mes"),
         closed.alias("_closed"),
         F.lag(closed).over(order).alias("_before"),
     )
@@ -232,8 +238,7 @@ def filing_lag_by_state(bronze: DataFrame) -> DataFrame:
         .groupBy("caso")
         .agg(F.min(scrape).alias("primeira"), F.min(C.parse_filing_date("data_distribuicao_raw")).alias("distribuida"))
     )
-    scraped = F.date_from_unix_date(F.floor(F.unix_micros("primeira.extraido_em") / 86_400_000_000).cast("int"))
-    lag = F.datediff(scraped, F.col("distribuida")).cast("double")
+    lag = F.datediff(utc_day("primeira.extraido_em"), F.col("distribuida")).cast("double")
     return (
         cases.select(F.col("primeira.estado").alias("estado"), lag.alias("dias"))
         .groupBy("estado")

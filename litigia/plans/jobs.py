@@ -405,20 +405,16 @@ def latest_case_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_status_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status history of every case, stored in `out_dir`.
 
-    When the folder already holds a history, the scrapes are merged into it:
-    only the cases they touch are renumbered, their previous current version
-    being closed by the next scrape; merging scrapes already in the history
-    changes nothing. Otherwise the history is built from all scrapes.
+    The scrapes are merged in order of time, half a year at once: only the
+    cases they touch are renumbered, their previous current version being
+    closed by the next scrape. Merging scrapes already in the stored history
+    changes nothing.
     """
     store = LayerStore(spark, out_dir or new_run_dir(spark, "history"))
-    raw = raw_cases(spark, tables_dir)
-    if store.exists("status_history"):
-        history = H.merge_status_history(store.read("status_history"), raw)
-    else:
-        scrapes = H.with_case_key(raw).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw")
-        history = H.number_versions(scrapes.distinct())
-    # the new version is written next to the one it was merged from
-    store.write("status_history", history)
+    for _, scrapes in U.monthly_batches(raw_cases(spark, tables_dir), months=6):
+        stored = store.read("status_history") if store.exists("status_history") else H.case_versions(scrapes.limit(0))
+        # the new version is written next to the one it was merged from
+        store.write("status_history", H.merge_status_history(stored, scrapes), replace_own=True)
     return store.read("status_history").select(*H.HISTORY_COLUMNS)
 
 
@@ -527,10 +523,7 @@ def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     paths = _stream_paths(spark, "stream_medallion")
     companies, establishments = registries(spark, tables_dir)
-    # hash-partitioned by root once, so micro-batches only shuffle their own rows
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    profiles = S.registry_profiles(companies, establishments).repartition(partitions, "cnpj_base").checkpoint()
-    profiles = M.broadcast_if_bounded(profiles, M.PROFILE_BROADCAST_MAX_ROWS)
+    profiles = S.registry_profiles(companies, establishments).checkpoint()
     S.start_medallion(_raw_stream(spark, tables_dir), profiles, paths)
     return S.read_medallion_gold(spark, paths)
 

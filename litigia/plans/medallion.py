@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litigia import rules
+from litigia.functions.text import with_columns_once
 from litigia.operators import cases as C
 from litigia.operators import parties as P
 from litigia.operators import registry as R
@@ -34,20 +35,24 @@ def build_bronze(raw: DataFrame, states=rules.LEGAL_AMAZON_STATES) -> DataFrame:
     return C.filter_region(normalized, states)
 
 
-def parse_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """All silver columns of every bronze row, before the defendant filter.
+def parse_silver(cases: DataFrame, keep: tuple[str, ...] = (), companies_only: bool = False) -> DataFrame:
+    """All silver columns of every row; with `companies_only`, of the rows whose defendant has a CNPJ.
 
-    `keep` names extra bronze columns to carry along (lineage, for example).
-    Party parsing runs in projection stages whose intermediate values
-    (segment arrays, matched company segments, cleaned names) are named
-    columns referenced several times, so the optimizer keeps each one
-    computed once per row instead of inlining it into every use.
+    `keep` names extra input columns to carry along (lineage, for example).
+    The defendant's segments and company are found by a one-row generator:
+    the optimizer can then neither repeat that parse in the filter nor move
+    it below the region filter, and everything else is parsed for the rows
+    kept only. The other parts are projection stages whose intermediate
+    values are used several times and so stay computed once per row.
     """
-    b = C.drop_undated(bronze)
-    stage1 = b.withColumns(
+    segments = P.party_segments("polo_passivo")
+    found = with_columns_once(cases, {"_seg_p": segments})
+    found = with_columns_once(found, {"_m_p": P.company_segment("_seg_p")})
+    if companies_only:
+        found = found.where(F.col("_m_p").isNotNull())
+    stage1 = found.withColumns(
         {
             "_seg_a": P.party_segments("polo_ativo"),
-            "_seg_p": P.party_segments("polo_passivo"),
             "_filed": C.parse_filing_date("data_distribuicao_raw"),
             "_last": C.extract_last_movement("status_raw"),
         },
@@ -55,7 +60,6 @@ def parse_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     stage2 = stage1.withColumns(
         {
             "_m_a": P.company_segment("_seg_a"),
-            "_m_p": P.company_segment("_seg_p"),
             "adv_ativo": P.lawyers_from("_seg_a"),
             "adv_passivo": P.lawyers_from("_seg_p"),
         },
@@ -94,10 +98,8 @@ def parse_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def build_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze to the 19 typed silver columns, keeping cases with a defendant CNPJ."""
-    parsed = parse_silver(bronze, keep)
-    return parsed.where(F.col("empresa_polo_passivo_cnpj").isNotNull()).select(
-        *keep, *[n for n, _ in SILVER_COLUMNS]
-    )
+    parsed = parse_silver(C.drop_undated(bronze), keep, companies_only=True)
+    return parsed.select(*keep, *[n for n, _ in SILVER_COLUMNS])
 
 
 # Largest number of profiles (one small row per litigating root, about 100

@@ -156,8 +156,8 @@ def filter_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_corporate_defendants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows whose defendant side has a CNPJ, with that CNPJ."""
-    parsed = M.parse_silver(_bronze(spark, tables_dir), keep=SCRAPE)
-    return parsed.where(F.col("empresa_polo_passivo_cnpj").isNotNull()).select(*SCRAPE, "empresa_polo_passivo_cnpj")
+    parsed = M.parse_silver(_bronze(spark, tables_dir), keep=SCRAPE, companies_only=True)
+    return parsed.select(*SCRAPE, "empresa_polo_passivo_cnpj")
 
 
 def project_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

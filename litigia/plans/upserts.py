@@ -1,13 +1,16 @@
 """Upserts of scraped case batches into a current table keyed by case number.
 
-The store keeps, per case key, the latest raw scrape seen so far (by
-extraido_em, then arquivo_origem, then linha_planilha) — including scrapes
-that the bronze or silver rules reject, so an older scrape can never come
-back once a newer one was seen. Merging is a max per key, hence
-idempotent and order-insensitive: applying a batch twice, or in pieces,
-changes nothing. Each merge publishes the new table and the list of
-applied batch ids in one atomic swap, so a restart skips exactly the
-batches already committed.
+The store keeps, per case key, the silver columns of the latest scrape seen
+so far (by extraido_em, then arquivo_origem, then linha_planilha). A latest
+scrape that the bronze or silver rules reject is kept too, without a
+defendant id, so an older scrape can never come back once a newer one was
+seen. Merging is a max per key, hence idempotent and order-insensitive:
+applying a batch twice, or in pieces, changes nothing.
+
+A merge stores only the batch's own cases, as one more part of the table;
+after every few merges the parts are joined into one. The list of parts and
+the ids of the applied batches are published in one atomic swap, so a
+restart skips exactly the batches already committed.
 """
 
 from __future__ import annotations
@@ -17,57 +20,90 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litigia import rules
+from litigia.functions.times import utc_day
+from litigia.operators import cases as C
 from litigia.operators import history as H
 from litigia.plans import medallion as M
 from litigia.schemas import RAW_CASES, SILVER_COLUMNS
 from litigia.sources.layers import LayerStore
 
-CURRENT = "current_raw"
+CURRENT = "current_cases"
+#: Parts after which a merge joins them into one.
+MOST_PARTS = 8
+_AGE = ("extraido_em", "arquivo_origem", "linha_planilha")
+
+
+def _newest_of_each(rows: DataFrame) -> DataFrame:
+    """The newest stored row of every case key."""
+    values = [c for c in rows.columns if c not in ("case_key", *_AGE)]
+    newest = rows.groupBy("case_key").agg(F.max(F.struct(*_AGE, F.struct(*values).alias("values"))).alias("r"))
+    return newest.select("case_key", *[f"r.{c}" for c in _AGE], "r.values.*")
+
+
+def latest_as_silver(batch: DataFrame) -> DataFrame:
+    """The latest scrape of every case with its silver columns; rejected ones have no defendant id.
+
+    The parties of a scrape without a filing date or outside the region are
+    not parsed.
+    """
+    latest = H.latest_rows(batch.select(*[f.name for f in RAW_CASES.fields]), count_versions=False)
+    placed = C.with_state(latest.withColumnRenamed("_key", "case_key"))
+    taken = F.col("data_distribuicao_raw").isNotNull() & F.col("estado").isin(list(rules.LEGAL_AMAZON_STATES))
+    sides = {side: F.when(taken, F.col(side)) for side in ("polo_ativo", "polo_passivo")}
+    numbered = placed.withColumns({**sides, "numero_processo": C.normalize_case_number("numero_processo")})
+    return M.parse_silver(numbered, keep=("case_key", *_AGE))
 
 
 class CaseUpsertStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = LayerStore(spark, root)
-        self._applied: set[str] | None = None
 
     def applied_batches(self) -> set[str]:
         """Ids of the batches already merged, as committed with the current table."""
-        if self._applied is None:
-            self._applied = set(self.store.metadata(CURRENT).get("batches", []))
-        return set(self._applied)
+        return set(self.store.metadata(CURRENT).get("batches", []))
 
     def merge(self, batch_rows: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw scrapes; returns False when the batch was already applied."""
         after = self.store.number(CURRENT)
-        applied = self.applied_batches()
+        published = self.store.metadata(CURRENT)
+        applied = published.get("batches", [])
         if batch_id in applied:
             return False
-        columns = [f.name for f in RAW_CASES.fields]
-        incoming = batch_rows.select(*columns)
+        rows, parts = latest_as_silver(batch_rows), []
         if after:
-            incoming = self.store.read(CURRENT, schema=RAW_CASES).select(*columns).unionByName(incoming)
-        latest = H.latest_rows(incoming, count_versions=False).select(*columns)
-        ids = sorted(applied | {batch_id})
-        self.store.write(CURRENT, latest, metadata={"batches": ids}, after=after, replace_own=True)
-        self._applied = set(ids)
+            parts = [*published["parts"], self.store.current_version(CURRENT)]
+        full = len(parts) >= MOST_PARTS - 1
+        if full:
+            rows, parts = _newest_of_each(self._stored().unionByName(rows)), []
+        self.store.write(CURRENT, rows, metadata={"batches": [*applied, batch_id], "parts": parts}, after=after, replace_own=full)
         return True
 
-    def current_silver(self) -> DataFrame:
-        """The stored latest scrape of every case through the bronze and silver rules, with its extraido_em."""
+    def _stored(self) -> DataFrame:
         if not self.store.exists(CURRENT):
             raise FileNotFoundError("no batch has been merged yet")
-        latest = self.store.read(CURRENT)
-        silver = M.build_silver(M.build_bronze(latest), keep=("extraido_em",))
-        return silver.select(*[n for n, _ in SILVER_COLUMNS], "extraido_em")
+        parts = [*self.store.metadata(CURRENT)["parts"], self.store.current_version(CURRENT)]
+        return self.spark.read.parquet(*[f"{self.store.root}/{CURRENT}/{part}" for part in parts])
+
+    def latest(self) -> DataFrame:
+        """The latest scrape of every case, rejected ones included."""
+        return _newest_of_each(self._stored())
+
+    def current_silver(self) -> DataFrame:
+        """The silver row and extraido_em of every case whose latest scrape passes the bronze and silver rules."""
+        return self.latest().where("empresa_polo_passivo_cnpj IS NOT NULL").select(*[n for n, _ in SILVER_COLUMNS], "extraido_em")
+
 
+def monthly_batches(raw: DataFrame, months: int = 1) -> list[tuple[str, DataFrame]]:
+    """Raw rows split by UTC calendar month of extraido_em, in time order; rows without one come first, together.
 
-def monthly_batches(raw: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Raw rows split by UTC calendar month of extraido_em, in time order; rows without one come first, together."""
-    seconds = F.unix_micros("extraido_em")
-    day = F.date_from_unix_date(F.floor(seconds / 86_400_000_000).cast("int"))  # whatever the session's time zone
-    months = sorted(r.m for r in raw.select(F.trunc(day, "month").alias("m")).distinct().collect() if r.m is not None)
-    batches = [(m.strftime("%Y-%m"), raw.where(_within(m, (m + dt.timedelta(days=32)).replace(day=1)))) for m in months]
+    With `months` a batch spans that many of the months that have rows.
+    """
+    found = raw.select(F.trunc(utc_day("extraido_em"), "month").alias("m")).distinct().collect()
+    starts = sorted(r.m for r in found if r.m is not None)
+    spans = [(starts[i], starts[min(i + months, len(starts)) - 1]) for i in range(0, len(starts), months)]
+    batches = [(a.strftime("%Y-%m"), raw.where(_within(a, (b + dt.timedelta(days=32)).replace(day=1)))) for a, b in spans]
     undated = raw.where("extraido_em IS NULL")
     return [("undated", undated), *batches] if undated.limit(1).count() else batches
 

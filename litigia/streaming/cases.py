@@ -7,15 +7,16 @@ loss and without duplicates:
 
 * Row sinks (bronze, the medallion layers) are Parquet file sinks or
   per-batch folders; a re-run batch overwrites its own folder.
-* Aggregating jobs run in update mode and write each micro-batch's changed
-  rows to a folder named by the batch id (overwritten if that batch is
-  replayed). Values only move one way (counts grow, "latest" gets later,
-  "first" gets earlier), so the table's current content is the extreme
-  per key over all batch folders; `read_*` functions compute it.
-
-State stores hold one entry per key (scrape, case, root, day); the
-recommended provider is RocksDB, which keeps large state on local disk of
-each executor and snapshots it to the checkpoint.
+* Aggregating jobs run in update mode and keep a table with one row per key
+  (`KeyedTable`). Values only move one way (counts grow, "latest" gets later,
+  "first" gets earlier), so a key's current row is the extreme of all that
+  were written for it.
+* Daily volumes keep the scrapes themselves, sorted into months, and count
+  again the days that a batch touches, so no row can come too late.
+
+State stores hold one entry per key (scrape, case, root); the recommended
+provider is RocksDB, which keeps large state on local disk of each executor
+and snapshots it to the checkpoint.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from litigia.functions.text import case_key, cnpj_root
+from litigia.functions.times import DAY_MICROS, day_start, utc_day
 from litigia.operators import cases as C
 from litigia.operators import registry as R
 from litigia.plans import medallion as M
 from litigia.schemas import BRONZE, RAW_CASES, SILVER_COLUMNS, enrichment_columns
+from litigia.sources.layers import SharedFiles
+from litigia.streaming.tables import KeyedTable
 
 SCRAPE_KEY = ["arquivo_origem", "linha_planilha"]
 
@@ -68,13 +72,10 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def _batch_writer(path: str):
-    """foreachBatch sink writing each micro-batch to its own folder, replaced if the batch is replayed."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
+def _keep(changes: DataFrame, table: KeyedTable, paths: StreamPaths, available_now: bool, wait: bool) -> StreamingQuery:
+    """Runs an aggregation in update mode into a table with one row per key."""
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(table.write)
+    return _run(_trigger(writer, available_now).start(), wait)
 
 
 # Bronze ------------------------------------------------------------------------------
@@ -120,25 +121,35 @@ def read_bronze_ingest(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # Running counts per state ----------------------------------------------------------------
 
 
+def _state_counts(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("estado").agg(F.max("total").alias("total"))
+
+    return KeyedTable(spark, paths.output, "estado string, total long", merge)
+
+
 def start_cases_by_state(stream: DataFrame, paths: StreamPaths, available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Running count of distinct bronze scrapes per state."""
     counts = bronze_stream(stream).groupBy("estado").agg(F.count(F.lit(1)).alias("total"))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_batch_writer(paths.output))
-    )
-    return _run(_trigger(writer, available_now).start(), wait)
+    return _keep(counts, _state_counts(stream.sparkSession, paths), paths, available_now, wait)
 
 
 def read_cases_by_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    updates = spark.read.schema("estado string, total long").parquet(paths.output)
-    return updates.groupBy("estado").agg(F.max("total").alias("total"))
+    return _state_counts(spark, paths).read()
 
 
 # Latest status per case --------------------------------------------------------------------
 
 
+def _latest_scrapes(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    schema = "numero_processo string, r struct<extraido_em:timestamp,arquivo_origem:string,linha_planilha:long,status_raw:string>"
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("numero_processo").agg(F.max("r").alias("r"))
+
+    return KeyedTable(spark, paths.output, schema, merge)
+
+
 def start_latest_status(stream: DataFrame, paths: StreamPaths, available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Each case's latest scrape (by extraido_em, then arquivo_origem, linha_planilha), late rows included."""
     latest = (
@@ -147,19 +158,11 @@ def start_latest_status(stream: DataFrame, paths: StreamPaths, available_now: bo
         .groupBy("numero_processo")
         .agg(F.max(F.struct("extraido_em", "arquivo_origem", "linha_planilha", "status_raw")).alias("r"))
     )
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_batch_writer(paths.output))
-    )
-    return _run(_trigger(writer, available_now).start(), wait)
+    return _keep(latest, _latest_scrapes(stream.sparkSession, paths), paths, available_now, wait)
 
 
 def read_latest_status(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    schema = "numero_processo string, r struct<extraido_em:timestamp,arquivo_origem:string,linha_planilha:long,status_raw:string>"
-    updates = spark.read.schema(schema).parquet(paths.output)
-    current = updates.groupBy("numero_processo").agg(F.max("r").alias("r"))
-    return current.select(
+    return _latest_scrapes(spark, paths).read().select(
         "numero_processo",
         F.col("r.extraido_em").alias("extraido_em"),
         F.col("r.status_raw").alias("status_raw"),
@@ -169,73 +172,108 @@ def read_latest_status(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # Daily scrape volume by event time ---------------------------------------------------------------
 
+_SCRAPE_DAYS = "arquivo_origem string, linha_planilha long, caso string, dia date, extraido_em timestamp, mes string, batch long"
+_VOLUMES = "dia date, linhas long, casos long, newest long, final boolean"
+
+
+def _volumes_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The volumes as the batch before this one left them."""
+    if batch_id == 0:
+        return spark.createDataFrame([], _VOLUMES)
+    return spark.read.schema(_VOLUMES).parquet(f"{path}/days/batch={batch_id - 1}")
+
 
 def start_scrape_volume(
     stream: DataFrame,
     paths: StreamPaths,
-    lateness: str = "30 days",
+    lateness_days: int = 30,
     available_now: bool = True,
     wait: bool = True,
-) -> list[StreamingQuery]:
-    """Rows and distinct cases per UTC day of extraction, accepting rows up to `lateness` late.
-
-    Two queries share the source: one counts distinct scrapes per day, one
-    distinct case keys per day. Both keep a day (UTC, whatever the session's
-    time zone) open until the watermark has passed its end, and let its state
-    expire then; a day's counts are
-    revised while it is within `lateness` of the newest event and final
-    afterwards.
+) -> StreamingQuery:
+    """Distinct scrapes and cases per UTC day of extraction, late rows included.
+
+    A day is final once an event `lateness_days` past its end has been seen.
+    Each micro-batch stores its scrapes by month, counts again only the days
+    it holds rows of, and publishes the days that have become final, and
+    final days that a still later row corrects (`read_final_volumes`).
+    `read_scrape_volume` gives every day as it stands, open ones included.
+    Rows without a time of extraction belong to no day.
     """
-    rows = (
-        stream.withWatermark("extraido_em", lateness)
-        .dropDuplicates(SCRAPE_KEY + ["extraido_em"])
-        .groupBy(F.window("extraido_em", "1 day"))
-        .agg(F.count(F.lit(1)).alias("linhas"))
-        .select(F.col("window.start").alias("inicio"), F.col("window.end").alias("fim"), "linhas")
-    )
-    keyed = (
-        stream.withWatermark("extraido_em", lateness)
-        .select(F.window("extraido_em", "1 day").alias("window"), case_key("numero_processo").alias("k"))
-        .where(F.col("k").isNotNull())
-        .dropDuplicates(["window", "k"])
-        .groupBy("window")
-        .agg(F.count(F.lit(1)).alias("casos"))
-        .select(F.col("window.start").alias("inicio"), "casos")
-    )
-    queries = []
-    for name, df in (("linhas", rows), ("casos", keyed)):
-        writer = (
-            df.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{paths.checkpoint}/{name}")
-            .foreachBatch(_batch_writer(f"{paths.output}/{name}"))
+    slack = lateness_days * DAY_MICROS
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        dated = batch.where("extraido_em IS NOT NULL").withColumn("dia", utc_day("extraido_em"))
+        scrapes = dated.select(
+            *SCRAPE_KEY, case_key("numero_processo").alias("caso"), "dia", "extraido_em", F.trunc("dia", "month").cast("string").alias("mes")
+        )
+        scrapes.write.mode("overwrite").partitionBy("mes").parquet(f"{paths.output}/scrapes/batch={batch_id}")
+        stored = spark.read.schema(_SCRAPE_DAYS).parquet(f"{paths.output}/scrapes")
+        # one value per calendar day, which lets the scan skip the other months
+        touched = stored.where(F.col("batch") == batch_id).select("mes", "dia").distinct().collect()
+        months, days = {row.mes for row in touched}, {row.dia for row in touched}
+        counted = (
+            stored.where(F.col("mes").isin(months) & F.col("dia").isin(days))
+            .groupBy("dia")
+            .agg(
+                F.count_distinct(*SCRAPE_KEY).alias("linhas"),
+                F.count_distinct("caso").alias("casos"),
+                F.max(F.unix_micros("extraido_em")).alias("newest"),
+            )
         )
-        queries.append(_trigger(writer, available_now).start())
-    for q in queries:
-        _run(q, wait)
-    return queries
+        before = _volumes_before(spark, paths.output, batch_id)
+        now = F.coalesce("now", F.struct("linhas", "casos", "newest"))
+        changed = F.col("now").isNotNull() & ~F.struct("linhas", "casos").eqNullSafe(F.struct("now.linhas", "now.casos"))
+        days_now = (
+            before.join(counted.select("dia", F.struct("linhas", "casos", "newest").alias("now")), "dia", "full")
+            .select("dia", now.alias("now"), F.coalesce("final", F.lit(False)).alias("was_final"), changed.alias("changed"))
+            .checkpoint()
+        )
+        newest = days_now.agg(F.max("now.newest")).first()[0]
+        final = (F.unix_date("dia") + 1) * F.lit(DAY_MICROS) + slack <= F.lit(newest).cast("long")
+        days_now = days_now.select("dia", "now.*", F.coalesce(final, F.lit(False)).alias("final"), "was_final", "changed")
+        published = days_now.where("final AND (changed OR NOT was_final)").select("dia", "linhas", "casos")
+        published.coalesce(1).write.mode("overwrite").parquet(f"{paths.output}/final/batch={batch_id}")
+        volumes = days_now.select("dia", "linhas", "casos", "newest", "final")
+        volumes.coalesce(1).write.mode("overwrite").parquet(f"{paths.output}/days/batch={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
+    return _run(_trigger(writer, available_now).start(), wait)
+
+
+def _as_windows(volumes: DataFrame, *more: str) -> DataFrame:
+    return volumes.select(day_start("dia").alias("inicio"), day_start(F.date_add("dia", 1)).alias("fim"), "linhas", "casos", *more)
 
 
 def read_scrape_volume(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = (
-        spark.read.schema("inicio timestamp, fim timestamp, linhas long")
-        .parquet(f"{paths.output}/linhas")
-        .groupBy("inicio", "fim")
-        .agg(F.max("linhas").alias("linhas"))
-    )
-    cases = (
-        spark.read.schema("inicio timestamp, casos long")
-        .parquet(f"{paths.output}/casos")
-        .groupBy("inicio")
-        .agg(F.max("casos").alias("casos"))
-    )
-    return rows.join(cases, "inicio", "left").select(
-        "inicio", "fim", "linhas", F.coalesce("casos", F.lit(0)).cast("long").alias("casos")
-    )
+    """Every day as it stands now; days still open are provisional."""
+    files = SharedFiles(spark, paths.output)
+    done = [n for n in files.names(f"{paths.output}/days") if "_SUCCESS" in files.names(f"{paths.output}/days/{n}")]
+    newest = max((int(n.removeprefix("batch=")) for n in done), default=-1)
+    return _as_windows(_volumes_before(spark, paths.output, newest + 1))
+
+
+def read_final_volumes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Each day as published when it became final, and once more for every later correction, with the batch."""
+    published = spark.read.schema("dia date, linhas long, casos long, batch long").parquet(f"{paths.output}/final")
+    return _as_windows(published, "batch")
 
 
 # First appearance of each defendant root -----------------------------------------------------------
 
 
+def _first_scrapes(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    schema = (
+        "cnpj_base string, r struct<extraido_em:timestamp,arquivo_origem:string,linha_planilha:long,"
+        "numero_processo:string,estado:string>"
+    )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cnpj_base").agg(F.min("r").alias("r"))
+
+    return KeyedTable(spark, paths.output, schema, merge)
+
+
 def start_new_defendant_alerts(stream: DataFrame, paths: StreamPaths, available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """First scrape (by event time) of each defendant root among rows that silver keeps."""
     silver = M.build_silver(M.build_bronze(stream), keep=("arquivo_origem", "linha_planilha", "extraido_em"))
@@ -244,21 +282,11 @@ def start_new_defendant_alerts(stream: DataFrame, paths: StreamPaths, available_
         .groupBy("cnpj_base")
         .agg(F.min(F.struct("extraido_em", "arquivo_origem", "linha_planilha", "numero_processo", "estado")).alias("r"))
     )
-    writer = (
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_batch_writer(paths.output))
-    )
-    return _run(_trigger(writer, available_now).start(), wait)
+    return _keep(first, _first_scrapes(stream.sparkSession, paths), paths, available_now, wait)
 
 
 def read_new_defendant_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    schema = (
-        "cnpj_base string, r struct<extraido_em:timestamp,arquivo_origem:string,linha_planilha:long,"
-        "numero_processo:string,estado:string>"
-    )
-    first = spark.read.schema(schema).parquet(paths.output).groupBy("cnpj_base").agg(F.min("r").alias("r"))
-    return first.select(
+    return _first_scrapes(spark, paths).read().select(
         "cnpj_base",
         F.col("r.extraido_em").alias("primeira_extracao"),
         F.col("r.numero_processo").alias("numero_processo"),
@@ -281,24 +309,28 @@ def start_medallion(
     paths: StreamPaths,
     available_now: bool = True,
     wait: bool = True,
+    broadcast_max_rows: int = M.PROFILE_BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
     """Bronze, silver and gold written per micro-batch, each scrape once, joined to static registry profiles.
 
-    `profiles` should be materialized (checkpointed or stored) by the caller
-    and broadcast when bounded (see `medallion.broadcast_if_bounded`); each
-    batch joins its new silver rows to it.
+    `profiles` should be materialized (checkpointed or stored) by the caller.
+    Silver is parsed once per batch: gold reads it back as stored, with the
+    profiles of the batch's own roots, broadcast when they are few. Gold runs
+    in the caller's session, where adaptive execution (switched off inside
+    micro-batches) splits a hot root in the join of a batch with many roots.
     """
     lineage = ("arquivo_origem", "linha_planilha")
+    spark = profiles.sparkSession
     bronze = bronze_stream(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{paths.output}/bronze/batch={batch_id}")
-        silver = M.build_silver(batch, keep=lineage)
-        silver.write.mode("overwrite").parquet(f"{paths.output}/silver/batch={batch_id}")
-        gold = M.build_gold(silver, None, None, keep=lineage, profiles=profiles)
-        gold.write.mode("overwrite").parquet(f"{paths.output}/gold/batch={batch_id}")
-        batch.unpersist()
+        folders = {layer: f"{paths.output}/{layer}/batch={batch_id}" for layer in ("bronze", "silver", "gold")}
+        batch.write.mode("overwrite").parquet(folders["bronze"])
+        M.build_silver(spark.read.schema(BRONZE).parquet(folders["bronze"]), keep=lineage).write.mode("overwrite").parquet(folders["silver"])
+        silver = spark.read.parquet(folders["silver"])
+        own = profiles.join(R.litigant_roots(silver), "cnpj_base", "left_semi").checkpoint()
+        own = M.broadcast_if_bounded(own, broadcast_max_rows)
+        M.build_gold(silver, None, None, keep=lineage, profiles=own).write.mode("overwrite").parquet(folders["gold"])
 
     writer = bronze.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     return _run(_trigger(writer, available_now).start(), wait)

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from litigia.operators import approx as X
 from litigia.operators import graph as G
@@ -126,16 +127,21 @@ def test_approx_top_defendants_within_bounds(spark, gold):
         assert abs(est - exact[root]) <= 0.001 * n
 
 
-def test_misra_gries_bound_on_skewed_input():
-    import pandas as pd
+def test_heavy_hitters_of_skewed_rows(spark):
+    # one key holds a third of the rows, a sixth have none, the rest are spread thin
+    keys = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 6 != 1, F.concat(F.lit("k"), F.col("id") % 25_000))
+    rows = spark.range(90_000).select(keys.alias("cnpj_base_passivo"))
+    ((root, count),) = X.approx_top_defendants(rows).collect()
+    assert root == "hot" and 30_000 <= count <= 30_090
+    assert X.approx_top_defendants(rows.limit(0)).count() == 0
 
-    # one key holds a third of the rows, the rest are spread thin
-    keys = ["hot"] * 3000 + [f"k{i % 2500}" for i in range(6000)]
-    batches = [pd.DataFrame({"key": keys[i : i + 1000]}) for i in range(0, len(keys), 1000)]
-    out = next(X.misra_gries(iter(batches), 100))
-    est = dict(zip(out["key"], out["n"]))
-    assert est[None] == len(keys)
-    assert 3000 - len(keys) / 101 <= est["hot"] <= 3000
+
+def test_copies_of_a_scrape_are_drawn_one_by_one(spark):
+    # rows made up for the test: one scrape, copied many times
+    one = F.lit("w").alias("arquivo_origem"), F.lit(2).alias("linha_planilha"), F.lit("1").alias("numero_processo")
+    rest = F.lit("PA").alias("estado"), F.lit("x").alias("assunto_especifico"), F.lit(True).alias("finalizado")
+    rows = spark.range(20_000).select(*one, *rest)
+    assert abs(X.stratified_case_sample(rows).count() - 200) <= 3 * math.sqrt(200) + 1
 
 
 def test_stratified_sample_is_reproducible_and_bounded(spark, data_root):

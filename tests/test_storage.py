@@ -10,8 +10,9 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import functions as F
 
 from litigia.functions.text import capital_text
+from litigia.functions.times import utc_day
 from litigia.operators import registry as R
-from litigia.plans.upserts import CaseUpsertStore, monthly_batches
+from litigia.plans.upserts import MOST_PARTS, CaseUpsertStore, monthly_batches
 from litigia.schemas import RAW_CASES
 from litigia.sources.layers import LayerStore, SharedFiles, VersionConflict, input_fingerprint
 from litigia.sources.tables import read_company_registry
@@ -76,21 +77,30 @@ def case_rows(spark, *rows):
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
-def test_a_row_almost_thirty_days_late_counts_in_both_columns(spark, folder, zone):
+def test_days_are_published_once_final_and_again_when_corrected(spark, folder, zone):
     utc = dt.timezone.utc
     newest = dt.datetime(2024, 3, 31, 12, tzinfo=utc)
-    late = newest - dt.timedelta(days=29, hours=23)
+    late, day = newest - dt.timedelta(days=29, hours=23), dt.timedelta(days=1)
     paths = S.StreamPaths(f"{folder}/out", f"{folder}/progress")
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
+
+    def counts(df):
+        return sorted((str(r.dia), r.linhas, r.casos) for r in df.withColumn("dia", utc_day("inicio")).collect())
+
     try:
-        for i, (number, at) in enumerate([("1", newest), ("2", newest), ("3", late)]):
+        scrapes = [("1", newest), ("2", newest), ("3", late), ("4", late + 2 * day), ("5", newest + 3 * day), ("6", late), (None, late)]
+        for i, (number, at) in enumerate(scrapes):
             case_rows(spark, (number, i, at)).coalesce(1).write.mode("append").parquet(f"{folder}/in")
             S.start_scrape_volume(S.raw_case_stream(spark, f"{folder}/in"), paths)
-        got = {r.inicio.astimezone(utc) if r.inicio.tzinfo else r.inicio: (r.linhas, r.casos) for r in S.read_scrape_volume(spark, paths).collect()}
+            if i == 3:
+                assert counts(S.read_final_volumes(spark, paths)) == []
+        assert counts(S.read_scrape_volume(spark, paths)) == [("2024-03-01", 3, 2), ("2024-03-03", 1, 1), ("2024-03-31", 2, 2), ("2024-04-03", 1, 1)]
+        # the scrape of 3 April closes the days up to 3 March; two later scrapes correct the first of March
+        final = [("2024-03-01", 1, 1), ("2024-03-01", 2, 2), ("2024-03-01", 3, 2), ("2024-03-03", 1, 1)]
+        assert counts(S.read_final_volumes(spark, paths)) == final
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert sorted(got.values()) == [(1, 1), (2, 2)]
 
 
 def test_upserts_keep_undated_rows_and_one_copy(spark, folder):
@@ -101,5 +111,14 @@ def test_upserts_keep_undated_rows_and_one_copy(spark, folder):
     store = CaseUpsertStore(spark, folder)
     for name, rows in batches:
         store.merge(rows, name)
-    assert store.store.read("current_raw").count() == 2
-    assert len([f for f in os.listdir(f"{folder}/current_raw") if f.startswith("v-")]) == 1
+    assert {(r.case_key[-1], r.linha_planilha) for r in store.latest().collect()} == {("1", 1), ("2", 3)}
+
+
+def test_upserts_compact_what_they_stored(spark, folder):
+    utc = dt.timezone.utc
+    store = CaseUpsertStore(spark, folder)
+    for i in range(MOST_PARTS + 3):
+        store.merge(case_rows(spark, (str(i % 3), i, dt.datetime(2024, 1, 1 + i, tzinfo=utc))), f"day {i}")
+    last = MOST_PARTS + 2
+    assert {r.linha_planilha for r in store.latest().collect()} == {last, last - 1, last - 2}
+    assert len([f for f in os.listdir(f"{folder}/current_cases") if f.startswith("v-")]) <= MOST_PARTS

@@ -12,6 +12,7 @@ from litigia.operators import history as H
 from litigia.plans import medallion as M
 from litigia.sources.tables import read_company_registry, read_establishment_registry
 from litigia.streaming import cases as S
+from litigia.streaming.tables import WHOLE_EVERY, KeyedTable
 
 PARTS = 4
 
@@ -80,9 +81,8 @@ def test_latest_status_ignores_late_rows(spark, landing, raw):
     assert_same(S.read_latest_status(spark, paths), [tuple(r) for r in want.collect()])
 
 
-def test_scrape_volume_by_day(spark, landing_in_time_order, data_root):
-    raw = spark.read.schema(S.RAW_CASES).parquet(f"{data_root}/sf0.01/raw_cases.parquet")
-    paths = run_in_two_halves(spark, landing_in_time_order, lambda s, p: S.start_scrape_volume(s, p))
+def test_scrape_volume_by_day_in_any_order(spark, landing, raw):
+    paths = run_in_two_halves(spark, landing, S.start_scrape_volume)
     day = F.date_trunc("day", "extraido_em")
     rows = raw.dropDuplicates(S.SCRAPE_KEY).groupBy(day.alias("inicio")).agg(F.count(F.lit(1)).alias("linhas"))
     keys = (
@@ -97,6 +97,17 @@ def test_scrape_volume_by_day(spark, landing_in_time_order, data_root):
     assert_same(S.read_scrape_volume(spark, paths), [tuple(r) for r in want.collect()])
 
 
+def test_keyed_table_reads_few_folders_and_replays(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "k long, n long", lambda r: r.groupBy("k").agg(F.max("n").alias("n")))
+    assert table.read().count() == 0
+    for batch in [*range(WHOLE_EVERY), WHOLE_EVERY - 1, *range(WHOLE_EVERY, 2 * WHOLE_EVERY + 2)]:
+        table.write(spark.createDataFrame([(batch % 5, batch), (100 + batch, 0)], "k long, n long").coalesce(1), batch)
+    last = 2 * WHOLE_EVERY + 1
+    want = {100 + i: 0 for i in range(last + 1)} | {i % 5: i for i in range(last + 1)}
+    assert dict(map(tuple, table.read().collect())) == want
+    assert len(table._current()) == 3
+
+
 def test_new_defendant_alerts_first_by_event_time(spark, landing, raw):
     paths = run_in_two_halves(spark, landing, S.start_new_defendant_alerts)
     silver = M.build_silver(M.build_bronze(raw), keep=("arquivo_origem", "linha_planilha", "extraido_em"))
