@@ -405,13 +405,13 @@ def latest_case_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_status_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status history of every case, stored in `out_dir`.
 
-    The scrapes are merged in order of time, half a year at once: only the
+    The scrapes are merged in order of time, a year at once: only the
     cases they touch are renumbered, their previous current version being
     closed by the next scrape. Merging scrapes already in the stored history
     changes nothing.
     """
     store = LayerStore(spark, out_dir or new_run_dir(spark, "history"))
-    for _, scrapes in U.monthly_batches(raw_cases(spark, tables_dir), months=6):
+    for _, scrapes in U.monthly_batches(raw_cases(spark, tables_dir), months=12):
         stored = store.read("status_history") if store.exists("status_history") else H.case_versions(scrapes.limit(0))
         # the new version is written next to the one it was merged from
         store.write("status_history", H.merge_status_history(stored, scrapes), replace_own=True)
@@ -544,11 +544,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def merge_case_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raw cases merged month by month into the current case table; returns its silver view."""
+    """Raw cases merged month by month into the current case table, up to six months a commit; returns its silver view."""
     upserts = U.CaseUpsertStore(spark, out_dir or new_run_dir(spark, "upserts"))
     raw = read_raw_cases(spark, table_path(tables_dir, "raw_cases"), min_partitions=1)
-    for batch_id, rows in U.monthly_batches(raw):
-        upserts.merge(rows, batch_id)
+    batches = U.monthly_batches(raw)
+    for first in range(0, len(batches), 6):
+        upserts.merge_all(batches[first : first + 6])
     return upserts.current_silver()
 
 

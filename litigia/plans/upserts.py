@@ -16,6 +16,7 @@ restart skips exactly the batches already committed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,19 +67,24 @@ class CaseUpsertStore:
 
     def merge(self, batch_rows: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw scrapes; returns False when the batch was already applied."""
+        return bool(self.merge_all([(batch_id, batch_rows)]))
+
+    def merge_all(self, batches: list[tuple[str, DataFrame]]) -> list[str]:
+        """Merge several batches in one commit, as a run that catches up does; returns the ids not applied before."""
         after = self.store.number(CURRENT)
         published = self.store.metadata(CURRENT)
         applied = published.get("batches", [])
-        if batch_id in applied:
-            return False
-        rows, parts = latest_as_silver(batch_rows), []
+        pending = dict(batch for batch in batches if batch[0] not in applied)
+        if not pending:
+            return []
+        rows, parts = latest_as_silver(reduce(DataFrame.unionByName, pending.values())), []
         if after:
             parts = [*published["parts"], self.store.current_version(CURRENT)]
         full = len(parts) >= MOST_PARTS - 1
         if full:
             rows, parts = _newest_of_each(self._stored().unionByName(rows)), []
-        self.store.write(CURRENT, rows, metadata={"batches": [*applied, batch_id], "parts": parts}, after=after, replace_own=full)
-        return True
+        self.store.write(CURRENT, rows, metadata={"batches": [*applied, *pending], "parts": parts}, after=after, replace_own=full)
+        return list(pending)
 
     def _stored(self) -> DataFrame:
         if not self.store.exists(CURRENT):

@@ -112,6 +112,10 @@ def test_upserts_keep_undated_rows_and_one_copy(spark, folder):
     for name, rows in batches:
         store.merge(rows, name)
     assert {(r.case_key[-1], r.linha_planilha) for r in store.latest().collect()} == {("1", 1), ("2", 3)}
+    at_once = CaseUpsertStore(spark, f"{folder}/at-once")
+    assert at_once.merge_all(batches[:2]) == ["undated", "2024-01"]
+    assert at_once.merge_all(batches) == ["2024-02"]
+    assert sorted(at_once.latest().collect()) == sorted(store.latest().collect())
 
 
 def test_upserts_compact_what_they_stored(spark, folder):
