@@ -27,8 +27,8 @@ def _crowded(signatures: DataFrame) -> DataFrame:
     )
 
 
-def find_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, keep_id, group_size) for every document; texts are equal when equal without white space.
+def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, `keep` columns, keep_id, group_size) for every row; texts are equal when equal without white space.
 
     One scan takes the length of every text and a hash of its first
     characters. A second scan hashes the full content only of texts that
@@ -38,15 +38,17 @@ def find_copies(docs: DataFrame) -> DataFrame:
     then the one with the smallest doc_id. A null text equals an empty one;
     repeated rows are copies of each other; an empty table gives no rows.
     """
-    text = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), normalized().alias("content"))
+    carried = [F.col(name).alias(f"carried_{name}") for name in keep]
+    text = docs.select("doc_id", *carried, F.length(F.coalesce("text", F.lit(""))).alias("chars"), normalized().alias("content"))
     prefix = F.xxhash64(F.substring("content", 1, PREFIX_CHARS))
-    read = text.select("doc_id", "chars", "content", F.length("content").alias("length"), prefix.alias("prefix"))
+    carried = [f"carried_{name}" for name in keep]
+    read = text.select("doc_id", *carried, "chars", "content", F.length("content").alias("length"), prefix.alias("prefix"))
     crowded = _crowded(read.select("length", "prefix"))
     bit = F.pmod(F.xxhash64("length", "prefix"), F.lit(FILTER_BITS))
     marked = read.withColumn("slot", F.floor(bit / WORD_BITS)).join(F.broadcast(crowded), "slot", "left")
     marked = marked.withColumn("bit", (bit % WORD_BITS).cast("int"))
     shared = F.expr("shiftright(bits, bit) & 1L = 1L")
-    hashed = marked.select("doc_id", "chars", F.when(shared, F.sha2("content", 256)).alias("digest")).checkpoint()
+    hashed = marked.select("doc_id", *carried, "chars", F.when(shared, F.sha2("content", 256)).alias("digest")).checkpoint()
 
     order = F.struct((-F.col("chars")).alias("rank"), F.col("doc_id").alias("id"))
     groups = (
@@ -56,8 +58,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
     )
     # texts without a copy meet the join under keys of their own, not under one null
     key = F.coalesce("digest", F.col("doc_id").cast("string"))
-    return hashed.select("doc_id", key.alias("digest")).join(groups, "digest", "left").select(
-        "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")
+    return hashed.select("doc_id", *carried, key.alias("digest")).join(groups, "digest", "left").select(
+        "doc_id", *[F.col(f"carried_{name}").alias(name) for name in keep],
+        F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")
     )
 
 

@@ -38,7 +38,9 @@ def _feistel(left: Column, right: Column, key: str, add: Callable[[Column, Colum
     """Both halves, each changed in turn by an amount that the key and the other half decide."""
 
     def step(state: Column, number: Column) -> Column:
-        digest = lambda half: F.sha2(F.concat_ws("|", F.lit(key), number, half), 256)
+        def digest(half: Column) -> Column:
+            return F.sha2(F.concat_ws("|", F.lit(key), number, half), 256)
+
         turn = number % 2 == 0
         return F.struct(
             F.when(turn, add(state["left"], digest(state["right"]), 0)).otherwise(state["left"]).alias("left"),

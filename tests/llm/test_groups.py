@@ -59,6 +59,12 @@ def test_exact_copies_equal_brute_force(spark):
     assert exact_copies.find_copies(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_a_result_each(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, " a", "y"), (3, None, None)], "doc_id long, text string, chars string")
+    got = sorted(map(tuple, exact_copies.find_copies(docs, keep=("chars",)).collect()), key=str)
+    assert got == [(1, "x", 2, 3), (1, "x", 2, 3), (2, "y", 2, 3), (3, None, 3, 1)]
+
+
 def test_golay_keys_of_close_words_meet():
     table, rng = golay.correction_table(), np.random.default_rng(2)
     words = rng.integers(0, 1 << 23, 2000)
