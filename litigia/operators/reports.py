@@ -6,6 +6,10 @@ its null order and ends with the group keys, so results are deterministic.
 Aggregations are partial (map-side) before their shuffle, top-k uses
 TakeOrderedAndProject, and top-k per group uses a window whose group
 limit Spark applies before the shuffle.
+
+A report also accepts `case_counts` or `defendant_counts` of gold instead
+of gold itself, if they hold the columns it groups by: many reports then
+share one scan and give the same rows.
 """
 
 from __future__ import annotations
@@ -38,20 +42,47 @@ def filter_private_defendants(gold: DataFrame) -> DataFrame:
     return gold.where(c.isNotNull() & (c != rules.SIZE_PUBLIC))
 
 
-def _count(name: str = "total") -> Column:
-    return F.count(F.lit(1)).alias(name)
+def case_counts(gold: DataFrame) -> DataFrame:
+    """Gold rows (`linhas`), the sum of their durations and how many have one, by everything but the parties."""
+    keys = ("estado", "assunto_especifico", "categoria_passivo", "setor_atuacao_passivo", "ano_distribuicao", "finalizado")
+    days = F.col("tempo_processo_dias").cast("double")
+    return gold.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("linhas"), F.sum(days).alias("soma_dias"), F.count(days).alias("linhas_com_dias")
+    )
+
+
+def defendant_counts(gold: DataFrame) -> DataFrame:
+    """Gold rows (`linhas`) of every private defendant by state and subject."""
+    keys = ("estado", "assunto_especifico", "categoria_passivo", "empresa_polo_passivo_nome", "empresa_polo_passivo_cnpj")
+    return filter_private_defendants(gold).groupBy(*keys).agg(F.count(F.lit(1)).alias("linhas"))
+
+
+def _count(gold: DataFrame, name: str = "total") -> Column:
+    """The number of gold rows in a group, whether `gold` holds them or their counts."""
+    return (F.sum("linhas") if "linhas" in gold.columns else F.count(F.lit(1))).alias(name)
+
+
+def _mean_days(gold: DataFrame) -> Column:
+    if "linhas" in gold.columns:
+        return F.try_divide(F.sum("soma_dias"), F.sum("linhas_com_dias"))
+    return F.avg(F.col("tempo_processo_dias").cast("double"))
+
+
+def _count_closed(gold: DataFrame) -> Column:
+    one = F.col("linhas") if "linhas" in gold.columns else F.lit(1)
+    return F.sum(F.when(F.col("finalizado"), one).otherwise(0)).cast("long")
 
 
 def cases_by_state(gold: DataFrame) -> DataFrame:
     """Gold rows per state, largest first."""
-    return gold.groupBy("estado").agg(_count()).orderBy(F.desc("total"), F.asc_nulls_last("estado"))
+    return gold.groupBy("estado").agg(_count(gold)).orderBy(F.desc("total"), F.asc_nulls_last("estado"))
 
 
 def severity_heatmap(gold: DataFrame) -> DataFrame:
     """Rows per (state, specific subject), labelled with the subject's severity."""
     return (
         gold.groupBy("estado", "assunto_especifico")
-        .agg(_count("qtd_processos"))
+        .agg(_count(gold, "qtd_processos"))
         .withColumn("severidade", classify_severity("assunto_especifico"))
         .orderBy(
             F.desc("qtd_processos"),
@@ -67,7 +98,7 @@ def subject_distribution(gold: DataFrame, limit: int = 20) -> DataFrame:
     The share's denominator is every gold row, taken with a window over the
     grouped rows (at most one row per label) before the limit.
     """
-    grouped = gold.groupBy("assunto_especifico").agg(_count())
+    grouped = gold.groupBy("assunto_especifico").agg(_count(gold))
     everything = Window.partitionBy()
     return (
         grouped.withColumn("percentual", pct("total", F.sum("total").over(everything)))
@@ -82,7 +113,7 @@ def subjects_by_company(gold: DataFrame, limit: int = 50) -> DataFrame:
         filter_private_defendants(gold)
         .where(F.col("empresa_polo_passivo_nome").isNotNull())
         .groupBy("assunto_especifico", "empresa_polo_passivo_nome")
-        .agg(_count())
+        .agg(_count(gold))
         .orderBy(
             F.desc("total"),
             F.asc_nulls_last("assunto_especifico"),
@@ -101,7 +132,7 @@ def top_defendants_by_state(gold: DataFrame, limit: int = 5) -> DataFrame:
         filter_private_defendants(gold)
         .where(F.col("empresa_polo_passivo_cnpj").isNotNull() & F.col("estado").isNotNull())
         .groupBy("estado", "empresa_polo_passivo_nome")
-        .agg(_count())
+        .agg(_count(gold))
     )
     w = Window.partitionBy("estado").orderBy(F.desc("total"), F.asc_nulls_last("empresa_polo_passivo_nome"))
     return (
@@ -116,8 +147,8 @@ def _closed_mean_groups(gold: DataFrame, keys: list[Column], min_rows: int) -> D
     return (
         closed.groupBy(*keys)
         .agg(
-            F.avg(F.col("tempo_processo_dias").cast("double")).alias("tempo_medio_dias"),
-            _count("total_casos"),
+            _mean_days(gold).alias("tempo_medio_dias"),
+            _count(gold, "total_casos"),
         )
         .where(F.col("total_casos") > min_rows)
     )
@@ -162,7 +193,7 @@ def financial_risk_summary(gold: DataFrame) -> DataFrame:
     return (
         gold.where(F.col("assunto_especifico").isin(labels))
         .groupBy("assunto_especifico")
-        .agg(_count("total_processos"))
+        .agg(_count(gold, "total_processos"))
         .withColumn("tipo_risco", classify_financial_risk("assunto_especifico"))
     )
 
@@ -173,7 +204,7 @@ def top_defendants(gold: DataFrame, limit: int = 10) -> DataFrame:
         filter_private_defendants(gold)
         .where(F.col("empresa_polo_passivo_nome").isNotNull())
         .groupBy("empresa_polo_passivo_nome", "empresa_polo_passivo_cnpj")
-        .agg(_count())
+        .agg(_count(gold))
         .orderBy(
             F.desc("total"),
             F.asc_nulls_last("empresa_polo_passivo_nome"),
@@ -188,7 +219,7 @@ def closure_rate_by_state(gold: DataFrame) -> DataFrame:
     return (
         gold.where(F.col("estado").isNotNull())
         .groupBy("estado")
-        .agg(_count("total_processos"), F.count_if("finalizado").cast("long").alias("processos_finalizados"))
+        .agg(_count(gold, "total_processos"), _count_closed(gold).alias("processos_finalizados"))
         .withColumn("percentual_finalizados", pct("processos_finalizados", "total_processos"))
         .orderBy(F.desc_nulls_last("percentual_finalizados"), F.asc_nulls_last("estado"))
     )
@@ -221,7 +252,7 @@ def duration_stats(gold: DataFrame) -> DataFrame:
 
 def cases_by_year(gold: DataFrame) -> DataFrame:
     """Rows per filing year, oldest first, the unknown year as its own group last."""
-    return gold.groupBy("ano_distribuicao").agg(_count()).orderBy(F.asc_nulls_last("ano_distribuicao"))
+    return gold.groupBy("ano_distribuicao").agg(_count(gold)).orderBy(F.asc_nulls_last("ano_distribuicao"))
 
 
 def cases_by_company_size(gold: DataFrame) -> DataFrame:
@@ -229,7 +260,7 @@ def cases_by_company_size(gold: DataFrame) -> DataFrame:
     grouped = (
         gold.where(F.col("categoria_passivo").isNotNull())
         .groupBy(F.col("categoria_passivo").alias("porte"))
-        .agg(_count())
+        .agg(_count(gold))
     )
     return grouped.withColumn("percentual", pct("total", F.sum("total").over(Window.partitionBy()))).orderBy(
         F.desc("total"), F.asc_nulls_last("porte")
@@ -254,7 +285,7 @@ def cases_by_sector(gold: DataFrame, limit: int = 10) -> DataFrame:
     """The `limit` defendant activity sectors with most rows."""
     return (
         gold.groupBy("setor_atuacao_passivo")
-        .agg(_count())
+        .agg(_count(gold))
         .orderBy(F.desc("total"), F.asc_nulls_last("setor_atuacao_passivo"))
         .limit(limit)
     )

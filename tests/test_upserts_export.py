@@ -82,6 +82,16 @@ def test_dashboard_refresh_publishes_every_report(spark, data_root):
     assert summary["duration_stats"] == 1
 
 
+def test_dashboard_reports_equal_those_over_gold(spark, data_root):
+    gold = jobs.gold_frame(spark, f"{data_root}/odd")
+    store = LayerStore(spark, fresh(spark))
+    D.refresh_dashboard(spark, gold, store)
+    for name, report in D.DASHBOARD_REPORTS.items():
+        want = report(gold)
+        assert store.read(name).dtypes == want.dtypes, name  # stored columns are always nullable
+        assert_same(store.read(name), rows(want))
+
+
 def test_layer_store_swaps_versions(spark):
     store = LayerStore(spark, fresh(spark))
     store.write("t", spark.range(3))
