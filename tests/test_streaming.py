@@ -129,6 +129,39 @@ def test_medallion_stream_equals_batch_gold(spark, landing, raw, data_root):
     assert_same(S.read_medallion_gold(spark, paths), [tuple(r) for r in want.collect()])
 
 
+def test_medallion_stream_splits_a_hot_root(spark, data_root):
+    """A defendant in every third row does not land in one task when profiles are too many to broadcast."""
+    tables = f"{data_root}/sf0.01"
+    profiles = S.registry_profiles(read_company_registry(spark, f"{tables}/company_registry.parquet"),
+                                   read_establishment_registry(spark, f"{tables}/establishment_registry.parquet")).checkpoint()
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.schema(S.RAW_CASES).parquet(f"{tables}/raw_cases.parquet")
+    party = M.build_silver(M.build_bronze(raw), keep=("arquivo_origem", "linha_planilha")).select("arquivo_origem", "linha_planilha")
+    hot = raw.join(party, ["arquivo_origem", "linha_planilha"]).select("polo_passivo").first()[0]
+    often = F.when(F.col("linha_planilha") % 3 == 0, hot).otherwise(F.col("polo_passivo"))
+    raw.withColumn("polo_passivo", often).select(*S.RAW_CASES.names).repartition(8).write.mode("append").parquet(landing)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        paths = S.StreamPaths(*(tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2)))
+        S.start_medallion(spark.readStream.schema(S.RAW_CASES).parquet(landing), profiles, paths, broadcast_max_rows=0)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    gold = spark.read.parquet(f"{paths.output}/gold").withColumn("file", F.input_file_name())
+    root = gold.groupBy("cnpj_base_passivo").count().orderBy(F.desc("count")).first()
+    assert root["count"] > gold.count() / 4
+    in_files = [r["count"] for r in gold.where(F.col("cnpj_base_passivo") == root[0]).groupBy("file").count().collect()]
+    assert max(in_files) < root["count"] / 2, in_files
+
+
 def test_bronze_ingest_with_bounded_dedup_state(spark, landing_in_time_order, data_root):
     raw = spark.read.schema(S.RAW_CASES).parquet(f"{data_root}/sf0.01/raw_cases.parquet")
     paths = run_in_two_halves(
