@@ -65,6 +65,15 @@ def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay when one of each group of equal texts stays."""
-    dropped = find_copies(docs).where("doc_id <> keep_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that stay when one of each group of equal texts stays.
+
+    doc_id names one document: a row that is there several times stays once.
+    """
+    found = find_copies(docs)
+    kept = docs.join(found.where("doc_id <> keep_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    stays = found.where("doc_id = keep_id AND group_size > 1")
+    repeated = stays.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)

@@ -70,6 +70,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
 
 
 def take(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as the mix takes it."""
-    taken = mix.where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("copy_numbers"))
-    return docs.join(taken, "doc_id").withColumn("copy_number", F.explode("copy_numbers")).select(*docs.columns)
+    """The rows of `docs`, each as often as the mix takes it; rows that share a doc_id as often as any of them."""
+    copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    taken = copies.select("doc_id", F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("copy")).select("doc_id")
+    return docs.join(taken, "doc_id").select(*docs.columns)

@@ -122,6 +122,6 @@ def group_near_copies(docs: DataFrame, words: int = 3) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3) -> DataFrame:
-    """The documents that stay when the smallest doc_id of each component stays."""
+    """The documents that stay when the smallest doc_id of each component stays; all its rows, if it is repeated."""
     dropped = group_near_copies(docs, words).where("doc_id <> component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
