@@ -69,7 +69,7 @@ class TermFinder:
                 node.word = term
         self.number = {id(node): i for i, node in enumerate(self.nodes)}
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
-        #: First letters after which no term can match.
+        #: First letters after which no term can match, and shorter words that are none.
         self.dead: set[str] = set()
 
     def _step(self, state: frozenset, char: str) -> frozenset:
@@ -89,8 +89,8 @@ class TermFinder:
 
     def find(self, word: str) -> tuple[str, int] | None:
         """(term, edits) for a lower-case word: right spelling before misspelling, then by name; or None."""
-        hits, state = set(), frozenset([(0, 0)])
-        for char in word:
+        hits, state, read = set(), frozenset([(0, 0)]), 0
+        for read, char in enumerate(word, 1):
             steps = self.steps.setdefault(state, {})
             if char not in steps:
                 steps[char] = self._step(state, char)
@@ -102,7 +102,8 @@ class TermFinder:
             node = self.nodes[number]
             ends = [(edits, node.word)] + [(1, child.word) for child in node.children.values() if edits == 0]
             hits.update((e, term) for e, term in ends if term and (e == 0 or len(term) >= FUZZY_LENGTH))
-        if not hits and (not state or len(word) <= DEAD_LENGTH):
+        # a longer word may go on to a term unless the letters remembered rule out all of them
+        if not hits and (len(word) < DEAD_LENGTH or (not state and read <= DEAD_LENGTH)):
             if len(self.dead) >= REMEMBERED:
                 self.dead.clear()
                 self.steps.clear()
