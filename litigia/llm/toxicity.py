@@ -4,8 +4,9 @@ Labelled documents show which words, and which beginnings of words, mark
 toxic texts. They form a trie. A Levenshtein automaton of one edit is run
 against all branches of the trie at once, and its states are kept as they
 appear, so a word costs one step per letter until no term can match. How
-much a hit says depends on the term, on whether it was misspelled, and on
-the words around it: a quoted insult is weaker evidence than a direct one.
+much a hit says depends on the term, on whether it was misspelled, on
+whether the text repeats it, and on the words around it: a quoted insult is
+weaker evidence than a direct one.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ UNSEEN_MISSPELLING = 0.85
 #: Beginnings of words, this long, that a task remembers as harmless, and how many of them.
 DEAD_LENGTH, REMEMBERED = 6, 200_000
 
+#: A term, how many edits away it was found, and whether the text uses it directly more than once.
+Hit = tuple[str, int, bool]
+
 WORD = re.compile(r"[^\W_]+")
 QUOTE_BEFORE = re.compile(r"[\"“„«][^\"“”„«»]*$")
 QUOTE_AFTER = re.compile(r"^[^\"“”„«»]*[\"”“»]")
@@ -110,20 +114,20 @@ class TermFinder:
             self.dead.add(word[:DEAD_LENGTH])
         return min(hits)[::-1] if hits else None
 
-    def hits(self, text: str) -> dict[tuple[str, int], float]:
-        """Each (term, edits) in a text with the weight of its most direct use: 1, or less if only quoted."""
+    def hits(self, text: str) -> dict[Hit, float]:
+        """Each term in a text with the weight of its most direct use: 1, or less if only quoted."""
         text = text.lower()
         dead = self.dead
         words = {word for word in set(WORD.findall(text)) if word[:DEAD_LENGTH] not in dead and self.find(word)}
-        found: dict[tuple[str, int], float] = {}
+        direct: dict[tuple[str, int], int] = {}
         if words:
             for match in WORD.finditer(text):
                 if match.group() in words:
                     hit = self.find(match.group())
                     before, after = text[max(0, match.start() - WINDOW) : match.start()], text[match.end() : match.end() + WINDOW]
                     quoted = (QUOTE_BEFORE.search(before) and QUOTE_AFTER.search(after)) or REPORTED.search(before)
-                    found[hit] = max(found.get(hit, 0.0), QUOTED_SHARE if quoted else 1.0)
-        return found
+                    direct[hit] = direct.get(hit, 0) + (not quoted)
+        return {(*hit, uses > 1): 1.0 if uses else QUOTED_SHARE for hit, uses in direct.items()}
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
@@ -160,9 +164,12 @@ def telling_terms(sample: DataFrame) -> list[str]:
     return sorted(t for t in exact if not any(extends(t, stem) for stem in exact))
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], dict[tuple[str, int], float], float]:
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], dict[Hit, float], float]:
     """Terms, what a hit of each says (0 to 1), and the score of a text without hits.
 
+    One use and several are learned apart: a term that clean texts hold once
+    by chance may still mark those that repeat it.
+
     `labels` holds (doc_id, toxic); rows with other values than 0 and 1 are
     left out. Up to SAMPLE_ROWS of either class are used, chosen by a hash
     of their id. Without labels of both classes nothing is learned.
@@ -175,25 +182,27 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], dict[tuple[str
         finder, totals = TermFinder(terms), {}
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for hit in finder.hits(text) or [("", 0)]:
+                for hit in finder.hits(text) or [("", 0, False)]:
                     totals.setdefault(hit, [0, 0])[label] += 1
-        rows = [(term, edits, good, bad) for (term, edits), (good, bad) in totals.items()]
-        yield pa.RecordBatch.from_pylist([dict(zip(("term", "edits", "good", "bad"), row)) for row in rows], schema)
+        rows = [(*hit, good, bad) for hit, (good, bad) in totals.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
-    schema = pa.schema([("term", pa.string()), ("edits", pa.int64()), ("good", pa.int64()), ("bad", pa.int64())])
-    counted = sample.mapInArrow(count, "term string, edits long, good long, bad long").groupBy("term", "edits")
-    seen = {(r[0], r[1]): (r[2], r[3]) for r in counted.agg(F.sum("good"), F.sum("bad")).collect()}
-    good, bad = seen.pop(("", 0), (0, 0))
+    schema = pa.schema([("term", pa.string()), ("edits", pa.int64()), ("repeated", pa.bool_()), ("good", pa.int64()), ("bad", pa.int64())])
+    counted = sample.mapInArrow(count, "term string, edits long, repeated boolean, good long, bad long").groupBy("term", "edits", "repeated")
+    seen = {(r[0], r[1], r[2]): (r[3], r[4]) for r in counted.agg(F.sum("good"), F.sum("bad")).collect()}
+    good, bad = seen.pop(("", 0, False), (0, 0))
     base = (bad + 0.5) / (good + bad + 1)
     evidence = {}
     for term in terms:
         for edits in (0, 1):
-            good, bad = seen.get((term, edits), (0, 0))
-            evidence[term, edits] = (bad + UNSEEN_MISSPELLING) / (good + bad + 1)
+            says = UNSEEN_MISSPELLING
+            for repeated in (False, True):  # where repetition was never seen, it says what one use says
+                good, bad = seen.get((term, edits, repeated), (0, 0))
+                says = evidence[term, edits, repeated] = (bad + says) / (good + bad + 1)
     return terms, evidence, min(base, 0.5)
 
 
-def score(docs: DataFrame, model: tuple[list[str], dict[tuple[str, int], float], float]) -> DataFrame:
+def score(docs: DataFrame, model: tuple[list[str], dict[Hit, float], float]) -> DataFrame:
     """(doc_id, score, terms) for every whole text; the higher the score (0 to 1), the likelier it is toxic.
 
     Each term found is an independent reason, so the score is the chance
@@ -211,11 +220,11 @@ def score(docs: DataFrame, model: tuple[list[str], dict[tuple[str, int], float],
             scores, found = [], []
             for text in texts:
                 innocent, told = 1 - base, []
-                for (term, edits), weight in sorted(finder.hits(text).items()):
-                    says = evidence[term, edits]
+                for hit, weight in sorted(finder.hits(text).items()):
+                    says = evidence[hit]
                     if says > 0.5:
                         innocent *= 1 - says * weight
-                        told.append(term)
+                        told.append(hit[0])
                 scores.append(1 - innocent)
                 found.append(told)
             return [scores, found]
