@@ -47,18 +47,23 @@ REPORTED = re.compile(r"\b(?:said|says|called|wrote|quoted?|the (?:word|term|ins
 
 @dataclass
 class Node:
-    """A place in the trie. `word` and `stem` name the term that ends here, whole or as a beginning."""
+    """A place in the trie. `word` and `stem` name the term that ends here, whole or as a beginning; `fuzzy` words may be misspelled."""
 
     children: dict[str, Node] = field(default_factory=dict)
     word: str | None = None
     stem: str | None = None
+    fuzzy: bool = False
 
 
 class TermFinder:
     """Finds the lexicon term, at most one edit away, that a word stands for."""
 
     def __init__(self, terms: list[str]):
-        """A term that ends in `*` matches every word that begins with it."""
+        """A term that ends in `*` matches every word that begins with it.
+
+        Whole words that it covers count as that term, and are found misspelled too.
+        """
+        stems = {term[:-1] for term in terms if term.endswith("*")}
         self.nodes = [Node()]
         for term in terms:
             node = self.nodes[0]
@@ -70,7 +75,8 @@ class TermFinder:
             if term.endswith("*"):
                 node.stem = term
             else:
-                node.word = term
+                covered = (term[:n] + "*" for n in range(1, len(term) + 1) if term[:n] in stems)
+                node.word, node.fuzzy = next(covered, term), len(term) >= FUZZY_LENGTH
         self.number = {id(node): i for i, node in enumerate(self.nodes)}
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
         #: First letters after which no term can match, and shorter words that are none.
@@ -104,8 +110,8 @@ class TermFinder:
             hits.update((0, self.nodes[n].stem) for n, edits in state if edits == 0 and self.nodes[n].stem)
         for number, edits in state:
             node = self.nodes[number]
-            ends = [(edits, node.word)] + [(1, child.word) for child in node.children.values() if edits == 0]
-            hits.update((e, term) for e, term in ends if term and (e == 0 or len(term) >= FUZZY_LENGTH))
+            ends = [(edits, node)] + [(1, child) for child in node.children.values() if edits == 0]
+            hits.update((e, end.word) for e, end in ends if end.word and (e == 0 or end.fuzzy))
         # a longer word may go on to a term unless the letters remembered rule out all of them
         if not hits and (len(word) < DEAD_LENGTH or (not state and read <= DEAD_LENGTH)):
             if len(self.dead) >= REMEMBERED:
@@ -159,9 +165,10 @@ def telling_terms(sample: DataFrame) -> list[str]:
     def extends(longer: str, stem: str) -> bool:
         return longer != stem and stem.endswith("*") and longer.startswith(stem[:-1])
 
-    # a beginning that one longer term explains is that term; terms that a beginning covers add nothing
+    # a beginning that one longer term explains is that term; a longer beginning adds nothing to a shorter one, but
+    # whole words do: their misspellings
     exact = {t: n for t, n in found.items() if not any(extends(o, t) and m >= 0.9 * n for o, m in found.items())}
-    return sorted(t for t in exact if not any(extends(t, stem) for stem in exact))
+    return sorted(t for t in exact if not t.endswith("*") or not any(extends(t, stem) for stem in exact))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], dict[Hit, float], float]:
@@ -195,7 +202,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], dict[Hit, floa
     evidence = {}
     for term in terms:
         for edits in (0, 1):
-            says = UNSEEN_MISSPELLING
+            # a misspelling says no more than the right spelling
+            says = min(UNSEEN_MISSPELLING, evidence[term, 0, False]) if edits else UNSEEN_MISSPELLING
             for repeated in (False, True):  # where repetition was never seen, it says what one use says
                 good, bad = seen.get((term, edits, repeated), (0, 0))
                 says = evidence[term, edits, repeated] = (bad + says) / (good + bad + 1)
