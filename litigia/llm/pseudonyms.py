@@ -17,20 +17,29 @@ ROUNDS = 8
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 #: The dates that are permuted, 1900-01-01 to 2099-12-31, are 17 x 4297 days.
 FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1900-01-01", 17, 4297
+#: Permutations after which a date written day first has surely met another day that can only be read so.
+MOST_TURNS = 64
 
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?!-?\d)"
+WRITTEN_DATE = r"(?<![\d./])(?:\d{1,2}\.\d{1,2}\.|\d{1,2}/\d{1,2}/)(?:19|20)\d\d(?![./]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d)"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}(?!\d)|(?<![\d+])\+\d{1,3}[ .-]\d{2,4}[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)"
-CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![.-]?\d)"
+PHONE = "|".join((
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}(?!\d)",
+    r"(?<![\d+])\+\d{1,3}[ .-]\d{2,4}[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?<![\d+])\+[1-9]\d{0,2}[ .-]?\d{7,12}(?!\d)",
+    r"(?<![\d+.-])(?:1[ .-])?(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|\d{3} \d{3} )\d{4}(?![.-]?\d)",
+))
+CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![.-]?\d)"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 SECRET = r"(?<![A-Za-z])(?:password|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9]{12,64}"
-PERSONAL = "|".join((EMAIL, IPV4, DATE, SOCIAL, PHONE, CARD, ACCESS_KEY, SECRET))
+PERSONAL = "|".join((EMAIL, IPV4, DATE, WRITTEN_DATE, SOCIAL, PHONE, CARD, ACCESS_KEY, SECRET))
 #: Texts without any of these signs hold nothing of the kinds above.
 SIGN = r"@|\d\d|password|token|secret|api_key|AKIA"
 #: What a value begins or ends with that its pseudonym keeps: country code, key type, name of a secret; top-level domain.
-KEPT_HEAD = r"^(?:\+\d{1,3}|AKIA|(?:password|token|secret|api_key) ?[=:] ?\"?)"
+COUNTRY = r"\+(?:\d{1,3}(?=[ .(-])|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+KEPT_HEAD = rf"^(?:{COUNTRY}|1(?=[ .-]\d{{3}}([ .-])\d{{3}}\1\d{{4}}$)|AKIA|(?:password|token|secret|api_key) ?[=:] ?\"?)"
 KEPT_TAIL = r"@.*(\.[A-Za-z]+)$"
 
 
@@ -78,13 +87,51 @@ def _permute_number(left: Column, right: Column, sizes: tuple[int, int], key: st
     return _feistel(left.cast("long"), right.cast("long"), key, lambda half, digest, side: (half + _amount(digest, 1, 12)) % sizes[side])
 
 
+def _other_day(day: Column, key: str) -> Column:
+    """A day, counted from the first, as another one of the same two centuries."""
+    pair = _permute_number(F.floor(day / DAY_COLUMNS), day % DAY_COLUMNS, (DAY_ROWS, DAY_COLUMNS), key)
+    return (pair["left"] * DAY_COLUMNS + pair["right"]).cast("int")
+
+
 def permute_date(text: Column, key: str) -> Column:
     """An ISO date as another day of the same two centuries; what is no date stays."""
     first = F.lit(FIRST_DAY).cast("date")
     day = F.datediff(F.try_to_date(text, "yyyy-MM-dd"), first)
-    pair = _permute_number(F.floor(day / DAY_COLUMNS), day % DAY_COLUMNS, (DAY_ROWS, DAY_COLUMNS), key)
-    other = F.date_add(first, (pair["left"] * DAY_COLUMNS + pair["right"]).cast("int"))
-    return F.when(day.isNotNull(), F.date_format(other, "yyyy-MM-dd")).otherwise(text)
+    return F.when(day.isNotNull(), F.date_format(F.date_add(first, _other_day(day, key)), "yyyy-MM-dd")).otherwise(text)
+
+
+def permute_written_date(text: Column, key: str) -> Column:
+    """A date like 14.03.1985, 03/14/1985 or 14/03/1985 as another one in the same order; what is no date stays.
+
+    With slashes the month is read first where that gives a date. A date
+    that can only be read day first gets another such date, so that no two
+    dates share a pseudonym. Equal days get equal ones in every format.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    parts = F.transform(F.split(text, "[./]"), lambda part: F.lpad(part, 2, "0"))
+    year, dotted, padded = F.substring(text, -4, 4), F.contains(text, F.lit(".")), F.length(text) == 10
+
+    def day_of(month: Column, day: Column) -> Column:
+        return F.datediff(F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd"), first)
+
+    def written(day: Column, order: tuple[str, str], sign: str) -> Column:
+        date = F.date_add(first, day)
+        long, short = (sign.join((*(part * n for part in order), "yyyy")) for n in (2, 1))
+        return F.when(padded, F.date_format(date, long)).otherwise(F.date_format(date, short))
+
+    def turn(state: Column, _: Column) -> Column:
+        done = state["moved"] & (F.dayofmonth(F.date_add(first, state["day"])) > 12)
+        return F.when(done, state).otherwise(F.struct(_other_day(state["day"], key).alias("day"), F.lit(True).alias("moved")))
+
+    day_first, month_first = day_of(parts[1], parts[0]), day_of(parts[0], parts[1])
+    start = F.struct(day_first.alias("day"), F.lit(False).alias("moved"))
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_TURNS)), start, turn)["day"]
+    return (
+        F.when(dotted & day_first.isNotNull(), written(_other_day(day_first, key), ("d", "M"), "."))
+        .when(~dotted & month_first.isNotNull(), written(_other_day(month_first, key), ("M", "d"), "/"))
+        .when(~dotted & day_first.isNotNull(), written(walked, ("d", "M"), "/"))
+        .otherwise(text)
+    )
 
 
 def permute_address(text: Column, key: str) -> Column:
@@ -115,6 +162,7 @@ def pseudonym(value: Column, key: str) -> Column:
     inner = F.substring(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
     return (
         F.when(value.rlike(f"^(?:{DATE})$"), permute_date(value, key))
+        .when(value.rlike(f"^(?:{WRITTEN_DATE})$"), permute_written_date(value, key))
         .when(value.rlike(f"^(?:{IPV4})$"), permute_address(value, key))
         .when(value.rlike(f"^(?:{CARD})$"), permute_card(value, key))
         .otherwise(F.concat(head, permute_text(inner, key), tail))
@@ -124,8 +172,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """(doc_id, text, n_replaced) of every document, with pseudonyms in place of personal data.
 
-    Found are e-mail and IPv4 addresses, ISO dates, social-security, phone
-    and card numbers, access keys and assigned secrets. Everything between
+    Found are e-mail and IPv4 addresses, dates, social-security, phone and
+    card numbers, access keys and assigned secrets. Everything between
     them, and whatever fails its check, stays as it is, so a document
     without personal data keeps its text. Null texts stay null; repeated
     rows get the same text.
