@@ -36,7 +36,7 @@ ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 SECRET = r"(?<![A-Za-z])(?:password|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9]{12,64}"
 PERSONAL = "|".join((EMAIL, IPV4, DATE, WRITTEN_DATE, SOCIAL, PHONE, CARD, ACCESS_KEY, SECRET))
 #: Texts without any of these signs hold nothing of the kinds above.
-SIGN = r"@|\d\d|password|token|secret|api_key|AKIA"
+SIGN = r"@|\d\d|\d\.\d|password|token|secret|api_key|AKIA"
 #: What a value begins or ends with that its pseudonym keeps: country code, key type, name of a secret; top-level domain.
 COUNTRY = r"\+(?:\d{1,3}(?=[ .(-])|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 KEPT_HEAD = rf"^(?:{COUNTRY}|1(?=[ .-]\d{{3}}([ .-])\d{{3}}\1\d{{4}}$)|AKIA|(?:password|token|secret|api_key) ?[=:] ?\"?)"
