@@ -17,7 +17,7 @@ from litigia.session import ensure_checkpoint_dir, new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language."""
+    """Drops documents without a recognisable language; if none is labelled, only those without a letter."""
     return languages.keep_known_languages(docs, languages.learn(docs))
 
 

@@ -143,6 +143,8 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """The documents without those whose language is unknown."""
+    """The documents without those whose language is unknown; where no language was learned, all that hold a letter."""
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     unknown = predict(docs, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)

@@ -63,5 +63,12 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, texts):
     assert Counter(r.doc_id for r in stored_run.select("doc_id").collect()) == ids[4]
 
 
+def test_unlabelled_documents_stay(spark, texts):
+    rows = [row(i, texts[i], lang=None) for i in range(5)] + [row(i, text, lang=None) for i, text in NO_LETTERS] + [row(6, "日本", lang=None)]
+    folder = stored(spark, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, folder).collect()} == {0, 1, 2, 3, 4, 6}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert corpus_pipeline.run(spark, stored(spark, [])).count() == 0
