@@ -35,7 +35,8 @@ def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     share both with another; it knows them by a bit filter of fixed size
     that every task can hold, so no text is shuffled. A wrong bit only costs
     a needless hash. Of equal texts the one with the most characters stays,
-    then the one with the smallest doc_id. A null text equals an empty one;
+    then the one with the smallest doc_id; one without doc_id only if none
+    has any. A null text equals an empty one;
     repeated rows are copies of each other; an empty table gives no rows.
     """
     carried = [F.col(name).alias(f"carried_{name}") for name in keep]
@@ -50,7 +51,7 @@ def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     shared = F.expr("shiftright(bits, bit) & 1L = 1L")
     hashed = marked.select("doc_id", *carried, "chars", F.when(shared, F.sha2("content", 256)).alias("digest")).checkpoint()
 
-    order = F.struct((-F.col("chars")).alias("rank"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), (-F.col("chars")).alias("rank"), F.col("doc_id").alias("id"))
     groups = (
         hashed.where("digest IS NOT NULL").groupBy("digest")
         .agg(F.min(order)["id"].alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
@@ -64,11 +65,24 @@ def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _unnamed_texts(docs: DataFrame) -> DataFrame:
+    """Of the rows without doc_id, one of each text that no row with a doc_id has."""
+    digest = F.sha2(normalized(), 256).alias("digest")
+    rows = docs.where("doc_id IS NULL").select(digest, F.struct(*docs.columns).alias("row"))
+    longest = F.max_by("row", F.struct(F.length("row.text"), F.col("row.text")))
+    single = rows.groupBy("digest").agg(F.coalesce(longest, F.first("row")).alias("row"))
+    named = docs.where("doc_id IS NOT NULL").select(digest).distinct()
+    return single.join(named, "digest", "left_anti").select("row.*")
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay when one of each group of equal texts stays.
 
     doc_id names one document: a row that is there several times stays once.
+    Rows without doc_id are told apart by their texts.
     """
+    if not docs.where("doc_id IS NULL").isEmpty():
+        return drop_copies(docs.where("doc_id IS NOT NULL")).unionByName(_unnamed_texts(docs))
     found = find_copies(docs)
     kept = docs.join(found.where("doc_id <> keep_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
     stays = found.where("doc_id = keep_id AND group_size > 1")

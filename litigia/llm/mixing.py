@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litigia.llm.ranks import with_position
@@ -10,6 +10,11 @@ from litigia.llm.ranks import with_position
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _text_key() -> Column:
+    """What tells rows without doc_id apart: a digest of source and text; null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.sha2(F.concat_ws("|", "source", "text"), 256)).alias("text_key")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     """(source, source_size, target, source_start) for a stored table of (source, size, position).
 
@@ -42,9 +47,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 17) -> DataFrame:
-    """How often the mix takes each document: (doc_id, source, size, source_size, target, copies).
+    """How often the mix takes each document: (doc_id, text_key, source, size, source_size, target, copies).
 
-    `size` counts the words of the whole text. Every document of a source
+    `size` counts the words of the whole text; `text_key` stands in for a
+    missing doc_id. Every document of a source
     is expected target / source_size times; these expectations are summed
     along the source, from long to short documents, one random offset is
     added, and a document is taken once for every integer that its part of
@@ -56,8 +62,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     count each.
     """
     sizes = with_position(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        F.col("source").asc_nulls_last(), F.desc("size"), F.xxhash64("doc_id"), "doc_id",
+        docs.select("doc_id", _text_key(), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+        F.col("source").asc_nulls_last(), F.desc("size"), F.xxhash64("doc_id"), "doc_id", "text_key",
     )
     sources = source_targets(sizes, weights, most)
     unit = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
@@ -66,11 +72,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     after = (F.col("position") - F.col("source_start") + 1) * rate + unit
     copies = F.least(F.floor(after) - F.floor(before), F.lit(most)).cast("long")
     mixed = sizes.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return mixed.select("doc_id", "text_key", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def take(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as the mix takes it; rows that share a doc_id as often as any of them."""
-    copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    taken = copies.select("doc_id", F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("copy")).select("doc_id")
-    return docs.join(taken, "doc_id").select(*docs.columns)
+    """The rows of `docs`, each as often as the mix takes it; rows that share a doc_id as often as any of them.
+
+    Rows without doc_id count as one if source and text are equal.
+    """
+
+    def repeated(key: str) -> DataFrame:
+        copies = mix.where(F.col(key).isNotNull() & (F.col("copies") > 0)).groupBy(key).agg(F.max("copies").cast("int").alias("copies"))
+        return copies.select(key, F.explode(F.array_repeat(key, F.col("copies"))).alias("copy")).select(key)
+
+    named = docs.join(repeated("doc_id"), "doc_id").select(*docs.columns)
+    unnamed = docs.where("doc_id IS NULL")
+    if unnamed.isEmpty():
+        return named
+    rows = unnamed.select(_text_key(), F.struct(*docs.columns).alias("row"))
+    return named.unionByName(rows.join(repeated("text_key"), "text_key").select("row.*"))

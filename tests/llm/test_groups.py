@@ -65,6 +65,21 @@ def test_repeated_rows_keep_a_result_each(spark):
     assert got == [(1, "x", 2, 3), (1, "x", 2, 3), (2, "y", 2, 3), (3, None, 3, 1)]
 
 
+def test_rows_without_an_id_are_told_apart_by_text(spark):
+    rows = [(None, "a  b", "x"), (1, "a b", "x"), (2, "ab", "x"), (None, "only here", "x"), (None, "only  here", "x"), (None, None, "x"), (3, "c", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = exact_copies.drop_copies(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[1], rows[4], rows[5], rows[6]])
+    assert {r.keep_id for r in exact_copies.find_copies(docs).where("group_size = 3").collect()} == {1}
+
+    texts = [(None if i % 2 else i, f"text {i}", "b" if i % 3 else "a") for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs)
+    taken = Counter(r.source for r in mixing.take(docs, mix).where("doc_id IS NULL").collect())
+    assert taken == Counter({r.source: r.n for r in mix.where("doc_id IS NULL").groupBy("source").agg(F.sum("copies").alias("n")).collect()})
+    assert min(taken["a"], taken["b"]) > 0
+
+
 def test_golay_keys_of_close_words_meet():
     table, rng = golay.correction_table(), np.random.default_rng(2)
     words = rng.integers(0, 1 << 23, 2000)
