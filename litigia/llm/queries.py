@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litigia.llm import byte_pairs, exact_copies, languages, mixing, near_copies, pseudonyms, token_counts, toxicity, vectors
+from litigia.llm import byte_pairs, credentials, exact_copies, filter_audit, languages, mixing, near_copies, pseudonyms
+from litigia.llm import token_counts, toxicity, vectors
 from litigia.session import ensure_checkpoint_dir
 
 #: The longest text, in tokens, that a training context takes.
@@ -97,3 +98,20 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings within each label."""
     return vectors.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in every order."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets: how many of each pattern, a digest of their places, and all spans."""
+    found = credentials.scan(_table(spark, tables_dir, "documents"))
+    matched = F.filter("secrets", lambda s: s["kind"].isin(*credentials.PATTERN_KINDS))
+    counts = [F.expr(f"cast(size(filter(secrets, s -> s.kind = '{kind}')) AS bigint) AS n_{kind}") for kind in credentials.PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(matched), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
