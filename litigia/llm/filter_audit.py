@@ -8,12 +8,12 @@ replayed on these few counts, as folds within Spark SQL.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: The filters in the order of their bits in a set of failures.
 FILTERS = "ABCDE"
 COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost")
@@ -25,19 +25,19 @@ def text_failures(text: Column) -> Column:
     A: fewer than 50 words. B: under 65% of its words are distinct. C: over
     5% of its characters are ASCII capitals. D: it holds any of `#$%&*|`.
     """
-    words = F.array_remove(F.split(text, WHITE_SPACE, -1), "")
-
-    def judge(words: Column) -> Column:
-        failed = (
-            F.size(words) < 50,
-            F.size(F.array_distinct(words)) * F.lit(100).cast("long") < F.size(words) * F.lit(65).cast("long"),
-            F.regexp_count(text, F.lit("[A-Z]")) * F.lit(100).cast("long") > F.length(text) * F.lit(5).cast("long"),
-            text.rlike("[#$%&*|]"),
-        )
+    # splitting at one plain sign needs no pattern
+    spaced = reduce(lambda t, sign: F.replace(t, F.lit(sign), F.lit(" ")), "\t\n\v\f\r", text)
+    words = F.array_remove(F.split(spaced, " ", -1), "")
+    signs = F.regexp_replace(text, "[^A-Z#$%&*|]+", "")
+
+    def judge(read: Column) -> Column:
+        words, signs = F.size(read["words"]).cast("long"), F.length(read["signs"])
+        capitals = F.length(F.regexp_replace(read["signs"], "[^A-Z]+", "")).cast("long")
+        failed = (words < 50, F.size(F.array_distinct(read["words"])).cast("long") * 100 < words * 65, capitals * 100 > F.length(text).cast("long") * 5, signs > capitals)
         return sum((F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(failed)), F.lit(0))
 
-    # a list of one, so that the words are split once
-    return F.transform(F.array(words), judge)[0]
+    # a list of one, so that a text is read once
+    return F.transform(F.array(F.struct(words.alias("words"), signs.alias("signs"))), judge)[0]
 
 
 def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
