@@ -6,6 +6,7 @@ generation and never raise on dirty input under ANSI mode.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -16,6 +17,16 @@ from pyspark.sql import functions as F
 UNICODE_FLAGS = "(?Ud)"
 
 
+def _accented() -> dict[str, str]:
+    """Latin letters with accents or cedillas and the ASCII letters under them."""
+    letters = map(chr, (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)))
+    parts = {letter: unicodedata.normalize("NFD", letter) for letter in letters}
+    return {letter: part[0] for letter, part in parts.items() if len(part) > 1 and part[0].isascii()}
+
+
+ACCENTED = _accented()
+
+
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -25,6 +36,16 @@ def strip(c: Column | str) -> Column:
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
 
 
+def without_accents(c: Column | str) -> Column:
+    """Latin letters without their accents, whether written in one sign or with a combining one."""
+    return F.translate(F.regexp_replace(col(c), r"\p{M}", ""), "".join(ACCENTED), "".join(ACCENTED.values()))
+
+
+def compact(c: Column | str) -> Column:
+    """A text for comparing names: upper case, without accents and any white space."""
+    return F.upper(without_accents(F.regexp_replace(col(c), r"(?U)\s+", "")))
+
+
 def digits(c: Column | str) -> Column:
     """Keep only the ASCII digits of a text."""
     return F.regexp_replace(col(c), "[^0-9]", "")

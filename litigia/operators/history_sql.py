@@ -5,7 +5,7 @@ from __future__ import annotations
 from litigia import rules
 from litigia.plans.medallion_sql import STATE_SQL_EXPR, with_layers
 
-_KEY = (
+CASE_KEY_SQL_EXPR = (
     "(CASE WHEN regexp_replace(numero_processo, '[^0-9]', '', 'g') = '' THEN NULL "
     "WHEN length(regexp_replace(numero_processo, '[^0-9]', '', 'g')) >= 20 "
     "THEN regexp_replace(numero_processo, '[^0-9]', '', 'g') "
@@ -29,27 +29,27 @@ CASE_TIMELINE_SQL = with_layers(
 )
 
 DUPLICATE_CASE_NUMBERS_SQL = (
-    f"SELECT {_KEY} AS numero_processo, count(*) AS linhas, "
+    f"SELECT {CASE_KEY_SQL_EXPR} AS numero_processo, count(*) AS linhas, "
     "count(DISTINCT (arquivo_origem, linha_planilha)) AS linhas_distintas, count(DISTINCT numero_processo) AS grafias, "
     "min(extraido_em) AS primeira_extracao, max(extraido_em) AS ultima_extracao FROM raw_cases "
-    f"WHERE {_KEY} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"
+    f"WHERE {CASE_KEY_SQL_EXPR} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"
 )
 
-_LATEST = (
-    f"SELECT *, {_KEY} AS _key, count(DISTINCT (arquivo_origem, linha_planilha)) OVER (PARTITION BY {_KEY}) AS versoes "
-    f"FROM raw_cases WHERE {_KEY} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {_KEY} "
+LATEST_ROWS_SQL = (
+    f"SELECT *, {CASE_KEY_SQL_EXPR} AS _key, count(DISTINCT (arquivo_origem, linha_planilha)) OVER (PARTITION BY {CASE_KEY_SQL_EXPR}) AS versoes "
+    f"FROM raw_cases WHERE {CASE_KEY_SQL_EXPR} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {CASE_KEY_SQL_EXPR} "
     "ORDER BY extraido_em DESC, arquivo_origem DESC, linha_planilha DESC) = 1"
 )
 
 LATEST_CASE_SNAPSHOT_SQL = (
-    f"SELECT _key AS numero_processo, extraido_em, arquivo_origem, linha_planilha, status_raw, versoes FROM ({_LATEST})"
+    f"SELECT _key AS numero_processo, extraido_em, arquivo_origem, linha_planilha, status_raw, versoes FROM ({LATEST_ROWS_SQL})"
 )
 
 CASE_STATUS_HISTORY_SQL = (
     "SELECT _key AS numero_processo, row_number() OVER w AS versao, status_raw, extraido_em AS valido_de, "
     "lead(extraido_em) OVER w AS valido_ate, lead(extraido_em) OVER w IS NULL AS atual FROM ("
-    f"SELECT DISTINCT {_KEY} AS _key, arquivo_origem, linha_planilha, extraido_em, status_raw FROM raw_cases "
-    f"WHERE {_KEY} IS NOT NULL) WINDOW w AS (PARTITION BY _key ORDER BY extraido_em, arquivo_origem, linha_planilha)"
+    f"SELECT DISTINCT {CASE_KEY_SQL_EXPR} AS _key, arquivo_origem, linha_planilha, extraido_em, status_raw FROM raw_cases "
+    f"WHERE {CASE_KEY_SQL_EXPR} IS NOT NULL) WINDOW w AS (PARTITION BY _key ORDER BY extraido_em, arquivo_origem, linha_planilha)"
 )
 
 STALE_OPEN_CASES_SQL = with_layers(
@@ -58,7 +58,7 @@ STALE_OPEN_CASES_SQL = with_layers(
     "WHERE empresa_polo_passivo_cnpj IS NOT NULL AND NOT finalizado AND _last IS NOT NULL "
     "AND date_diff('day', _last, DATE '2025-01-01') > 365",
     source="latest_raw",
-    prelude=f"latest_raw AS (SELECT * EXCLUDE (_key, versoes) FROM ({_LATEST}))",
+    prelude=f"latest_raw AS (SELECT * EXCLUDE (_key, versoes) FROM ({LATEST_ROWS_SQL}))",
 )
 
 UNMATCHED_LITIGANT_ROOTS_SQL = with_layers(
@@ -103,12 +103,12 @@ MERGE_CASE_UPDATES_SQL = with_layers(
     "empresa_polo_passivo_cnpj, adv_passivo, ano_distribuicao, ano_ultima_movimentacao, tempo_processo_dias, "
     "finalizado, extraido_em FROM silver_parsed WHERE empresa_polo_passivo_cnpj IS NOT NULL",
     source="latest_raw",
-    prelude=f"latest_raw AS (SELECT * EXCLUDE (_key, versoes) FROM ({_LATEST}))",
+    prelude=f"latest_raw AS (SELECT * EXCLUDE (_key, versoes) FROM ({LATEST_ROWS_SQL}))",
 )
 
 STATUS_TRANSITIONS_SQL = (
-    f"WITH s AS (SELECT DISTINCT {_KEY} AS _key, arquivo_origem, linha_planilha, extraido_em, status_raw, jurisdicao "
-    f"FROM raw_cases WHERE {_KEY} IS NOT NULL), "
+    f"WITH s AS (SELECT DISTINCT {CASE_KEY_SQL_EXPR} AS _key, arquivo_origem, linha_planilha, extraido_em, status_raw, jurisdicao "
+    f"FROM raw_cases WHERE {CASE_KEY_SQL_EXPR} IS NOT NULL), "
     "f AS (SELECT *, coalesce(contains(upper(status_raw), 'BAIXADO') OR contains(upper(status_raw), 'ARQUIVADO'), false) "
     f"AS closed, {STATE_SQL_EXPR} AS estado FROM s), "
     "g AS (SELECT *, lag(closed) OVER (PARTITION BY _key ORDER BY extraido_em, arquivo_origem, linha_planilha) AS before "
@@ -121,5 +121,5 @@ FILING_LAG_BY_STATE_SQL = with_layers(
     "SELECT estado, count(*) AS casos, count(dias) AS n, quantile_cont(dias, 0.5) AS mediana_dias, "
     "quantile_cont(dias, 0.9) AS p90_dias FROM (SELECT first(estado ORDER BY extraido_em, arquivo_origem, linha_planilha) "
     "AS estado, date_diff('day', min(_filed), CAST(min(extraido_em) AS DATE)) AS dias "
-    f"FROM (SELECT *, {_KEY} AS _key FROM silver_parsed) WHERE _key IS NOT NULL GROUP BY _key) GROUP BY estado"
+    f"FROM (SELECT *, {CASE_KEY_SQL_EXPR} AS _key FROM silver_parsed) WHERE _key IS NOT NULL GROUP BY _key) GROUP BY estado"
 )

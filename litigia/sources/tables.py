@@ -6,12 +6,16 @@ and filter pushdown reach the files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litigia.functions.text import capital_text, code_text
 from litigia.schemas import COMPANY_REGISTRY_COLUMNS, ESTABLISHMENT_COLUMNS, RAW_CASES
 
+ESTABLISHMENT_STATUS_COLUMNS = ("cnpj_basico", "cnpj_ordem", "situacao_cadastral")
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
@@ -41,10 +45,10 @@ def read_company_registry(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[(capital_text if c == "capital_social" else code_text)(c).alias(c) for c in COMPANY_REGISTRY_COLUMNS])
 
 
-def read_establishment_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The establishment registry columns the enrichment uses, as text."""
+def read_establishment_registry(spark: SparkSession, path: str, columns: Sequence[str] = ESTABLISHMENT_COLUMNS) -> DataFrame:
+    """Columns of the establishment registry as text; by default those the enrichment uses."""
     df = spark.read.parquet(path)
-    return df.select(*[code_text(c).alias(c) for c in ESTABLISHMENT_COLUMNS])
+    return df.select(*[code_text(c).alias(c) for c in columns])
 
 
 def scan_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
