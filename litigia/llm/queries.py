@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litigia.llm import byte_pairs, credentials, exact_copies, filter_audit, languages, mixing, near_copies, pseudonyms
+from litigia.llm import byte_pairs, credentials, exact_copies, filter_audit, languages, mixing, near_copies
 from litigia.llm import token_counts, toxicity, vectors
 from litigia.session import ensure_checkpoint_dir
 
@@ -60,12 +60,6 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
-def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with pseudonyms for personal data, keyed by LITIGIA_PSEUDONYM_KEY."""
-    key = os.environ.get("LITIGIA_PSEUDONYM_KEY", "demonstration key")
-    return pseudonyms.pseudonymize(_table(spark, tables_dir, "documents"), key)
-
-
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, tables_dir, "documents")
