@@ -8,7 +8,7 @@ outweighs a penalty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +111,8 @@ def proportions(buckets: np.ndarray, log_likelihood: np.ndarray) -> dict[int, fl
     return dict(sorted(zip(chosen, shares.tolist()), key=lambda x: (-x[1], x[0])))
 
 
-def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """(doc_id, lang_pred, score, languages) for every whole text.
+def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """(`keep` columns, lang_pred, score, languages) for every whole text.
 
     `languages` maps each language found to its share; `lang_pred` is the
     one with the largest share and `score` that share. Texts that are null
@@ -139,12 +139,24 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
 
         return run
 
-    return map_texts(docs, ["doc_id"], "lang_pred string, score double, languages map<string,double>", start)
+    return map_texts(docs, keep, "lang_pred string, score double, languages map<string,double>", start)
 
 
-def keep_known_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """The documents without those whose language is unknown; where no language was learned, all that hold a letter."""
+def keep_languages(
+    docs: DataFrame, model: tuple[list[str], np.ndarray], wanted: Collection[str] | None = None, least_share: float = 0.5
+) -> DataFrame:
+    """The documents written mainly in one of the wanted languages, with `lang` filled in where it is missing.
+
+    A document stays if its main language is wanted (by default: any learned
+    one) and makes up at least `least_share` of its text. Documents without
+    a letter go. Where no language was learned, all others stay as they are.
+    """
     if not model[0]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    unknown = predict(docs, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
+    # whole rows go along with the prediction, so no text is shuffled
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = predict(rows, model, keep=("row",)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share))
+    if wanted is not None:
+        found = found.where(F.col("lang_pred").isin(*wanted))
+    filled = {"lang": F.coalesce("row.lang", "lang_pred")}
+    return found.select(*[filled.get(name, F.col("row")[name]).alias(name) for name in docs.columns])

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from litigia.llm.batches import map_texts
 
-#: Labelled documents of either class that the classifier is fitted on, at most, and terms that it keeps.
-SAMPLE_ROWS, MOST_TERMS = 6000, 2000
+#: Labelled documents of either class that the classifier is fitted on, at most.
+SAMPLE_ROWS = 6000
 #: A term marks toxic texts if it is this many times as common there, and chance would hardly bring forth one such term.
 LEAST_RATIO, CHANCE = 20.0, 1e-8
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -150,7 +150,7 @@ def telling_terms(sample: DataFrame) -> list[str]:
     words = sample.select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
     uses = F.transform("words", lambda word, at: F.struct(word.alias("word"), F.when(at > 0, F.get("words", at - 1)).otherwise("").alias("before")))
     counts = (
-        words.select("toxic", F.explode(F.array_distinct(uses)).alias("use")).select("toxic", "use.*")
+        words.select("toxic", F.explode(uses).alias("use")).select("toxic", "use.*")
         .where(F.length("word") >= min(STEM_LENGTHS))
         .groupBy("word", "before").agg(F.max("toxic").alias("bad"), F.max(1 - F.col("toxic")).alias("good"))
         .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
@@ -159,16 +159,20 @@ def telling_terms(sample: DataFrame) -> list[str]:
     terms = counts.select(F.explode(F.array("word", *stems)).alias("term"), "bad", "good").where("term IS NOT NULL")
     terms = terms.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     ratio = (F.col("bad") / (toxic + 1)) / ((F.col("good") + 0.5) / (clean + 1))
-    kept = terms.where((F.col("bad") >= least) & (ratio >= LEAST_RATIO)).orderBy(F.desc("bad"), "term").limit(MOST_TERMS)
-    found = {row["term"]: row["bad"] for row in kept.collect()}
+    found = {row["term"]: row["bad"] for row in terms.where((F.col("bad") >= least) & (ratio >= LEAST_RATIO)).collect()}
 
-    def extends(longer: str, stem: str) -> bool:
-        return longer != stem and stem.endswith("*") and longer.startswith(stem[:-1])
+    def stems(term: str) -> list[str]:
+        """The shorter beginnings of a term, or those of a whole word."""
+        return [term[:n] + "*" for n in STEM_LENGTHS if n <= len(term.removesuffix("*")) and term[:n] + "*" != term]
 
+    longer: dict[str, int] = {}
+    for term, uses in found.items():
+        for stem in stems(term):
+            longer[stem] = max(uses, longer.get(stem, 0))
     # a beginning that one longer term explains is that term; a longer beginning adds nothing to a shorter one, but
     # whole words do: their misspellings
-    exact = {t: n for t, n in found.items() if not any(extends(o, t) and m >= 0.9 * n for o, m in found.items())}
-    return sorted(t for t in exact if not t.endswith("*") or not any(extends(t, stem) for stem in exact))
+    exact = {term for term, uses in found.items() if not term.endswith("*") or longer.get(term, 0) < 0.9 * uses}
+    return sorted(term for term in exact if not term.endswith("*") or exact.isdisjoint(stems(term)))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], dict[Hit, float], float]:
