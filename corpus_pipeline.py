@@ -16,9 +16,13 @@ from litigia.llm import byte_pairs, exact_copies, languages, mixing, near_copies
 from litigia.session import ensure_checkpoint_dir, new_run_dir
 
 
+#: The languages to train on, as `lang` names them; None for all that the labelled documents teach.
+LANGUAGES = None
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language; if none is labelled, only those without a letter."""
-    return languages.keep_known_languages(docs, languages.learn(docs))
+    """Keeps documents written mainly in one of LANGUAGES and labels those that have no `lang`."""
+    return languages.keep_languages(docs, languages.learn(docs), LANGUAGES)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
