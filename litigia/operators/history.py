@@ -126,12 +126,11 @@ def number_versions(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def merge_status_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Merge newly scraped rows into a stored history.
+def renumber_touched(history: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """All versions of the cases that newly scraped rows touch, old and new.
 
-    Only cases present in the new rows are renumbered (their previous
-    current version is closed by the next scrape); every other case keeps
-    its stored rows. Re-merging rows already in the history changes nothing.
+    Their previous current version is closed by the next scrape. Scrapes
+    that the history already holds change nothing.
     """
     fresh = with_case_key(new_raw).select("_key", "arquivo_origem", "linha_planilha", "extraido_em", "status_raw")
     touched = fresh.select("_key").distinct()
@@ -143,9 +142,13 @@ def merge_status_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
         "status_raw",
     )
     affected_old = old.join(touched, "_key", "left_semi")
-    renumbered = number_versions(affected_old.unionByName(fresh).distinct())
-    kept = history.join(touched.withColumnRenamed("_key", "numero_processo"), "numero_processo", "left_anti")
-    return kept.unionByName(renumbered)
+    return number_versions(affected_old.unionByName(fresh).distinct())
+
+
+def merge_status_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """A history with newly scraped rows merged in; cases without a new row keep theirs."""
+    touched = with_case_key(new_raw, "numero_processo").select("numero_processo").distinct()
+    return history.join(touched, "numero_processo", "left_anti").unionByName(renumber_touched(history, new_raw))
 
 
 def case_timeline(bronze: DataFrame) -> DataFrame:

@@ -406,16 +406,13 @@ def case_status_history(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Status history of every case, stored in `out_dir`.
 
     The scrapes are merged in order of time, a year at once: only the
-    cases they touch are renumbered, their previous current version being
-    closed by the next scrape. Merging scrapes already in the stored history
-    changes nothing.
+    cases they touch are renumbered and written. Merging scrapes already in
+    the stored history changes nothing.
     """
-    store = LayerStore(spark, out_dir or new_run_dir(spark, "history"))
+    history = U.StatusHistoryStore(spark, out_dir or new_run_dir(spark, "history"))
     for _, scrapes in U.monthly_batches(raw_cases(spark, tables_dir), months=12):
-        stored = store.read("status_history") if store.exists("status_history") else H.case_versions(scrapes.limit(0))
-        # the new version is written next to the one it was merged from
-        store.write("status_history", H.merge_status_history(stored, scrapes), replace_own=True)
-    return store.read("status_history").select(*H.HISTORY_COLUMNS)
+        history.merge(scrapes)
+    return history.read()
 
 
 def stale_open_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

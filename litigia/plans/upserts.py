@@ -7,10 +7,10 @@ defendant id, so an older scrape can never come back once a newer one was
 seen. Merging is a max per key, hence idempotent and order-insensitive:
 applying a batch twice, or in pieces, changes nothing.
 
-A merge stores only the batch's own cases, as one more part of the table;
-after every few merges the parts are joined into one. The list of parts and
-the ids of the applied batches are published in one atomic swap, so a
-restart skips exactly the batches already committed.
+A merge stores only the batch's own cases, as one more part of the table
+(see `PartedTable`). The list of parts and the ids of the applied batches are
+published in one atomic swap, so a restart skips exactly the batches already
+committed. The status history of all cases is stored in the same way.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litigia import rules
@@ -28,10 +28,9 @@ from litigia.operators import history as H
 from litigia.plans import medallion as M
 from litigia.schemas import RAW_CASES, SILVER_COLUMNS
 from litigia.sources.layers import LayerStore
+from litigia.sources.parts import PartedTable
 
-CURRENT = "current_cases"
-#: Parts after which a merge joins them into one.
-MOST_PARTS = 8
+CURRENT, HISTORY = "current_cases", "status_history"
 _AGE = ("extraido_em", "arquivo_origem", "linha_planilha")
 
 
@@ -60,6 +59,7 @@ class CaseUpsertStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = LayerStore(spark, root)
+        self.table = PartedTable(self.store, CURRENT, _newest_of_each)
 
     def applied_batches(self) -> set[str]:
         """Ids of the batches already merged, as committed with the current table."""
@@ -72,35 +72,46 @@ class CaseUpsertStore:
     def merge_all(self, batches: list[tuple[str, DataFrame]]) -> list[str]:
         """Merge several batches in one commit, as a run that catches up does; returns the ids not applied before."""
         after = self.store.number(CURRENT)
-        published = self.store.metadata(CURRENT)
-        applied = published.get("batches", [])
+        applied = self.store.metadata(CURRENT).get("batches", [])
         pending = dict(batch for batch in batches if batch[0] not in applied)
         if not pending:
             return []
-        rows, parts = latest_as_silver(reduce(DataFrame.unionByName, pending.values())), []
-        if after:
-            parts = [*published["parts"], self.store.current_version(CURRENT)]
-        full = len(parts) >= MOST_PARTS - 1
-        if full:
-            rows, parts = _newest_of_each(self._stored().unionByName(rows)), []
-        self.store.write(CURRENT, rows, metadata={"batches": [*applied, *pending], "parts": parts}, after=after, replace_own=full)
+        rows = latest_as_silver(reduce(DataFrame.unionByName, pending.values()))
+        self.table.add(rows, after, {"batches": [*applied, *pending]})
         return list(pending)
 
-    def _stored(self) -> DataFrame:
-        if not self.store.exists(CURRENT):
-            raise FileNotFoundError("no batch has been merged yet")
-        parts = [*self.store.metadata(CURRENT)["parts"], self.store.current_version(CURRENT)]
-        return self.spark.read.parquet(*[f"{self.store.root}/{CURRENT}/{part}" for part in parts])
-
     def latest(self) -> DataFrame:
         """The latest scrape of every case, rejected ones included."""
-        return _newest_of_each(self._stored())
+        return self.table.read()
 
     def current_silver(self) -> DataFrame:
         """The silver row and extraido_em of every case whose latest scrape passes the bronze and silver rules."""
         return self.latest().where("empresa_polo_passivo_cnpj IS NOT NULL").select(*[n for n, _ in SILVER_COLUMNS], "extraido_em")
 
 
+def _last_written(rows: DataFrame) -> DataFrame:
+    """The versions of every case as the newest part with that case has them."""
+    newest = F.max("parte").over(Window.partitionBy("numero_processo"))
+    return rows.withColumn("newest", newest).where("parte = newest").drop("newest")
+
+
+class StatusHistoryStore:
+    """The dated versions of every case's status, kept current by batches of scrapes in any order."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = LayerStore(spark, root)
+        self.table = PartedTable(self.store, HISTORY, _last_written)
+
+    def merge(self, scrapes: DataFrame) -> None:
+        """Writes the versions of the cases that the scrapes touch anew; all others stay as stored."""
+        after = self.store.number(HISTORY)
+        stored = self.table.read() if after else H.case_versions(scrapes.limit(0))
+        self.table.add(H.renumber_touched(stored, scrapes).withColumn("parte", F.lit(after + 1)), after)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*H.HISTORY_COLUMNS)
+
+
 def monthly_batches(raw: DataFrame, months: int = 1) -> list[tuple[str, DataFrame]]:
     """Raw rows split by UTC calendar month of extraido_em, in time order; rows without one come first, together.
 

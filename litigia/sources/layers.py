@@ -21,6 +21,7 @@ import datetime as _dt
 import hashlib
 import json
 import uuid
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +141,7 @@ class LayerStore:
         options: dict[str, str] | None = None,
         metadata: dict | None = None,
         after: int | None = None,
-        replace_own: bool = False,
+        replaces: Sequence[str] = (),
     ) -> str:
         """Write `df` as a new version of layer `name` and publish it; returns the version folder.
 
@@ -148,8 +149,8 @@ class LayerStore:
         as the version, so readers see both or neither. `after` is the
         number of the version that `df` builds on, by default the current
         one; if another was published since, nothing is published and
-        VersionConflict is raised. With `replace_own` the versions that this
-        store object wrote before are deleted once the new one is published.
+        VersionConflict is raised. Versions that the new one `replaces` are
+        deleted once it is published, if this store object wrote them.
         """
         after = self.number(name) if after is None else after
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -162,9 +163,9 @@ class LayerStore:
         if not self._files.create(f"{self.root}/{name}/{POINTER}{after + 1:09d}", pointer):
             raise VersionConflict(f"layer {name!r} under {self.root} has moved on from version {after}")
         made = self._made.setdefault(name, [])
-        if replace_own:
-            while made:
-                self._files.delete_folder(f"{self.root}/{name}/{made.pop()}")
+        for old in set(replaces) & set(made):
+            self._files.delete_folder(f"{self.root}/{name}/{old}")
+            made.remove(old)
         made.append(version)
         return version
 

@@ -172,15 +172,18 @@ def read_latest_status(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # Daily scrape volume by event time ---------------------------------------------------------------
 
-_SCRAPE_DAYS = "arquivo_origem string, linha_planilha long, caso string, dia date, extraido_em timestamp, mes string, batch long"
+_SCRAPE_DAYS = "arquivo_origem string, linha_planilha long, caso string, dia date, extraido_em timestamp, mes string"
 _VOLUMES = "dia date, linhas long, casos long, newest long, final boolean"
 
 
-def _volumes_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The volumes as the batch before this one left them."""
-    if batch_id == 0:
-        return spark.createDataFrame([], _VOLUMES)
-    return spark.read.schema(_VOLUMES).parquet(f"{path}/days/batch={batch_id - 1}")
+def _volumes(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    """The volume of every day as each batch left it: a newer row of a day has seen later or corrected scrapes."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        # counts only grow, and a final day stays final
+        return rows.groupBy("dia").agg(*[F.max(name).alias(name) for name in ("linhas", "casos", "newest", "final")])
+
+    return KeyedTable(spark, f"{paths.output}/days", _VOLUMES, merge)
 
 
 def start_scrape_volume(
@@ -200,20 +203,21 @@ def start_scrape_volume(
     Rows without a time of extraction belong to no day.
     """
     slack = lateness_days * DAY_MICROS
+    spark = stream.sparkSession
+    scrapes = KeyedTable(spark, f"{paths.output}/scrapes", _SCRAPE_DAYS, lambda rows: rows.distinct(), partition_by=("mes",))
+    volumes = _volumes(spark, paths)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         dated = batch.where("extraido_em IS NOT NULL").withColumn("dia", utc_day("extraido_em"))
-        scrapes = dated.select(
+        rows = dated.select(
             *SCRAPE_KEY, case_key("numero_processo").alias("caso"), "dia", "extraido_em", F.trunc("dia", "month").cast("string").alias("mes")
         )
-        scrapes.write.mode("overwrite").partitionBy("mes").parquet(f"{paths.output}/scrapes/batch={batch_id}")
-        stored = spark.read.schema(_SCRAPE_DAYS).parquet(f"{paths.output}/scrapes")
         # one value per calendar day, which lets the scan skip the other months
-        touched = stored.where(F.col("batch") == batch_id).select("mes", "dia").distinct().collect()
+        touched = rows.select("mes", "dia").distinct().collect()
         months, days = {row.mes for row in touched}, {row.dia for row in touched}
+        scrapes.write(rows, batch_id)
         counted = (
-            stored.where(F.col("mes").isin(months) & F.col("dia").isin(days))
+            scrapes.up_to(batch_id, batch.sparkSession).where(F.col("mes").isin(months) & F.col("dia").isin(days))
             .groupBy("dia")
             .agg(
                 F.count_distinct(*SCRAPE_KEY).alias("linhas"),
@@ -221,7 +225,7 @@ def start_scrape_volume(
                 F.max(F.unix_micros("extraido_em")).alias("newest"),
             )
         )
-        before = _volumes_before(spark, paths.output, batch_id)
+        before = volumes.merge(volumes.up_to(batch_id - 1, batch.sparkSession))
         now = F.coalesce("now", F.struct("linhas", "casos", "newest"))
         changed = F.col("now").isNotNull() & ~F.struct("linhas", "casos").eqNullSafe(F.struct("now.linhas", "now.casos"))
         days_now = (
@@ -233,9 +237,10 @@ def start_scrape_volume(
         final = (F.unix_date("dia") + 1) * F.lit(DAY_MICROS) + slack <= F.lit(newest).cast("long")
         days_now = days_now.select("dia", "now.*", F.coalesce(final, F.lit(False)).alias("final"), "was_final", "changed")
         published = days_now.where("final AND (changed OR NOT was_final)").select("dia", "linhas", "casos")
-        published.coalesce(1).write.mode("overwrite").parquet(f"{paths.output}/final/batch={batch_id}")
-        volumes = days_now.select("dia", "linhas", "casos", "newest", "final")
-        volumes.coalesce(1).write.mode("overwrite").parquet(f"{paths.output}/days/batch={batch_id}")
+        if not published.isEmpty():
+            published.coalesce(1).write.mode("overwrite").parquet(f"{paths.output}/final/batch={batch_id}")
+        moved = days_now.where("changed OR final <> was_final").select("dia", "linhas", "casos", "newest", "final")
+        volumes.write(moved.coalesce(1), batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     return _run(_trigger(writer, available_now).start(), wait)
@@ -247,15 +252,14 @@ def _as_windows(volumes: DataFrame, *more: str) -> DataFrame:
 
 def read_scrape_volume(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Every day as it stands now; days still open are provisional."""
-    files = SharedFiles(spark, paths.output)
-    done = [n for n in files.names(f"{paths.output}/days") if "_SUCCESS" in files.names(f"{paths.output}/days/{n}")]
-    newest = max((int(n.removeprefix("batch=")) for n in done), default=-1)
-    return _as_windows(_volumes_before(spark, paths.output, newest + 1))
+    return _as_windows(_volumes(spark, paths).read())
 
 
 def read_final_volumes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Each day as published when it became final, and once more for every later correction, with the batch."""
-    published = spark.read.schema("dia date, linhas long, casos long, batch long").parquet(f"{paths.output}/final")
+    schema, folder = "dia date, linhas long, casos long, batch long", f"{paths.output}/final"
+    any_final = SharedFiles(spark, folder).names(folder)
+    published = spark.read.schema(schema).parquet(folder) if any_final else spark.createDataFrame([], schema)
     return _as_windows(published, "batch")
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from litigia.functions.text import capital_text
 from litigia.functions.times import utc_day
 from litigia.operators import registry as R
-from litigia.plans.upserts import MOST_PARTS, CaseUpsertStore, monthly_batches
+from litigia.plans.upserts import CaseUpsertStore, StatusHistoryStore, monthly_batches
 from litigia.schemas import RAW_CASES
 from litigia.sources.layers import LayerStore, SharedFiles, VersionConflict, input_fingerprint
+from litigia.sources.parts import MOST_PARTS
 from litigia.sources.tables import read_company_registry
 from litigia.streaming import cases as S
 
@@ -126,3 +127,17 @@ def test_upserts_compact_what_they_stored(spark, folder):
     last = MOST_PARTS + 2
     assert {r.linha_planilha for r in store.latest().collect()} == {last, last - 1, last - 2}
     assert len([f for f in os.listdir(f"{folder}/current_cases") if f.startswith("v-")]) <= MOST_PARTS
+
+
+def test_history_writes_only_the_cases_that_a_batch_touches(spark, folder):
+    utc = dt.timezone.utc
+    history = StatusHistoryStore(spark, folder)
+    scrapes = [case_rows(spark, *[(str(case), 10 * day + case, dt.datetime(2024, 1, 1 + day, tzinfo=utc)) for case in range(5 if day == 0 else 1)]) for day in range(10)]
+    for day in (0, 2, 1, *range(3, 10)):  # one late batch
+        history.merge(scrapes[day])
+        if day == 3:
+            version = history.store.current_version("status_history")
+            assert spark.read.parquet(f"{folder}/status_history/{version}").select("numero_processo").distinct().count() == 1
+    rows = history.read().orderBy("numero_processo", "versao").collect()
+    assert [(r.numero_processo[-1], r.versao, r.atual) for r in rows] == [("0", n, n == 10) for n in range(1, 11)] + [(str(c), 1, True) for c in range(1, 5)]
+    assert [r.valido_de.day for r in rows[:10]] == list(range(1, 11))

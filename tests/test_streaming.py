@@ -1,5 +1,6 @@
 """Streaming jobs: a stop and restart over landing files gives the batch answer."""
 
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from litigia.operators import history as H
 from litigia.plans import medallion as M
 from litigia.sources.tables import read_company_registry, read_establishment_registry
 from litigia.streaming import cases as S
-from litigia.streaming.tables import WHOLE_EVERY, KeyedTable
+from litigia.streaming import tables
 
 PARTS = 4
 
@@ -97,15 +98,26 @@ def test_scrape_volume_by_day_in_any_order(spark, landing, raw):
     assert_same(S.read_scrape_volume(spark, paths), [tuple(r) for r in want.collect()])
 
 
-def test_keyed_table_reads_few_folders_and_replays(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "k long, n long", lambda r: r.groupBy("k").agg(F.max("n").alias("n")))
+def test_folders_read_stay_few_over_months():
+    for last in (*range(300), 86_000, 1_000_000):
+        batches = tables.covering(last)
+        assert len(batches) <= 15 * 6
+        # together they stand for every batch once
+        assert [i - tables.span(i) for i in batches] == [-1, *batches[:-1]]
+    assert len(tables.covering(199)) == 20
+
+
+def test_keyed_table_merges_like_folders_and_replays(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED", 3)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = tables.KeyedTable(spark, path, "k long, n long", lambda r: r.groupBy("k").agg(F.max("n").alias("n")))
     assert table.read().count() == 0
-    for batch in [*range(WHOLE_EVERY), WHOLE_EVERY - 1, *range(WHOLE_EVERY, 2 * WHOLE_EVERY + 2)]:
+    last = 30
+    for batch in [*range(9), 8, *range(9, 27), 26, *range(27, last + 1)]:
         table.write(spark.createDataFrame([(batch % 5, batch), (100 + batch, 0)], "k long, n long").coalesce(1), batch)
-    last = 2 * WHOLE_EVERY + 1
     want = {100 + i: 0 for i in range(last + 1)} | {i % 5: i for i in range(last + 1)}
     assert dict(map(tuple, table.read().collect())) == want
-    assert len(table._current()) == 3
+    assert len([name for name in os.listdir(path) if name.startswith("batch=")]) < 10
 
 
 def test_new_defendant_alerts_first_by_event_time(spark, landing, raw):
