@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_END = "</s>\n"
@@ -41,33 +41,26 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     formatted[0:start], the trained part formatted[start:stop]. Turns stand
     by number, null last; equal numbers by role, then text, null last.
     Null texts and roles read as empty. Repeated rows are turns of their
-    own. A conversation without an assistant turn has no examples; an empty
-    table gives no rows.
+    own. Turns without conv_id form one conversation. A conversation without
+    an assistant turn has no examples; an empty table gives no rows.
     """
     order = F.struct(
         F.col("turn").isNull().alias("no_turn"), "turn", F.col("role").isNull().alias("no_role"), "role",
         F.col("text").isNull().alias("no_text"), "text",
     )
-    listed = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(order)).alias("said"))
-
-    def render(turn: Column) -> Column:
-        role, text = F.coalesce(turn["role"], F.lit("")), F.coalesce(turn["text"], F.lit(""))
-        head = F.concat(F.lit("<|"), escape(role), F.lit("|>\n"))
-        return F.struct(head.alias("head"), escape(text).alias("body"), (role == "assistant").alias("trained"))
-
-    parts = listed.select("conv_id", F.transform("said", render).alias("parts"))
-    formatted = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(TURN_END))), "")
-    # positions run along the turns once: each step adds one turn's length and, for a reply, one span
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("spans"))
-
-    def walk(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["head"])
-        stop = begin + F.length(part["body"])
-        span = F.array(F.struct(begin.alias("start"), stop.alias("stop")))
-        spans = F.when(part["trained"], F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((stop + len(TURN_END)).alias("at"), spans.alias("spans"))
-
-    return parts.select("conv_id", formatted.alias("formatted"), F.aggregate("parts", start, walk)["spans"].alias("examples"))
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    head = F.concat(F.lit("<|"), escape(role), F.lit("|>\n"))
+    rendered = turns.select("conv_id", order.alias("place"), head.alias("head"), escape(text).alias("body"), (role == "assistant").alias("trained"))
+    # positions run along the turns: each row ends where those up to it end
+    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far).cast("int")
+    stop = F.col("end") - len(TURN_END)
+    span = F.when(F.col("trained"), F.struct((stop - F.length("body")).alias("start"), stop.alias("stop")))
+    part = F.struct("end", F.concat("head", "body", F.lit(TURN_END)).alias("said"), span.alias("span"))
+    parts = rendered.withColumn("end", end).groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    formatted = F.array_join(F.transform("parts", lambda p: p["said"]), "")
+    examples = F.filter(F.transform("parts", lambda p: p["span"]), lambda span: span.isNotNull())
+    return parts.select("conv_id", formatted.alias("formatted"), examples.alias("examples"))
 
 
 def training_examples(conversations: DataFrame) -> DataFrame:
@@ -101,8 +94,12 @@ def read_back(conversations: DataFrame) -> DataFrame:
 def digest(conversations: DataFrame) -> DataFrame:
     """One row per formatted conversation that tells whether two releases hold the same turns and train on the same text."""
     said = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
-    trained = read_back(conversations).withColumn("trained", F.array_join("replies", ""))
-    return trained.select(
+    replies = F.sort_array(F.collect_list(F.struct("number", "reply")))
+    trained = training_examples(conversations).groupBy(F.col("conv_id").alias("of")).agg(
+        F.array_join(F.transform(replies, lambda example: unescape(example["reply"])), "").alias("trained")
+    )
+    both = read_back(conversations).join(trained, F.col("conv_id").eqNullSafe(F.col("of")), "left").fillna("", ["trained"])
+    return both.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(said, 256).alias("turns_sha256"),

@@ -12,7 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def _text_key() -> Column:
     """What tells rows without doc_id apart: a digest of source and text; null for all others."""
-    return F.when(F.col("doc_id").isNull(), F.sha2(F.concat_ws("|", "source", "text"), 256)).alias("text_key")
+    return F.when(F.col("doc_id").isNull(), F.sha2(F.to_json(F.struct("source", "text")), 256)).alias("text_key")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:

@@ -71,7 +71,7 @@ def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, with a digest of every text."""
     docs = _table(spark, tables_dir, "documents").withColumn("text_sha256", F.sha2(exact_copies.normalized(), 256))
     found = exact_copies.find_copies(docs, keep=("text_sha256",))
-    return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
