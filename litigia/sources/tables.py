@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from litigia.functions.text import capital_text, code_text
 from litigia.schemas import COMPANY_REGISTRY_COLUMNS, ESTABLISHMENT_COLUMNS, RAW_CASES
@@ -29,8 +28,7 @@ def read_raw_cases(spark: SparkSession, path: str, min_partitions: int | None =
     `min_partitions` tasks (default: the cluster's parallelism). A large
     input already scans as many more splits and is left as it is.
     """
-    df = spark.read.parquet(path)
-    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_CASES.fields])
+    df = spark.read.schema(RAW_CASES).parquet(path)
     return at_least_partitions(df, min_partitions or spark.sparkContext.defaultParallelism)
 
 
