@@ -1,70 +1,44 @@
-"""Near-duplicate embeddings: exact threshold pairs by a dual traversal of cover trees.
-
-Unit vectors with a cosine of at least c are at most sqrt(2 - 2c) apart. A
-cover tree has levels of centres whose radii halve from level to level,
-each centre inside the ball of its parent. Two trees are walked together
-from their roots: a pair of nodes is dropped, with all below it, when the
-distance of the centres exceeds both covering radii and the threshold.
-What is left at the bottom is compared exactly.
-
-The vectors of a label are dealt into blocks of bounded size. Spark brings
-every two blocks of a label together in one task of their own, which walks
-their trees; so neither a large label nor a large group of copies lands in
-one task. A task returns link counts and one edge per linked vector, never
-the pairs themselves.
+"""Near-duplicate embeddings: exact threshold pairs by a dual traversal of a cover tree.
+
+The unit vectors of a label form a tree of nested balls. A ball with too many
+vectors is divided among centres chosen from them, each vector going to the
+nearest one, until every ball fits into one task. Then the tree is walked
+in pairs of balls from the root: a pair is dropped, with all below it, when
+its centres are farther apart than both radii and the threshold. Only what
+is left is brought together and compared exactly.
+
+Equal vectors are one vector with several copies, so a large group of copies
+costs no more than a single row. Tasks return link counts and one edge per
+linked vector, never the pairs themselves.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litigia.llm.components import connected_components
 
-#: Vectors in a block, about. Bounds the memory of a task.
-BLOCK_ROWS = 1024
-#: Radii of the levels below the root.
-RADII = (1.0, 0.5, 0.25)
+#: Vectors of a ball, about, and at most twice as many. Bounds the memory of a task.
+BALL_ROWS = 1024
+#: Smaller balls that a ball is divided into at once, at most, and vectors dealt to them by one task, about.
+MOST_CENTRES, DEALT_ROWS = 64, 8192
 _ROUNDING = 1e-6
 
 
-def cover_levels(unit: np.ndarray) -> list[np.ndarray]:
-    """For each level the row that is the centre over each vector; nested, with halving radii."""
-    levels, parents = [], np.zeros(len(unit), np.int64)
-    alike = unit @ unit.T
-    for radius in RADII:
-        inside = alike >= 1 - radius**2 / 2
-        centre = np.full(len(unit), -1)
-        for i in range(len(unit)):
-            if centre[i] < 0:
-                centre[(centre < 0) & (parents == parents[i]) & inside[i]] = i
-        levels.append(centre)
-        parents = centre
-    return levels
+def _matrix(table: pa.Table, name: str = "unit") -> np.ndarray:
+    return np.asarray(table.column(name).combine_chunks().flatten(), np.float64).reshape(table.num_rows, -1)
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers (i, j) of all pairs of unit vectors a[i], b[j] with at least that cosine."""
-    apart = np.sqrt(max(0.0, 2 - 2 * cosine)) + _ROUNDING
-    nodes_a, nodes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)  # the node over each vector: first the root
-    alive = np.ones((1, 1), bool)
-    for over_a, over_b in zip(cover_levels(a), cover_levels(b)):
-        sides = []
-        for unit, nodes, over, living in ((a, nodes_a, over_a, alive.any(axis=1)), (b, nodes_b, over_b, alive.any(axis=0))):
-            centres, place = np.unique(over, return_inverse=True)
-            reach = np.zeros(len(centres))
-            np.maximum.at(reach, place, np.linalg.norm(unit - unit[over], axis=1))
-            sides.append((centres, reach, nodes[centres], np.flatnonzero(living[nodes[centres]]), place))
-        (centres_a, reach_a, parents_a, x, nodes_a), (centres_b, reach_b, parents_b, y, nodes_b) = sides
-        gap = np.sqrt(np.maximum(0, 2 - 2 * a[centres_a[x]] @ b[centres_b[y]].T))
-        near = gap <= reach_a[x][:, None] + reach_b[y][None, :] + apart
-        below = near & alive[np.ix_(parents_a[x], parents_b[y])]
-        alive = np.zeros((len(centres_a), len(centres_b)), bool)
-        alive[np.ix_(x, y)] = below
-    i, j = np.nonzero(alive[np.ix_(nodes_a, nodes_b)])
+    i, j = np.nonzero(a @ b.T >= cosine - _ROUNDING)
     steps = range(0, len(i), 1 << 16)
+    # a matrix product may round in another order than a single one, which decides
     found = [np.einsum("ij,ij->i", a[i[k : k + (1 << 16)]], b[j[k : k + (1 << 16)]]) for k in steps]
     close = np.concatenate([*found, np.empty(0)]) >= cosine
     return i[close], j[close]
@@ -82,16 +56,73 @@ def _smallest_reachable(i: np.ndarray, j: np.ndarray, names: np.ndarray) -> np.n
         least = new
 
 
-def _blocks(vectors: DataFrame) -> DataFrame:
-    """Usable vectors as (vec_id, label, block, embedding), and for each label as many blocks as its size asks for."""
-    usable = vectors.select("vec_id", F.col("label").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")).where(
-        "label IS NOT NULL AND size(embedding) > 0"
-        " AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
-        " AND exists(embedding, x -> x <> 0)"
+def _usable(vectors: DataFrame) -> DataFrame:
+    """(vec_id, label, unit): one usable vector per id, at length one; the label holds the number of components too."""
+    values = F.col("embedding").cast("array<double>")
+    rows = vectors.select("vec_id", F.struct("label", F.size("embedding").alias("components")).alias("label"), values.alias("unit")).where(
+        "vec_id IS NOT NULL AND label.label IS NOT NULL AND size(unit) > 0"
+        " AND forall(unit, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) AND exists(unit, x -> x <> 0)"
+    )
+    rows = rows.groupBy("vec_id").agg(F.min(F.struct("label", "unit")).alias("row")).select("vec_id", "row.*")
+
+    def divided(values: Column | str, by: Column) -> Column:
+        return F.transform(values, lambda x: x / by)
+
+    scaled = rows.withColumn("unit", divided("unit", F.array_max(F.transform("unit", lambda x: F.abs(x)))))
+    length = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda total, x: total + x * x))
+    return scaled.withColumn("length", length).select("vec_id", "label", divided("unit", F.col("length")).alias("unit"))
+
+
+def _divide(balls: DataFrame, level: int) -> DataFrame | None:
+    """The vectors with every ball that is too large divided once more; None if there is none."""
+    sizes = balls.groupBy("ball").agg(F.count("*").alias("n"), F.min("point").alias("first")).where(F.col("n") > 2 * BALL_ROWS).checkpoint()
+    if sizes.isEmpty():
+        return None
+    large = balls.join(sizes, "ball")
+    wanted = F.least(F.ceil(F.col("n") / BALL_ROWS), F.lit(MOST_CENTRES))
+    is_centre = (F.pmod(F.xxhash64("point", F.lit(level)), F.col("n")) < wanted) | (F.col("point") == F.col("first"))
+    parts = F.ceil(F.col("n") / DEALT_ROWS)
+    centres = large.where(is_centre).select(
+        F.col("ball").alias("ball"), F.col("point").alias("centre"), F.col("unit").alias("unit"), F.explode(F.sequence(F.lit(1), parts)).alias("part")
     )
-    usable = usable.withColumn("label", F.struct("label", F.size("embedding").alias("dimensions")))
-    sizes = usable.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    return usable.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+    rows = large.withColumn("part", F.pmod(F.xxhash64("point"), parts) + 1).select("part", *balls.columns)
+
+    columns = balls.columns
+
+    def deal(some: pa.Table, centres: pa.Table) -> pa.Table:
+        if not some.num_rows:  # centres may be sent to parts that hold no vector
+            return some.drop_columns(["part"])
+        alike = _matrix(some) @ _matrix(centres).T
+        nearest = alike.argmax(axis=1)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * alike[np.arange(len(alike)), nearest]))
+        new = {"parent": some.column("ball"), "ball": centres.column("centre").take(pa.array(nearest)), "apart": pa.array(apart)}
+        return pa.table({name: new.get(name, some.column(name)) for name in columns})
+
+    divided = rows.groupBy("ball", "part").cogroup(centres.groupBy("ball", "part")).applyInArrow(deal, balls.schema)
+    others = balls.join(sizes, "ball", "left_anti").withColumn("parent", F.col("ball"))
+    return divided.unionByName(others.select(*balls.columns)).checkpoint()
+
+
+def near_balls(points: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """Deals (point, label, copies, unit) into balls and returns them with the pairs (a, b) of balls that may hold links."""
+    root = F.min("point").alias("ball")
+    roots = points.groupBy("label").agg(root).checkpoint()
+    columns = ("point", "copies", "unit", "parent", "ball", "apart")
+    balls = points.join(roots, "label").withColumn("parent", F.col("ball")).withColumn("apart", F.lit(0.0)).select(*columns).checkpoint()
+    pairs = roots.select(F.col("ball").alias("a"), F.col("ball").alias("b"))
+    threshold, level = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + _ROUNDING, 0
+    while (divided := _divide(balls, level)) is not None:
+        balls, level = divided, level + 1
+        centre = F.max(F.when(F.col("point") == F.col("ball"), F.col("unit")))
+        made = balls.groupBy("parent", "ball").agg(F.max("apart").alias("reach"), centre.alias("centre")).checkpoint()
+        a, b = (made.select(*[F.col(name).alias(f"{name}_{side}") for name in made.columns]) for side in "ab")
+        alike = F.aggregate(F.zip_with("centre_a", "centre_b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+        gap = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * alike))
+        near = (F.col("ball_a") == F.col("ball_b")) | (gap <= F.col("reach_a") + F.col("reach_b") + threshold)
+        walked = pairs.join(a, F.col("a") == F.col("parent_a")).join(b, F.col("b") == F.col("parent_b"))
+        once = (F.col("a") != F.col("b")) | (F.col("ball_a") <= F.col("ball_b"))
+        pairs = walked.where(once & near).select(F.col("ball_a").alias("a"), F.col("ball_b").alias("b")).checkpoint()
+    return balls, pairs
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -101,37 +132,39 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     many components, and their cosine in double precision is at least
     `cosine`. Vectors that are null, empty or zero, or hold null or
     non-finite components, link with nothing. `component_id` is the
-    smallest vec_id reachable by links and is kept. An empty table gives no
-    rows. vec_id is unique.
+    smallest vec_id reachable by links and is kept. Rows that share a
+    vec_id are one vector, the one with the smallest label and components,
+    and get the same result. A row without vec_id links with nothing, has no
+    component and is not kept. An empty table gives no rows.
     """
-    blocks = _blocks(vectors)
-    partners = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("left"), F.greatest("block", other).alias("right")),
-    )
-    dealt = blocks.select("vec_id", "label", "block", "embedding", F.explode(partners).alias("pair"))
+    usable = _usable(vectors).checkpoint()
+    points = usable.groupBy("label", "unit").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")).checkpoint()
+    balls, pairs = near_balls(points, cosine)
 
     def compare(table: pa.Table) -> pa.Table:
-        names = np.asarray(table.column("vec_id"), np.int64)
-        values = np.asarray(table.column("embedding").combine_chunks().flatten(), np.float64).reshape(len(names), -1)
-        values = values / np.abs(values).max(axis=1, keepdims=True)
-        unit = values / np.linalg.norm(values, axis=1, keepdims=True)
-        block, pair = np.asarray(table.column("block")), table.column("pair")[0].as_py()
-        left, right = np.flatnonzero(block == pair["left"]), np.flatnonzero(block == pair["right"])
+        names, copies, ball = (np.asarray(table.column(name), np.int64) for name in ("point", "copies", "ball"))
+        unit, a, b = _matrix(table), table.column("a")[0].as_py(), table.column("b")[0].as_py()
+        left, right = np.flatnonzero(ball == a), np.flatnonzero(ball == b)
         i, j = close_pairs(unit[left], unit[right], cosine)
         i, j = left[i], right[j]
-        if pair["left"] == pair["right"]:
+        if a == b:
             i, j = i[i < j], j[i < j]
-        links = np.bincount(i, minlength=len(names)) + np.bincount(j, minlength=len(names))
+        links = reduce(np.add, (np.bincount(x, copies[y], len(names)) for x, y in ((i, j), (j, i)))).astype(np.int64)
         linked = links > 0
         near = _smallest_reachable(i, j, names)
-        return pa.table({"vec_id": names[linked], "links": links[linked], "near": near[linked]})
-
-    found = dealt.groupBy("label", "pair").applyInArrow(compare, "vec_id long, links long, near long").checkpoint()
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("near").alias("b")))
+        return pa.table({"point": names[linked], "links": links[linked], "near": near[linked]})
+
+    sides = F.explode(F.array_distinct(F.array("a", "b"))).alias("ball")
+    dealt = pairs.select("a", "b", sides).join(balls.select("point", "copies", "unit", "ball"), "ball")
+    found = dealt.groupBy("a", "b").applyInArrow(compare, "point long, links long, near long").checkpoint()
+    counts = found.groupBy("point").agg(F.sum("links").alias("links"))
+    parts = connected_components(found.select(F.col("point").alias("a"), F.col("near").alias("b"))).withColumnRenamed("id", "point")
+    results = points.join(counts, "point", "left").join(parts, "point", "left").select(
+        "label", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "point").alias("component")
+    )
+    linked = usable.join(results, ["label", "unit"]).select("vec_id", "links", "component")
     component = F.coalesce("component", "vec_id")
-    return (
-        vectors.select("vec_id").join(counts, "vec_id", "left").join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
     )

@@ -148,9 +148,9 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("rows_in_block", [vectors.BLOCK_ROWS, 40])
-def test_vector_links_equal_brute_force(spark, monkeypatch, rows_in_block):
-    monkeypatch.setattr(vectors, "BLOCK_ROWS", rows_in_block)
+@pytest.mark.parametrize("rows_in_ball", [vectors.BALL_ROWS, 9])
+def test_vector_links_equal_brute_force(spark, monkeypatch, rows_in_ball):
+    monkeypatch.setattr(vectors, "BALL_ROWS", rows_in_ball)
     rng = np.random.default_rng(8)
     rows = []
     for label in (0, 1):
@@ -168,3 +168,28 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, rows_in_block):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.link_vectors(df).collect()}
     assert got == {r[0]: (degree[r[0]], part[r[0]], part[r[0]] == r[0]) for r in table}
     assert vectors.link_vectors(df.limit(0)).count() == 0
+
+
+def test_copies_repeated_rows_and_missing_ids_have_one_result(spark):
+    one, other = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(None, one, 0), (3, one, 0), (3, one, 0), (5, one, 0), (7, [0.99, 0.1, 0.0], 0), (8, other, 0), (8, one, 1), (9, other, 0)]
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    want = [(None, 0, None, False), (3, 2, 3, True), (3, 2, 3, True), (5, 2, 3, False), (7, 2, 3, False), (8, 1, 8, True), (8, 1, 8, True), (9, 1, 8, False)]
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
+def test_far_balls_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BALL_ROWS", 20)
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(40, 16))
+    units = np.concatenate([centre + rng.normal(size=(50, 16)) * 0.15 for centre in centres])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, (0, 16), 1, [float(x) for x in v]) for i, v in enumerate(units)], "point long, label struct<label:int,components:int>, copies long, unit array<double>")
+    balls, pairs = vectors.near_balls(df, 0.93)
+    of = {r.point: r.ball for r in balls.select("point", "ball").collect()}
+    met = {frozenset((r.a, r.b)) for r in pairs.collect()}
+    sizes = Counter(of.values())
+    assert set(of) == set(range(2000)) and max(sizes.values()) <= 40
+    assert len(met) < 0.25 * len(sizes) * (len(sizes) + 1) / 2
+    i, j = np.nonzero(np.triu(units @ units.T >= 0.93, 1))
+    assert len(i) > 1000 and all(frozenset((of[a], of[b])) in met for a, b in zip(i.tolist(), j.tolist()))
