@@ -22,11 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litigia.llm.components import connected_components
+from litigia.plans.medallion import broadcast_if_bounded
 
 #: Vectors of a ball, about, and at most twice as many. Bounds the memory of a task.
-BALL_ROWS = 1024
+BALL_ROWS = 2048
 #: Smaller balls that a ball is divided into at once, at most, and vectors dealt to them by one task, about.
 MOST_CENTRES, DEALT_ROWS = 64, 8192
+#: Rows of a ball that are multiplied with another ball at once.
+ROWS_AT_ONCE = 512
+#: Counted facts about labels or balls go to every task if there are at most so many; they are a few dozen bytes each.
+SHARED_ROWS = 100_000
 _ROUNDING = 1e-6
 
 
@@ -36,7 +41,9 @@ def _matrix(table: pa.Table, name: str = "unit") -> np.ndarray:
 
 def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers (i, j) of all pairs of unit vectors a[i], b[j] with at least that cosine."""
-    i, j = np.nonzero(a @ b.T >= cosine - _ROUNDING)
+    likely = [np.nonzero(a[k : k + ROWS_AT_ONCE] @ b.T >= cosine - _ROUNDING) for k in range(0, len(a), ROWS_AT_ONCE)]
+    i = np.concatenate([rows + k * ROWS_AT_ONCE for k, (rows, _) in enumerate(likely)] or [np.empty(0, np.int64)])
+    j = np.concatenate([rows for _, rows in likely] or [np.empty(0, np.int64)])
     steps = range(0, len(i), 1 << 16)
     # a matrix product may round in another order than a single one, which decides
     found = [np.einsum("ij,ij->i", a[i[k : k + (1 << 16)]], b[j[k : k + (1 << 16)]]) for k in steps]
@@ -65,12 +72,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
     rows = rows.groupBy("vec_id").agg(F.min(F.struct("label", "unit")).alias("row")).select("vec_id", "row.*")
 
-    def divided(values: Column | str, by: Column) -> Column:
-        return F.transform(values, lambda x: x / by)
+    def divided(by: Column) -> Column:
+        # the divisor stands in a list of one, so that it is not computed anew for every component
+        return F.transform(F.array(by), lambda by: F.transform("unit", lambda x: x / by))[0]
 
-    scaled = rows.withColumn("unit", divided("unit", F.array_max(F.transform("unit", lambda x: F.abs(x)))))
-    length = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda total, x: total + x * x))
-    return scaled.withColumn("length", length).select("vec_id", "label", divided("unit", F.col("length")).alias("unit"))
+    scaled = rows.withColumn("unit", divided(F.array_max(F.transform("unit", lambda x: F.abs(x)))))
+    return scaled.withColumn("unit", divided(F.sqrt(F.aggregate("unit", F.lit(0.0), lambda total, x: total + x * x))))
 
 
 def _divide(balls: DataFrame, level: int) -> DataFrame | None:
@@ -78,6 +85,7 @@ def _divide(balls: DataFrame, level: int) -> DataFrame | None:
     sizes = balls.groupBy("ball").agg(F.count("*").alias("n"), F.min("point").alias("first")).where(F.col("n") > 2 * BALL_ROWS).checkpoint()
     if sizes.isEmpty():
         return None
+    sizes = broadcast_if_bounded(sizes, SHARED_ROWS)
     large = balls.join(sizes, "ball")
     wanted = F.least(F.ceil(F.col("n") / BALL_ROWS), F.lit(MOST_CENTRES))
     is_centre = (F.pmod(F.xxhash64("point", F.lit(level)), F.col("n")) < wanted) | (F.col("point") == F.col("first"))
@@ -108,7 +116,7 @@ def near_balls(points: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
     root = F.min("point").alias("ball")
     roots = points.groupBy("label").agg(root).checkpoint()
     columns = ("point", "copies", "unit", "parent", "ball", "apart")
-    balls = points.join(roots, "label").withColumn("parent", F.col("ball")).withColumn("apart", F.lit(0.0)).select(*columns).checkpoint()
+    balls = points.join(broadcast_if_bounded(roots, SHARED_ROWS), "label").withColumn("parent", F.col("ball")).withColumn("apart", F.lit(0.0)).select(*columns).checkpoint()
     pairs = roots.select(F.col("ball").alias("a"), F.col("ball").alias("b"))
     threshold, level = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + _ROUNDING, 0
     while (divided := _divide(balls, level)) is not None:
