@@ -402,3 +402,25 @@ def repeat_plaintiff_defendant_pairs(silver: DataFrame, min_cases: int = 3) -> D
         .agg(F.count(F.lit(1)).alias("casos"), F.min("primeiro").alias("primeiro_ano"), F.max("ultimo").alias("ultimo_ano"))
         .where(F.col("casos") >= min_cases)
     )
+
+
+CUBE_DIMENSIONS = {"por_estado": "estado", "por_assunto": "assunto_especifico", "por_categoria": "categoria_passivo"}
+
+
+def case_cube(gold: DataFrame) -> DataFrame:
+    """Case figures for every combination of state, subject and company size, with all subtotals.
+
+    The flags tell which dimensions a row is about, so a missing value and a
+    subtotal stay apart. Cases are first counted by what the figures need;
+    only these counts are repeated for the eight groupings.
+    """
+    names = list(CUBE_DIMENSIONS.values())
+    length = F.when(F.col("finalizado"), F.col("tempo_processo_dias")).alias("dias")
+    counts = gold.groupBy(*names, "cnpj_base_passivo", "finalizado", length).agg(F.count("*").alias("n"))
+    return counts.cube(*names).agg(
+        *[(F.grouping(name) == 0).alias(flag) for flag, name in CUBE_DIMENSIONS.items()],
+        F.sum("n").alias("total"),
+        F.sum(F.when(F.col("finalizado"), F.col("n")).otherwise(0)).alias("finalizados"),
+        F.count_distinct("cnpj_base_passivo").alias("empresas"),
+        F.percentile("dias", F.lit(0.5), F.col("n")).alias("mediana_dias"),
+    ).select(*CUBE_DIMENSIONS, *names, "total", "finalizados", "empresas", "mediana_dias")

@@ -176,3 +176,22 @@ REPEAT_PLAINTIFF_DEFENDANT_PAIRS_SQL = with_layers(
     "min(ano_distribuicao), max(ano_distribuicao) FROM silver WHERE numero_processo IS NOT NULL GROUP BY a, p "
     "HAVING a <> p AND casos >= 3"
 )
+
+CASE_CUBE_SQL = with_layers(
+    "SELECT grouping(estado) = 0, grouping(assunto_especifico) = 0, grouping(categoria_passivo) = 0, estado, assunto_especifico, "
+    f"categoria_passivo, count(*), {CLOSED}, count(DISTINCT cnpj_base_passivo), "
+    "quantile_cont(CASE WHEN finalizado THEN tempo_processo_dias END, 0.5) "
+    "FROM gold GROUP BY CUBE (estado, assunto_especifico, categoria_passivo)"
+)
+
+# Every name is compared with every other.
+SIMILAR_COMPANY_NAMES_SQL = with_layers(
+    f", c AS (SELECT DISTINCT empresa_polo_ativo_nome AS nome, {_ROOT.format(side='ativo')} AS raiz FROM silver WHERE empresa_polo_ativo_cnpj IS NOT NULL "
+    f"UNION SELECT DISTINCT empresa_polo_passivo_nome, {_ROOT.format(side='passivo')} FROM silver), "
+    "t AS (SELECT nome, list(raiz) AS raizes, ' ' || trim(regexp_replace(upper(strip_accents(nome)), '[^A-Z0-9]+', ' ', 'g')) || ' ' AS texto FROM c GROUP BY nome), "
+    "p AS (SELECT nome, raizes, list_distinct(list_transform(generate_series(1, length(texto) - 2), lambda i: substr(texto, i, 3))) AS pecas "
+    "FROM t WHERE length(texto) > 2), "
+    "s AS (SELECT a.nome AS nome_a, b.nome AS nome_b, len(list_intersect(a.pecas, b.pecas)) AS ambas, len(a.pecas) + len(b.pecas) AS todas, "
+    "len(list_intersect(a.raizes, b.raizes)) > 0 AS raiz_comum FROM p a JOIN p b ON a.nome < b.nome) "
+    "SELECT nome_a, nome_b, ambas / (todas - ambas) AS semelhanca, raiz_comum FROM s WHERE ambas / (todas - ambas) >= 0.8"
+)

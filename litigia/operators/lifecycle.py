@@ -116,3 +116,20 @@ def case_status_at_month_end(known: DataFrame) -> DataFrame:
     """One row per case and month from silver rows that hold from `desde` to `ate`."""
     month = F.explode(F.sequence("desde", "ate", F.expr("interval 1 month"))).alias("mes")
     return known.select("numero_processo", month, "estado", "assunto_especifico", "status", "finalizado", "extraido_em")
+
+
+def filing_runs(filings: DataFrame, gap_days: int = 30) -> DataFrame:
+    """(cnpj_base, inicio, fim, processos): each company's runs of lawsuits filed at most `gap_days` apart.
+
+    `filings` holds (cnpj_base, numero_processo, data_distribuicao). Runs are
+    found among a company's distinct dates, so that a company sued in a
+    large share of all cases is still only one row per day.
+    """
+    dates = filings.select("cnpj_base", "data_distribuicao").distinct()
+    company = Window.partitionBy("cnpj_base").orderBy("data_distribuicao")
+    gap = F.datediff("data_distribuicao", F.lag("data_distribuicao").over(company))
+    opened = dates.withColumn("abre", F.when(gap.isNull() | (gap > gap_days), F.col("data_distribuicao")))
+    runs = opened.withColumn("inicio", F.max("abre").over(company)).drop("abre")
+    return filings.join(runs, ["cnpj_base", "data_distribuicao"]).groupBy("cnpj_base", "inicio").agg(
+        F.max("data_distribuicao").alias("fim"), F.count_distinct("numero_processo").alias("processos")
+    )

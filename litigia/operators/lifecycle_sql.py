@@ -58,3 +58,12 @@ CASE_STATUS_AT_MONTH_END_SQL = with_layers(
         "ORDER BY extraido_em DESC, arquivo_origem DESC, linha_planilha DESC) = 1)"
     ),
 )
+
+FILING_BURSTS_BY_DEFENDANT_SQL = with_layers(
+    ", f AS (SELECT DISTINCT lpad(substr(regexp_replace(empresa_polo_passivo_cnpj, '[^0-9]', '', 'g'), 1, 8), 8, '0') AS cnpj_base, "
+    "numero_processo, _filed FROM silver_parsed WHERE empresa_polo_passivo_cnpj IS NOT NULL AND numero_processo IS NOT NULL "
+    "AND _filed IS NOT NULL), "
+    "g AS (SELECT *, coalesce(date_diff('day', lag(_filed) OVER w, _filed) > 30, true) AS new FROM f WINDOW w AS (PARTITION BY cnpj_base ORDER BY _filed)), "
+    "r AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY cnpj_base ORDER BY _filed) AS run FROM g) "
+    "SELECT cnpj_base, min(_filed) AS inicio, max(_filed) AS fim, count(DISTINCT numero_processo) AS processos FROM r GROUP BY cnpj_base, run"
+)

@@ -7,16 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litigia.operators import analytics as A
 from litigia.operators import cases as C
 from litigia.operators import history as H
 from litigia.operators import lifecycle as L
+from litigia.operators import names as N
 from litigia.operators.recovery import recover_unidentified_defendants as recover
 from litigia.operators.release import pseudonymize_cases
 from litigia.plans import medallion as M
-from litigia.plans.jobs import LINEAGE, bronze_frame, gold_frame, raw_cases
+from litigia.plans.jobs import LINEAGE, bronze_frame, gold_frame, raw_cases, silver_stored
 from litigia.session import ensure_checkpoint_dir, new_run_dir
 from litigia.sources.layers import LayerStore
 from litigia.sources.tables import ESTABLISHMENT_STATUS_COLUMNS, read_establishment_registry, table_path
+from litigia.streaming import cases as S
 
 
 def current_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +51,25 @@ def case_status_at_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.case_status_at_month_end(M.build_silver(M.build_bronze(rows), keep=("desde", "ate", "extraido_em")))
 
 
+def case_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.case_cube(gold_frame(spark, tables_dir))
+
+
+def similar_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of litigating companies with nearly the same name."""
+    ensure_checkpoint_dir(spark)
+    return N.similar_company_names(N.company_names(silver_stored(spark, tables_dir)))
+
+
+def filing_bursts_by_defendant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's runs of lawsuits filed close together, kept as the scrapes stream in."""
+    ensure_checkpoint_dir(spark)
+    root = new_run_dir(spark, "filing_bursts")
+    paths = S.StreamPaths(output=f"{root}/out", checkpoint=f"{root}/checkpoint")
+    S.start_filing_bursts(S.raw_case_stream(spark, tables_dir, pattern="raw_cases.parquet"), paths)
+    return S.read_filing_bursts(spark, paths)
+
+
 def recover_unidentified_defendants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The companies sued in the regional cases that silver drops."""
     ensure_checkpoint_dir(spark)

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from litigia.functions.text import case_key, cnpj_root
 from litigia.functions.times import DAY_MICROS, day_start, utc_day
 from litigia.operators import cases as C
+from litigia.operators import lifecycle as L
 from litigia.operators import registry as R
 from litigia.plans import medallion as M
 from litigia.schemas import BRONZE, RAW_CASES, SILVER_COLUMNS, enrichment_columns
@@ -298,6 +299,52 @@ def read_new_defendant_alerts(spark: SparkSession, paths: StreamPaths) -> DataFr
     )
 
 
+# Runs of lawsuits against each company ------------------------------------------------------------
+
+
+def _filings(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    schema = "cnpj_base string, numero_processo string, data_distribuicao date"
+    return KeyedTable(spark, f"{paths.output}/filings", schema, lambda rows: rows.distinct())
+
+
+def _runs(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    """All runs of a company in one row, with the batch that found them; the latest batch counts."""
+    schema = "cnpj_base string, lote long, runs array<struct<inicio:date,fim:date,processos:long>>"
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cnpj_base").agg(F.max("lote").alias("lote"), F.max_by("runs", "lote").alias("runs"))
+
+    return KeyedTable(spark, f"{paths.output}/runs", schema, merge)
+
+
+def start_filing_bursts(stream: DataFrame, paths: StreamPaths, gap_days: int = 30, available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Keeps each company's runs of lawsuits filed at most `gap_days` apart.
+
+    A batch finds the runs of the companies it names anew, from all their
+    filings, so a late row extends a run or joins two whenever it comes.
+    """
+    spark = stream.sparkSession
+    filings, runs = _filings(spark, paths), _runs(spark, paths)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        silver = M.build_silver(M.build_bronze(batch), keep=("data_distribuicao_raw",))
+        new = silver.select(
+            cnpj_root("empresa_polo_passivo_cnpj").alias("cnpj_base"), "numero_processo", C.parse_filing_date("data_distribuicao_raw").alias("data_distribuicao")
+        )
+        new = new.where("numero_processo IS NOT NULL AND data_distribuicao IS NOT NULL").distinct().checkpoint()
+        filings.write(new, batch_id)
+        touched = filings.up_to(batch_id, batch.sparkSession).join(new.select("cnpj_base").distinct(), "cnpj_base", "left_semi").distinct()
+        found = L.filing_runs(touched, gap_days).groupBy("cnpj_base").agg(F.sort_array(F.collect_list(F.struct("inicio", "fim", "processos"))).alias("runs"))
+        runs.write(found.select("cnpj_base", F.lit(batch_id).cast("long").alias("lote"), "runs"), batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
+    return _run(_trigger(writer, available_now).start(), wait)
+
+
+def read_filing_bursts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return _runs(spark, paths).read().select("cnpj_base", F.inline("runs"))
+
+
 # Continuous medallion ------------------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ import pytest
 from helpers import assert_columns, assert_same, duck_connection
 from pyspark.sql import functions as F
 
-from litigia.operators import lifecycle, lifecycle_sql, recovery, recovery_sql, release
+from litigia.operators import analytics_sql, lifecycle, lifecycle_sql, recovery, recovery_sql, release
 from litigia.plans import case_jobs, jobs
 from litigia.schemas import GOLD
 
@@ -26,6 +26,13 @@ QUERIES = {
         lifecycle_sql.CASE_STATUS_AT_MONTH_END_SQL,
         "numero_processo string, mes date, estado string, assunto_especifico string, status string, finalizado boolean, extraido_em timestamp",
     ),
+    "filing_bursts_by_defendant": (lifecycle_sql.FILING_BURSTS_BY_DEFENDANT_SQL, "cnpj_base string, inicio date, fim date, processos bigint"),
+    "similar_company_names": (analytics_sql.SIMILAR_COMPANY_NAMES_SQL, "nome_a string, nome_b string, semelhanca double, raiz_comum boolean"),
+    "case_cube": (
+        analytics_sql.CASE_CUBE_SQL,
+        "por_estado boolean, por_assunto boolean, por_categoria boolean, estado string, assunto_especifico string, categoria_passivo string, "
+        "total bigint, finalizados bigint, empresas bigint, mediana_dias double",
+    ),
     "recover_unidentified_defendants": (
         recovery_sql.RECOVER_UNIDENTIFIED_DEFENDANTS_SQL,
         "arquivo_origem string, linha_planilha bigint, numero_processo string, origem string, candidatos bigint, cnpj_base string",

@@ -5,11 +5,12 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import assert_same
+from helpers import assert_same, duck_connection
 from pyspark.sql import functions as F
 
 from litigia.functions.text import case_key, cnpj_root
 from litigia.operators import history as H
+from litigia.operators.lifecycle_sql import FILING_BURSTS_BY_DEFENDANT_SQL
 from litigia.plans import medallion as M
 from litigia.sources.tables import read_company_registry, read_establishment_registry
 from litigia.streaming import cases as S
@@ -120,6 +121,11 @@ def test_keyed_table_merges_like_folders_and_replays(spark, monkeypatch):
     assert len([name for name in os.listdir(path) if name.startswith("batch=")]) < 10
 
 
+def test_late_filings_join_runs(spark, landing, data_root):
+    paths = run_in_two_halves(spark, landing, S.start_filing_bursts)
+    assert_same(S.read_filing_bursts(spark, paths), duck_connection(f"{data_root}/odd").sql(FILING_BURSTS_BY_DEFENDANT_SQL).fetchall())
+
+
 def test_new_defendant_alerts_first_by_event_time(spark, landing, raw):
     paths = run_in_two_halves(spark, landing, S.start_new_defendant_alerts)
     silver = M.build_silver(M.build_bronze(raw), keep=("arquivo_origem", "linha_planilha", "extraido_em"))
