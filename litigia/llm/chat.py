@@ -63,11 +63,28 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     return parts.select("conv_id", formatted.alias("formatted"), examples.alias("examples"))
 
 
-def training_examples(conversations: DataFrame) -> DataFrame:
-    """(conv_id, number, context, reply) written out, one row per assistant turn of formatted conversations."""
-    rows = conversations.select("conv_id", "formatted", F.posexplode("examples").alias("number", "span"))
+def training_examples(conversations: DataFrame, every_conversation: bool = False) -> DataFrame:
+    """(conv_id, number, context, reply, formatted) written out, one row per assistant turn of formatted conversations.
+
+    With `every_conversation` one without an assistant turn has a row too,
+    whose number, context and reply are null.
+    """
+    explode = F.posexplode_outer if every_conversation else F.posexplode
+    rows = conversations.select("conv_id", "formatted", explode("examples").alias("number", "span"))
     reply = F.substring("formatted", F.col("span.start") + 1, F.col("span.stop") - F.col("span.start"))
-    return rows.select("conv_id", "number", F.substring("formatted", F.lit(1), F.col("span.start")).alias("context"), reply.alias("reply"))
+    context = F.substring("formatted", F.lit(1), F.col("span.start"))
+    return rows.select("conv_id", "number", context.alias("context"), reply.alias("reply"), "formatted")
+
+
+def _turns(formatted: str) -> Column:
+    """The original (role, text) of every turn."""
+
+    def turn(part: Column) -> Column:
+        role = F.substring_index(F.substring(part, 3, 1 << 30), "|>\n", 1)
+        text = F.substring(part, F.length(role) + 6, F.length(part))
+        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+
+    return F.transform(F.filter(F.split(formatted, TURN_END), lambda part: part != ""), turn)
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
@@ -77,29 +94,20 @@ def read_back(conversations: DataFrame) -> DataFrame:
     under the loss masks, one for each example.
     """
 
-    def turn(part: Column) -> Column:
-        role = F.substring_index(F.substring(part, 3, 1 << 30), "|>\n", 1)
-        text = F.substring(part, F.length(role) + 6, F.length(part))
-        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
-
     def reply(span: Column) -> Column:
         return unescape(F.substring("formatted", span["start"] + 1, span["stop"] - span["start"]))
 
-    parts = F.filter(F.split("formatted", TURN_END), lambda part: part != "")
-    return conversations.select(
-        "conv_id", "formatted", F.transform(parts, turn).alias("turns"), F.transform("examples", reply).alias("replies")
-    )
+    return conversations.select("conv_id", "formatted", _turns("formatted").alias("turns"), F.transform("examples", reply).alias("replies"))
 
 
 def digest(conversations: DataFrame) -> DataFrame:
     """One row per formatted conversation that tells whether two releases hold the same turns and train on the same text."""
-    said = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
     replies = F.sort_array(F.collect_list(F.struct("number", "reply")))
-    trained = training_examples(conversations).groupBy(F.col("conv_id").alias("of")).agg(
-        F.array_join(F.transform(replies, lambda example: unescape(example["reply"])), "").alias("trained")
-    )
-    both = read_back(conversations).join(trained, F.col("conv_id").eqNullSafe(F.col("of")), "left").fillna("", ["trained"])
-    return both.select(
+    trained = F.array_join(F.transform(replies, lambda example: unescape(example["reply"])), "")
+    # the examples stand where their conversation does, so they come together without a shuffle
+    whole = training_examples(conversations, every_conversation=True).groupBy("conv_id").agg(F.first("formatted").alias("formatted"), trained.alias("trained"))
+    said = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return whole.withColumn("turns", _turns("formatted")).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(said, 256).alias("turns_sha256"),
