@@ -1,8 +1,8 @@
 """Spark analytics of environmental lawsuits: medallion pipeline, registry enrichment and reports.
 
-The few functions that run in Python workers (workbook decoding, the
-heavy-hitter summary) are shipped to executors by value, so the package
-does not have to be installed on the cluster's nodes.
+The few functions that run in Python workers (workbook decoding, operators
+on texts and vectors) are shipped to executors by value, so the package does
+not have to be installed on the cluster's nodes.
 """
 
 import sys as _sys
