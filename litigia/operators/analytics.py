@@ -424,3 +424,32 @@ def case_cube(gold: DataFrame) -> DataFrame:
         F.count_distinct("cnpj_base_passivo").alias("empresas"),
         F.percentile("dias", F.lit(0.5), F.col("n")).alias("mediana_dias"),
     ).select(*CUBE_DIMENSIONS, *names, "total", "finalizados", "empresas", "mediana_dias")
+
+
+def lawyer_conflicts(silver: DataFrame) -> DataFrame:
+    """Lawyers who acted both for and against the same company, in one case or in different ones.
+
+    A lawyer acts for the company of their own side and against that of the
+    other; cases of a company against itself are left out. Each case counts
+    once per lawyer and company, however often it was scraped.
+    """
+    roots = {side: cnpj_root(f"empresa_polo_{side}_cnpj") for side in ("ativo", "passivo")}
+    cases = silver.where("numero_processo IS NOT NULL").select("numero_processo", "adv_ativo", "adv_passivo", *[root.alias(side) for side, root in roots.items()])
+    cases = cases.where(~F.col("ativo").eqNullSafe(F.col("passivo"))).distinct()
+
+    def acts(own: str, other: str) -> DataFrame:
+        lawyer = F.explode(split_lawyers(f"adv_{own}")).alias("advogado")
+        companies = F.array(
+            F.struct(F.col(own).alias("cnpj_base"), F.lit(1).alias("favor"), F.lit(0).alias("contra")),
+            F.struct(F.col(other).alias("cnpj_base"), F.lit(0).alias("favor"), F.lit(1).alias("contra")),
+        )
+        return cases.select("numero_processo", lawyer, companies.alias("empresas")).select("numero_processo", "advogado", F.inline("empresas"))
+
+    per_case = (
+        acts("ativo", "passivo").unionByName(acts("passivo", "ativo")).where("cnpj_base IS NOT NULL")
+        .groupBy("advogado", "cnpj_base", "numero_processo").agg(F.max("favor").alias("favor"), F.max("contra").alias("contra"))
+    )
+    counts = per_case.groupBy("advogado", "cnpj_base").agg(
+        F.sum("favor").alias("casos_a_favor"), F.sum("contra").alias("casos_contra"), F.sum(F.col("favor") * F.col("contra")).alias("casos_ambos")
+    )
+    return counts.where("casos_a_favor > 0 AND casos_contra > 0")

@@ -195,3 +195,15 @@ SIMILAR_COMPANY_NAMES_SQL = with_layers(
     "len(list_intersect(a.raizes, b.raizes)) > 0 AS raiz_comum FROM p a JOIN p b ON a.nome < b.nome) "
     "SELECT nome_a, nome_b, ambas / (todas - ambas) AS semelhanca, raiz_comum FROM s WHERE ambas / (todas - ambas) >= 0.8"
 )
+
+LAWYER_CONFLICTS_SQL = with_layers(
+    f", c AS (SELECT numero_processo, adv_ativo, adv_passivo, {_ROOT.format(side='ativo')} AS a, {_ROOT.format(side='passivo')} AS p FROM silver "
+    "WHERE numero_processo IS NOT NULL), "
+    "own AS (SELECT unnest(string_split(adv_ativo, ', ')) AS adv, numero_processo, a AS own, p AS other FROM c WHERE a IS DISTINCT FROM p "
+    "UNION ALL SELECT unnest(string_split(adv_passivo, ', ')), numero_processo, p, a FROM c WHERE a IS DISTINCT FROM p), "
+    "pro AS (SELECT DISTINCT adv, own AS root, numero_processo FROM own WHERE own IS NOT NULL), "
+    "con AS (SELECT DISTINCT adv, other AS root, numero_processo FROM own WHERE other IS NOT NULL) "
+    "SELECT adv, root, (SELECT count(*) FROM pro x WHERE x.adv = k.adv AND x.root = k.root), (SELECT count(*) FROM con x WHERE x.adv = k.adv AND x.root = k.root), "
+    "(SELECT count(*) FROM pro x JOIN con y USING (adv, root, numero_processo) WHERE x.adv = k.adv AND x.root = k.root) "
+    "FROM (SELECT adv, root FROM pro INTERSECT SELECT adv, root FROM con) k"
+)

@@ -55,6 +55,10 @@ def case_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.case_cube(gold_frame(spark, tables_dir))
 
 
+def lawyer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.lawyer_conflicts(silver_stored(spark, tables_dir))
+
+
 def similar_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of litigating companies with nearly the same name."""
     ensure_checkpoint_dir(spark)

@@ -28,6 +28,7 @@ QUERIES = {
     ),
     "filing_bursts_by_defendant": (lifecycle_sql.FILING_BURSTS_BY_DEFENDANT_SQL, "cnpj_base string, inicio date, fim date, processos bigint"),
     "similar_company_names": (analytics_sql.SIMILAR_COMPANY_NAMES_SQL, "nome_a string, nome_b string, semelhanca double, raiz_comum boolean"),
+    "lawyer_conflicts": (analytics_sql.LAWYER_CONFLICTS_SQL, "advogado string, cnpj_base string, casos_a_favor bigint, casos_contra bigint, casos_ambos bigint"),
     "case_cube": (
         analytics_sql.CASE_CUBE_SQL,
         "por_estado boolean, por_assunto boolean, por_categoria boolean, estado string, assunto_especifico string, categoria_passivo string, "
