@@ -59,6 +59,19 @@ CASE_STATUS_AT_MONTH_END_SQL = with_layers(
     ),
 )
 
+# Every month is counted in full and compared with the one before it.
+REPORT_CHANGES_SQL = (
+    f"WITH k AS ({CASE_STATUS_AT_MONTH_END_SQL}), "
+    "g AS (SELECT numero_processo, mes, estado, assunto_especifico, finalizado FROM k), "
+    "later AS (SELECT numero_processo, CAST(mes + INTERVAL 1 MONTH AS DATE) AS mes, estado, assunto_especifico, finalizado FROM g "
+    "WHERE mes < (SELECT date_trunc('month', max(extraido_em)) FROM raw_cases)), "
+    "m AS (SELECT * EXCLUDE numero_processo, 1 AS entrada, 0 AS saida FROM (SELECT * FROM g EXCEPT SELECT * FROM later) "
+    "UNION ALL SELECT * EXCLUDE numero_processo, 0, 1 FROM (SELECT * FROM later EXCEPT SELECT * FROM g)), "
+    "n AS (SELECT mes, estado, assunto_especifico, finalizado, count(*) AS casos FROM g GROUP BY ALL) "
+    "SELECT mes, estado, assunto_especifico, finalizado, sum(entrada) AS entradas, sum(saida) AS saidas, coalesce(any_value(casos), 0) AS casos "
+    "FROM m LEFT JOIN n USING (mes, estado, assunto_especifico, finalizado) GROUP BY ALL"
+)
+
 FILING_BURSTS_BY_DEFENDANT_SQL = with_layers(
     ", f AS (SELECT DISTINCT lpad(substr(regexp_replace(empresa_polo_passivo_cnpj, '[^0-9]', '', 'g'), 1, 8), 8, '0') AS cnpj_base, "
     "numero_processo, _filed FROM silver_parsed WHERE empresa_polo_passivo_cnpj IS NOT NULL AND numero_processo IS NOT NULL "

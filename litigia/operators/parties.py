@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litigia import rules
-from litigia.functions.text import col, first_match, nullif_empty, strip
+from litigia.functions.text import col, digits, first_match, nullif_empty, strip, with_columns_once
 
 # "NAME - CNPJ: id": the leftmost hyphen followed by optional spaces,
 # "CNPJ:" (case-sensitive), optional spaces and the id; the name is all
@@ -24,6 +24,9 @@ COMPANY_PATTERN = r"(?Ud)-\s*CNPJ:\s*([\d./-]+)"
 # "NAME - OAB id", case-insensitive; the id is one run of word characters.
 LAWYER_PATTERN = r"(?iUd)-\s*(OAB\s+\w+)"
 LEADING_PUNCTUATION = r"(?U)^[,\-\s]+"
+# The hyphen between a name and its id, of whatever kind and in any case.
+ID_MARK = r"(?iUd)-\s*(?:OAB|CNPJ|CPF)"
+PARTY_DOCUMENT = r"(?iUd)(?:CNPJ|CPF):\s*([0-9./-]+)"
 
 
 def _before_match(s: Column, pattern: str) -> Column:
@@ -131,3 +134,37 @@ def classify_party_type(text: Column | str) -> Column:
 def split_lawyers(adv: Column | str) -> Column:
     """Lawyer entries of a stored lawyer list ('A - OAB X, B - OAB Y'); empty array for null."""
     return F.coalesce(F.split(col(adv), ", "), F.array().cast("array<string>"))
+
+
+def case_parties(bronze: DataFrame) -> DataFrame:
+    """Every party and lawyer of every case row, with their place on their side.
+
+    Silver keeps the first company of each side only. Each non-empty segment
+    gives a row here, repeats included; copies of a scraped row count once.
+    A segment is a lawyer's if it holds the word OAB, else a company's with
+    CNPJ, else a person's with CPF. A name ends before the hyphen in front of
+    the id, or before the first bracket; companies are named as in silver.
+    """
+    scrape = ("arquivo_origem", "linha_planilha")
+    rows = bronze.select(*scrape, "numero_processo", "polo_ativo", "polo_passivo").dropDuplicates(list(scrape))
+    sides = [F.struct(F.lit(side).alias("polo"), party_segments(f"polo_{side}").alias("partes")) for side in ("ativo", "passivo")]
+    listed = rows.select(*scrape, "numero_processo", F.inline(F.array(*sides)))
+    parts = listed.select(*scrape, "numero_processo", "polo", F.posexplode("partes").alias("lugar", "parte")).where("parte <> ''")
+    part = F.col("parte")
+    kind = first_match(
+        [(part.rlike(r"(?iU)\bOAB\b"), "advogado"), (part.rlike("(?i)CNPJ"), "empresa"), (part.rlike("(?i)CPF"), "pessoa_fisica")], "outro"
+    )
+    name = F.when(part.rlike(ID_MARK), _before_match(part, ID_MARK)).otherwise(F.substring_index(part, "(", 1))
+    named = with_columns_once(parts, {"tipo": kind, "escrito": F.upper(strip(name))})
+    company = F.col("tipo") == "empresa"
+    cleaned = named.withColumn("limpo", F.when(company, clean_entity_name(strip_role_noise("escrito"))))
+    document = F.when(F.col("tipo").isin("empresa", "pessoa_fisica"), digits(F.regexp_extract(part, PARTY_DOCUMENT, 1)))
+    return cleaned.select(
+        *scrape,
+        "numero_processo",
+        "polo",
+        (F.col("lugar") + 1).cast("long").alias("posicao"),
+        "tipo",
+        nullif_empty(F.when(company, canonical_from_clean("limpo")).otherwise(F.col("escrito"))).alias("nome"),
+        nullif_empty(document).alias("documento"),
+    )

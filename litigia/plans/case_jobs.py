@@ -6,15 +6,20 @@ Like `litigia.plans.jobs`, each takes a session and the folder of input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from litigia.functions.times import utc_day
 from litigia.operators import analytics as A
 from litigia.operators import cases as C
 from litigia.operators import history as H
 from litigia.operators import lifecycle as L
 from litigia.operators import names as N
+from litigia.operators import parties as P
 from litigia.operators.recovery import recover_unidentified_defendants as recover
 from litigia.operators.release import pseudonymize_cases
 from litigia.plans import medallion as M
+from litigia.plans import upserts as U
+from litigia.plans.case_counts import CaseCountStore
 from litigia.plans.jobs import LINEAGE, bronze_frame, gold_frame, raw_cases, silver_stored
 from litigia.session import ensure_checkpoint_dir, new_run_dir
 from litigia.sources.layers import LayerStore
@@ -55,6 +60,23 @@ def case_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.case_cube(gold_frame(spark, tables_dir))
 
 
+def case_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.case_parties(bronze_frame(spark, tables_dir))
+
+
+def report_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What every month's scrapes changed in the case counts, which are stored in `out_dir` and resumed from there.
+
+    A run that catches up commits up to twelve months at once.
+    """
+    ensure_checkpoint_dir(spark)
+    counts = CaseCountStore(spark, out_dir or new_run_dir(spark, "case_counts"))
+    raw = raw_cases(spark, tables_dir).withColumn("mes", F.trunc(utc_day("extraido_em"), "month"))
+    for _, scrapes in U.monthly_batches(raw, months=12):
+        counts.merge(scrapes)
+    return counts.changes()
+
+
 def lawyer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.lawyer_conflicts(silver_stored(spark, tables_dir))
 

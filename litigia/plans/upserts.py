@@ -42,17 +42,22 @@ def _newest_of_each(rows: DataFrame) -> DataFrame:
 
 
 def latest_as_silver(batch: DataFrame) -> DataFrame:
-    """The latest scrape of every case with its silver columns; rejected ones have no defendant id.
+    """The latest scrape of every case with its silver columns; rejected ones have no defendant id."""
+    latest = H.latest_rows(batch.select(*[f.name for f in RAW_CASES.fields]), count_versions=False)
+    return scrapes_as_silver(latest.withColumnRenamed("_key", "case_key"), ("case_key", *_AGE))
+
+
+def scrapes_as_silver(scrapes: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Raw scrapes with their silver columns and those to keep; rejected ones have no defendant id.
 
     The parties of a scrape without a filing date or outside the region are
     not parsed.
     """
-    latest = H.latest_rows(batch.select(*[f.name for f in RAW_CASES.fields]), count_versions=False)
-    placed = C.with_state(latest.withColumnRenamed("_key", "case_key"))
+    placed = C.with_state(scrapes)
     taken = F.col("data_distribuicao_raw").isNotNull() & F.col("estado").isin(list(rules.LEGAL_AMAZON_STATES))
     sides = {side: F.when(taken, F.col(side)) for side in ("polo_ativo", "polo_passivo")}
     numbered = placed.withColumns({**sides, "numero_processo": C.normalize_case_number("numero_processo")})
-    return M.parse_silver(numbered, keep=("case_key", *_AGE))
+    return M.parse_silver(numbered, keep=keep)
 
 
 class CaseUpsertStore:

@@ -9,7 +9,7 @@ import pytest
 from helpers import assert_columns, assert_same, duck_connection
 from pyspark.sql import functions as F
 
-from litigia.operators import analytics_sql, lifecycle, lifecycle_sql, recovery, recovery_sql, release
+from litigia.operators import analytics_sql, lifecycle, lifecycle_sql, parties, parties_sql, recovery, recovery_sql, release
 from litigia.plans import case_jobs, jobs
 from litigia.schemas import GOLD
 
@@ -34,6 +34,14 @@ QUERIES = {
         "por_estado boolean, por_assunto boolean, por_categoria boolean, estado string, assunto_especifico string, categoria_passivo string, "
         "total bigint, finalizados bigint, empresas bigint, mediana_dias double",
     ),
+    "case_parties": (
+        parties_sql.CASE_PARTIES_SQL,
+        "arquivo_origem string, linha_planilha bigint, numero_processo string, polo string, posicao bigint, tipo string, nome string, documento string",
+    ),
+    "report_changes": (
+        lifecycle_sql.REPORT_CHANGES_SQL,
+        "mes date, estado string, assunto_especifico string, finalizado boolean, entradas bigint, saidas bigint, casos bigint",
+    ),
     "recover_unidentified_defendants": (
         recovery_sql.RECOVER_UNIDENTIFIED_DEFENDANTS_SQL,
         "arquivo_origem string, linha_planilha bigint, numero_processo string, origem string, candidatos bigint, cnpj_base string",
