@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from litigia.functions.text import case_key
 from litigia.plans.upserts import scrapes_as_silver
-from litigia.schemas import RAW_CASES
 from litigia.sources.layers import LayerStore
 from litigia.sources.parts import PartedTable
 
@@ -23,12 +22,16 @@ _AGE = ("extraido_em", "arquivo_origem", "linha_planilha")
 
 
 def groups_by_month(scrapes: DataFrame) -> DataFrame:
-    """The group in which the last scrape of every batch `mes` puts each case; null where silver drops that scrape."""
-    rest = [f.name for f in RAW_CASES.fields if f.name not in _AGE]
+    """The group in which the last scrape of every batch `mes` puts each case; null where silver drops that scrape.
+
+    Groups are read from the texts before the cases are brought together, so
+    that no text is shuffled.
+    """
     keyed = scrapes.withColumn("case_key", case_key("numero_processo")).where("case_key IS NOT NULL")
-    last = keyed.groupBy("case_key", "mes").agg(F.max(F.struct(*_AGE, *rest)).alias("linha")).select("case_key", "mes", "linha.*")
-    silver = scrapes_as_silver(last, ("case_key", "mes", *_AGE))
-    return silver.select("case_key", "mes", *_AGE, F.when(F.col("empresa_polo_passivo_cnpj").isNotNull(), F.struct(*GROUP)).alias("grupo"))
+    silver = scrapes_as_silver(keyed, ("case_key", "mes", *_AGE))
+    grouped = silver.withColumn("grupo", F.when(F.col("empresa_polo_passivo_cnpj").isNotNull(), F.struct(*GROUP)))
+    last = grouped.groupBy("case_key", "mes").agg(F.max(F.struct(*_AGE, "grupo")).alias("ultima"))
+    return last.select("case_key", "mes", "ultima.*")
 
 
 def newest_groups(cases: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ class CaseCountStore:
         after, published = self.store.number(CASES), self.store.metadata(CASES)
         pending = scrapes.where(F.col("mes") > F.lit(published.get("last", "0001-01-01")).cast("date"))
         fresh = groups_by_month(pending).checkpoint()
-        last = pending.agg(F.max("mes")).first()[0]
+        last = fresh.agg(F.max("mes")).first()[0]
         if last is None:
             return
         stored = self.cases.read() if after else newest_groups(fresh.limit(0))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from litigia.operators import analytics_sql, lifecycle, lifecycle_sql, parties, parties_sql, recovery, recovery_sql, release
 from litigia.plans import case_jobs, jobs
-from litigia.schemas import GOLD
+from litigia.plans.case_counts import CaseCountStore
+from litigia.schemas import GOLD, RAW_CASES
+from litigia.sources.parts import PartedTable
 
 QUERIES = {
     "closure_curve_by_subject": (
@@ -126,3 +128,68 @@ def test_release_hides_people_but_keeps_counts(spark, data_root, tmp_path):
     assert Counter(rows) == Counter(want)
     with pytest.raises(ValueError):
         release.keyed_code(F.lit("x"), "", "nome")
+
+
+def test_every_party_is_listed_with_its_place(spark):
+    # parties made up for this test
+    sides = {
+        "Água Clara Ltda - CNPJ: 12.345.678/0001-90 (REU), ,\nAna-Maria Reis - OAB/PA 12 (ADVOGADA)": [
+            (1, "empresa", "ÁGUA CLARA LTDA", "12345678000190"), (3, "advogado", "ANA-MARIA REIS", None),
+        ],
+        "Chefe - Ibama do Norte -cnpj:\u00a01-2, João\u00a0- CPF: 1.2 (REU), João\u00a0- CPF: 1.2 (REU)": [
+            (1, "empresa", "IBAMA", "12"), (2, "pessoa_fisica", "JOÃO", "12"), (3, "pessoa_fisica", "JOÃO", "12"),
+        ],
+        "COABE (REU), (REU), - CPF: ./-, CNPJ 12": [(1, "outro", "COABE", None), (2, "outro", None, None), (3, "pessoa_fisica", None, None), (4, "empresa", "CNPJ 12", None)],
+        " ,\n": [],
+        None: [],
+    }
+    rows = [("a.xlsx", i, "1", side, None) for i, side in enumerate(sides)] + [("a.xlsx", 0, "1", next(iter(sides)), None), ("b.xlsx", 0, None, None, "X")]
+    bronze = spark.createDataFrame(rows, "arquivo_origem string, linha_planilha long, numero_processo string, polo_ativo string, polo_passivo string")
+    want = [("a.xlsx", i, "1", "ativo", *party) for i, found in enumerate(sides.values()) for party in found]
+    assert sorted(map(tuple, parties.case_parties(bronze).collect())) == [*want, ("b.xlsx", 0, None, "passivo", 1, "outro", "X", None)]
+
+
+def test_counts_follow_cases_that_move_close_and_come_late(spark, tmp_path):
+    def scrape(case, month, day, subject="FAUNA", status="ATIVO", side="X - CNPJ: 1", batch=None):
+        at = dt.datetime(2024, month, day)
+        row = {
+            "numero_processo": case, "data_distribuicao_raw": "01/01/2020", "jurisdicao": "Belém-PA", "assunto_raw": subject, "status_raw": status,
+            "polo_passivo": side, "arquivo_origem": "a.xlsx", "linha_planilha": day, "extraido_em": at,
+        }
+        return tuple(row.get(f.name) for f in RAW_CASES.fields) + (dt.date(2024, batch or month, 1),)
+
+    def merge(*scrapes):
+        # a store object of its own for every batch, as after a restart
+        frame = spark.createDataFrame(scrapes, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_CASES.fields) + ", mes date")
+        CaseCountStore(spark, str(tmp_path)).merge(frame)
+        rows = CaseCountStore(spark, str(tmp_path)).changes().collect()
+        return sorted((r.mes.month, r.assunto_especifico[:5], r.finalizado, r.entradas, r.saidas, r.casos) for r in rows)
+
+    first = [scrape("1", 1, 5), scrape("1", 1, 2, "MULTA"), scrape("2", 1, 3), scrape("3", 1, 4, side="Y"), scrape("x", 1, 4)]
+    january = [(1, "FAUNA", False, 2, 0, 2)]
+    assert merge(*first) == january
+    assert merge(*first) == january
+    february = [(2, "FAUNA", False, 1, 1, 2), (2, "FAUNA", True, 1, 0, 1)]
+    assert merge(scrape("1", 2, 1), scrape("2", 2, 1, status="BAIXADO"), scrape("3", 2, 1)) == january + february
+    # a late scrape of case 1 is older than what is known; case 2 leaves silver, and the fourth case passes through March
+    late = [scrape("1", 1, 3, "MULTA", batch=3), scrape("2", 3, 1, side=None), scrape("4", 3, 1), scrape("4", 4, 1, "MULTA")]
+    march = [(3, "FAUNA", False, 1, 0, 3), (3, "FAUNA", True, 0, 1, 0)]
+    april = [(4, "FAUNA", False, 0, 1, 2), (4, "MULTA", False, 1, 0, 1)]
+    assert merge(*late) == january + february + march + april
+
+
+def test_case_counts_resume_after_an_unpublished_batch(spark, data_root, tmp_path, monkeypatch):
+    tables = f"{data_root}/sf0.001"
+    whole = sorted(map(tuple, case_jobs.report_changes(spark, tables, str(tmp_path / "whole")).collect()))
+    add, commits = PartedTable.add, []
+
+    def stop_at_the_second(self, *args):
+        commits.append(1)
+        if len(commits) == 2:
+            raise InterruptedError
+        add(self, *args)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(PartedTable, "add", stop_at_the_second)
+        case_jobs.report_changes(spark, tables, str(tmp_path / "resumed"))
+    assert sorted(map(tuple, case_jobs.report_changes(spark, tables, str(tmp_path / "resumed")).collect())) == whole
