@@ -20,7 +20,7 @@ from litigia.operators.release import pseudonymize_cases
 from litigia.plans import medallion as M
 from litigia.plans import upserts as U
 from litigia.plans.case_counts import CaseCountStore
-from litigia.plans.jobs import LINEAGE, bronze_frame, gold_frame, raw_cases, silver_stored
+from litigia.plans.jobs import LINEAGE, bronze_frame, gold_frame, raw_cases, raw_stream, silver_stored
 from litigia.session import ensure_checkpoint_dir, new_run_dir
 from litigia.sources.layers import LayerStore
 from litigia.sources.tables import ESTABLISHMENT_STATUS_COLUMNS, read_establishment_registry, table_path
@@ -92,7 +92,7 @@ def filing_bursts_by_defendant(spark: SparkSession, tables_dir: str) -> DataFram
     ensure_checkpoint_dir(spark)
     root = new_run_dir(spark, "filing_bursts")
     paths = S.StreamPaths(output=f"{root}/out", checkpoint=f"{root}/checkpoint")
-    S.start_filing_bursts(S.raw_case_stream(spark, tables_dir, pattern="raw_cases.parquet"), paths)
+    S.start_filing_bursts(raw_stream(spark, tables_dir), paths)
     return S.read_filing_bursts(spark, paths)
 
 

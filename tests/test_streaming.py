@@ -5,12 +5,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import assert_same, duck_connection
+from helpers import TABLES, assert_same, duck_connection
 from pyspark.sql import functions as F
 
 from litigia.functions.text import case_key, cnpj_root
 from litigia.operators import history as H
 from litigia.operators.lifecycle_sql import FILING_BURSTS_BY_DEFENDANT_SQL
+from litigia.plans import case_jobs, jobs
 from litigia.plans import medallion as M
 from litigia.sources.tables import read_company_registry, read_establishment_registry
 from litigia.streaming import cases as S
@@ -147,6 +148,17 @@ def test_medallion_stream_equals_batch_gold(spark, landing, raw, data_root):
     assert_same(S.read_medallion_gold(spark, paths), [tuple(r) for r in want.collect()])
 
 
+def test_stream_jobs_read_tables_stored_as_folders(spark, data_root):
+    """A table of several part files streams the same rows as one file."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLES:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.stream_medallion, jobs.stream_latest_status, case_jobs.filing_bursts_by_defendant):
+        want = [tuple(r) for r in job(spark, f"{data_root}/sf0.001").collect()]
+        assert want
+        assert_same(job(spark, folder), want)
+
+
 def test_medallion_stream_splits_a_hot_root(spark, data_root):
     """A defendant in every third row does not land in one task when profiles are too many to broadcast."""
     tables = f"{data_root}/sf0.01"
