@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from litigia.functions.text import capital_text
 from litigia.functions.times import utc_day
 from litigia.operators import registry as R
+from litigia.plans import jobs
 from litigia.plans.upserts import CaseUpsertStore, StatusHistoryStore, monthly_batches
 from litigia.schemas import RAW_CASES
 from litigia.sources.layers import LayerStore, SharedFiles, VersionConflict, input_fingerprint
@@ -77,6 +78,23 @@ def case_rows(spark, *rows):
     return spark.createDataFrame(full, RAW_CASES)
 
 
+def test_silver_is_built_from_the_stored_bronze(spark, folder, monkeypatch):
+    """Where bronze is stored already, the scrapes are not cleaned a second time."""
+    side = "ACME LTDA - CNPJ: 11.222.333/0001-44 (REU)"  # made up for the test
+    row = {"numero_processo": "1", "polo_passivo": side, "jurisdicao": "Juizado-PA", "data_distribuicao_raw": "01/02/2020"}
+    values = [tuple(row.get(f.name) if f.dataType.typeName() == "string" else None for f in RAW_CASES)]
+    spark.createDataFrame(values, RAW_CASES).write.parquet(f"{folder}/raw_cases.parquet")
+    for name in ("company_registry", "establishment_registry"):
+        spark.range(1).write.parquet(f"{folder}/{name}.parquet")
+    bronze = jobs.bronze_frame(spark, folder)
+    cleaned = []
+    monkeypatch.setattr(jobs, "bronze_frame", lambda *_: cleaned.append(1) or bronze)
+    jobs.stored_layer(spark, folder, "bronze", lambda: jobs.bronze_frame(spark, folder))
+    silver = jobs.silver_with_extras(spark, folder)
+    assert [(r.empresa_polo_passivo_nome, r.ano_distribuicao) for r in silver.collect()] == [("ACME LTDA", 2020)]
+    assert len(cleaned) == 1
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
 def test_days_are_published_once_final_and_again_when_corrected(spark, folder, zone):
     utc = dt.timezone.utc
