@@ -72,11 +72,27 @@ def classify_company_size(
     )
 
 
+def size_class_with_name(size_class: Column | str, nome: Column | str) -> Column:
+    """The size class of a party, given its company's class without a name: an S.A. is large at least."""
+    c, name = F.coalesce(col(size_class), F.lit(rules.SIZE_SMALL)), F.upper(col(nome))
+    smaller = c.isin(rules.SIZE_MEDIUM, rules.SIZE_SMALL)
+    return F.when(smaller & (name.contains("S.A.") | name.contains("S/A")), rules.SIZE_LARGE).otherwise(c)
+
+
+def activity_division(cnae: Column | str) -> Column:
+    """The two-digit division of a CNAE code."""
+    return F.substring(zfill(digits(code_text(cnae)), 7), 1, 2)
+
+
+def sector_of_division(division: Column | str) -> Column:
+    """Activity sector of a division; unmapped or null gives the unknown sector."""
+    lookup = F.create_map(*[F.lit(x) for kv in rules.sector_by_division().items() for x in kv])
+    return F.coalesce(F.try_element_at(lookup, col(division)), F.lit(rules.SECTOR_UNKNOWN))
+
+
 def map_sector(cnae: Column | str) -> Column:
     """Activity sector of a CNAE code by its division; unmapped or null gives the unknown sector."""
-    division = F.substring(zfill(digits(code_text(cnae)), 7), 1, 2)
-    lookup = F.create_map(*[F.lit(x) for kv in rules.sector_by_division().items() for x in kv])
-    return F.coalesce(F.try_element_at(lookup, division), F.lit(rules.SECTOR_UNKNOWN))
+    return sector_of_division(activity_division(cnae))
 
 
 def registry_root(c: Column | str) -> Column:
@@ -159,19 +175,22 @@ def enrich_side(
     A many-to-one left join on the root, so the row count never changes.
     Rows without a root can never match, but a null key would send all of
     them to one reducer; they join on a spread key instead, which no
-    profile root (always 8 digits) can equal. With `keep_details` the
-    profile's legal form, share capital and size code are kept too, named
-    with the side as suffix so both sides can keep them.
+    profile root (always 8 digits) can equal. What the registry alone
+    decides is worked out on the profiles, once per company instead of once
+    per case. With `keep_details` the profile's legal form, share capital and
+    size code are kept too, named with the side as suffix so both sides can
+    keep them.
     """
     root_col, cnae_col, cat_col, sector_col = enrichment_columns(side)
     name_col = f"empresa_polo_{side}_nome"
     cnpj_col = f"empresa_polo_{side}_cnpj"
+    details = ("natureza_juridica", "capital_social", "porte")
     p = profiles.select(
         F.col("cnpj_base").alias("_join_root"),
-        F.col("natureza_juridica").alias("_nj"),
-        F.col("capital_social").alias("_cap"),
-        F.col("porte").alias("_porte"),
+        *[F.col(c).alias(f"{c}_{side}") for c in details if keep_details],
         F.col("cnae_fiscal_principal").alias(cnae_col),
+        classify_company_size(*details, F.lit(None).cast("string")).alias("_size"),
+        activity_division("cnae_fiscal_principal").alias("_division"),
     )
     spread = F.concat(
         F.lit("~"),
@@ -181,15 +200,9 @@ def enrich_side(
         "_join_root", F.coalesce(F.col(root_col), spread)
     )
     joined = with_root.join(p, "_join_root", "left").drop("_join_root")
-    enriched = joined.withColumns(
+    return joined.withColumns(
         {
-            cat_col: classify_company_size("_nj", "_cap", "_porte", name_col),
-            sector_col: map_sector(cnae_col),
+            cat_col: size_class_with_name("_size", name_col),
+            sector_col: sector_of_division("_division"),
         }
-    )
-    if keep_details:
-        enriched = enriched.withColumnsRenamed(
-            {"_nj": f"natureza_juridica_{side}", "_cap": f"capital_social_{side}", "_porte": f"porte_{side}"}
-        )
-        return enriched
-    return enriched.drop("_nj", "_cap", "_porte")
+    ).drop("_size", "_division")

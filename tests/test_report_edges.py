@@ -193,3 +193,22 @@ def test_enrichment_can_keep_profile_details(spark):
     (row,) = out.collect()
     assert (row.natureza_juridica_passivo, row.capital_social_passivo, row.porte_passivo) == ("206-2", "5,00", "03")
     assert row.natureza_juridica_ativo is None and row.categoria_passivo == PRIVATE
+
+
+def test_registry_rules_run_once_per_company(spark):
+    """Above the join with the profiles, a case only looks at its party's name."""
+    details = [("1", "2062", "2.000.000,00", "01"), ("2", "2062", "nan", "x"), ("3", "1104", "1,00", None), ("4", None, None, "05"), ("5", "205-4", None, None)]
+    names = ["A LTDA", "A S/A", "a s.a.", None]
+    silver = silver_rows(spark, [
+        {"empresa_polo_passivo_cnpj": cnpj, "empresa_polo_passivo_nome": name}
+        for cnpj in [f"00.000.00{root}/0001-00" for root in range(1, 7)] + [None] for name in names
+    ])
+    comp, est = registries(spark, details, [("00000001", "724301"), ("00000002", "0411301")])
+    gold = R.enrich_side(silver, R.company_profiles(R.litigant_roots(silver), comp, est), "passivo", keep_details=True)
+    sides = ["natureza_juridica_passivo", "capital_social_passivo", "porte_passivo", "empresa_polo_passivo_nome"]
+    rules = (R.classify_company_size(*sides), R.map_sector("cnae_fiscal_principal_passivo"))
+    rows = gold.select("categoria_passivo", "setor_atuacao_passivo", *rules).collect()
+    assert len(rows) == 28 and all((size, sector) == (by_case, by_code) for size, sector, by_case, by_code in rows)
+    plan = M.build_gold(silver, comp, est).select("categoria_passivo")._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan.partition("Join")[0]
+    assert "GRANDE EMPRESA" in above_join and "decimal" not in above_join
