@@ -52,6 +52,12 @@ def test_extract_state(spark):
     assert apply(spark, [s for s, _ in STATES], C.extract_state) == [e for _, e in STATES]
 
 
+def test_with_state_lower_cases_a_jurisdiction_once(spark):
+    cases = C.with_state(spark.createDataFrame([(s,) for s, _ in [*STATES, *STATES, ("", None)]], "jurisdicao string"))
+    assert [tuple(r) for r in cases.collect()] == [*STATES, *STATES, ("", None)]
+    assert cases._jdf.queryExecution().optimizedPlan().toString().count("lower(jurisdicao") == 1
+
+
 SUBJECTS = [
     ("Direito Previdenciário (195) - Pesca (7)", "OUTROS (NÃO AMBIENTAL)", 195, "DIREITO PREVIDENCIÁRIO"),
     ("Direito Ambiental (10110) - Flora (10113)", "PROTEÇÃO DE VEGETAÇÃO (FLORA/APP)", 10110, "DIREITO AMBIENTAL"),
