lawyer_conflicts: read the cases once and drop a shuffle

Symptom: The search for conflicts moved 57 MB between tasks for 237,386 silver rows.
Evidence: The plan read silver once for each side and removed repeated rows with a shuffle each time (12 MB each), though the next step already counts a case once per lawyer and company.
Fix: Both sides of a case are listed from one read, and only the grouping by lawyer, company and case removes repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 835 -> 675 s, shuffle 0.63 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.65 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 3686 -> 2904 s, shuffle 4.04 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.93 GB, longest task 92 -> 74 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 862 -> 740 s, shuffle 0.63 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.65 GB, longest task 57 -> 56 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -433,20 +433,20 @@ def lawyer_conflicts(silver: DataFrame) -> DataFrame:
     other; cases of a company against itself are left out. Each case counts
     once per lawyer and company, however often it was scraped.
     """
-    roots = {side: cnpj_root(f"empresa_polo_{side}_cnpj") for side in ("ativo", "passivo")}
-    cases = silver.where("numero_processo IS NOT NULL").select("numero_processo", "adv_ativo", "adv_passivo", *[root.alias(side) for side, root in roots.items()])
-    cases = cases.where(~F.col("ativo").eqNullSafe(F.col("passivo"))).distinct()
-
-    def acts(own: str, other: str) -> DataFrame:
-        lawyer = F.explode(split_lawyers(f"adv_{own}")).alias("advogado")
-        companies = F.array(
-            F.struct(F.col(own).alias("cnpj_base"), F.lit(1).alias("favor"), F.lit(0).alias("contra")),
-            F.struct(F.col(other).alias("cnpj_base"), F.lit(0).alias("favor"), F.lit(1).alias("contra")),
-        )
-        return cases.select("numero_processo", lawyer, companies.alias("empresas")).select("numero_processo", "advogado", F.inline("empresas"))
-
+    roots = [cnpj_root(f"empresa_polo_{side}_cnpj").alias(side) for side in ("ativo", "passivo")]
+    cases = silver.where("numero_processo IS NOT NULL").select("numero_processo", "adv_ativo", "adv_passivo", *roots)
+    sides = [
+        F.struct(F.col(f"adv_{own}").alias("advogados"), F.col(own).alias("propria"), F.col(other).alias("outra"))
+        for own, other in (("ativo", "passivo"), ("passivo", "ativo"))
+    ]
+    listed = cases.select("numero_processo", F.inline(F.array(*sides))).where(~F.col("propria").eqNullSafe(F.col("outra")))
+    lawyers = listed.select("numero_processo", "propria", "outra", F.explode(split_lawyers("advogados")).alias("advogado"))
+    companies = F.array(
+        F.struct(F.col("propria").alias("cnpj_base"), F.lit(1).alias("favor"), F.lit(0).alias("contra")),
+        F.struct(F.col("outra").alias("cnpj_base"), F.lit(0).alias("favor"), F.lit(1).alias("contra")),
+    )
     per_case = (
-        acts("ativo", "passivo").unionByName(acts("passivo", "ativo")).where("cnpj_base IS NOT NULL")
+        lawyers.select("numero_processo", "advogado", F.inline(companies)).where("cnpj_base IS NOT NULL")
         .groupBy("advogado", "cnpj_base", "numero_processo").agg(F.max("favor").alias("favor"), F.max("contra").alias("contra"))
     )
     counts = per_case.groupBy("advogado", "cnpj_base").agg(

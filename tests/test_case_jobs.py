@@ -9,7 +9,7 @@ import pytest
 from helpers import assert_columns, assert_same, duck_connection
 from pyspark.sql import functions as F
 
-from litigia.operators import analytics_sql, lifecycle, lifecycle_sql, parties, parties_sql, recovery, recovery_sql, release
+from litigia.operators import analytics, analytics_sql, lifecycle, lifecycle_sql, parties, parties_sql, recovery, recovery_sql, release
 from litigia.plans import case_jobs, jobs
 from litigia.plans.case_counts import CaseCountStore
 from litigia.schemas import GOLD, RAW_CASES
@@ -60,6 +60,25 @@ def test_job_equals_reference_sql(spark, data_root, name, scale):
     assert_same(got, duck_connection(f"{data_root}/{scale}").sql(sql).fetchall())
 
 
+def test_lawyer_conflicts_read_the_cases_once(spark):
+    # cases, lawyers and companies made up for this test
+    a, b, c = "ANA - OAB PA1", "BIA - OAB PA2", "CAIO - OAB PA3"
+    one, branch, two = "00.000.001/0001-00", "00.000.001/0002-00", "00.000.002/0001-00"
+    rows = [
+        ("1", a, one, b, two), ("1", a, one, b, two), ("1", f"{a}, {a}", branch, b, two),  # scraped again, named twice, another branch
+        ("2", b, two, a, one), ("3", a, two, a, one), ("4", c, one, c, branch), ("5", None, one, b, None),
+        ("6", c, None, None, two), ("7", c, two, "", None), ("8", None, None, None, None), (None, b, one, a, two),
+    ]
+    silver = spark.createDataFrame(
+        rows, "numero_processo string, adv_ativo string, empresa_polo_ativo_cnpj string, adv_passivo string, empresa_polo_passivo_cnpj string"
+    )
+    got = analytics.lawyer_conflicts(silver)
+    assert sorted(map(tuple, got.collect())) == [(a, "00000001", 3, 1, 1), (a, "00000002", 1, 3, 1), (c, "00000002", 1, 1, 0)]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1
+    assert "Union" not in plan
+
+
 def test_closure_curve_without_open_cases_is_the_share_of_longer_ones(spark):
     start, lengths = dt.date(2020, 1, 1), [0, 3, 3, 10, 10, 10, 40]
     rows = [("A", start, start + dt.timedelta(n), True, dt.datetime(2024, 1, 1)) for n in lengths]
